@@ -63,10 +63,10 @@ def parse_request_body(body: Column) -> Column:
     return F.struct(*typed, error.alias("error"))
 
 
-def parse_requests(requests: DataFrame) -> DataFrame:
-    """One row per request: id, deployment, the nine typed fields and ``error``."""
-    parsed = requests.select("request_id", "deployment_crn", parse_request_body(F.col("body")).alias("p"))
-    return parsed.select("request_id", "deployment_crn", "p.*")
+def parse_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per request: id, deployment, any ``keep`` columns, the nine typed fields and ``error``."""
+    parsed = requests.select("request_id", "deployment_crn", *keep, parse_request_body(F.col("body")).alias("p"))
+    return parsed.select("request_id", "deployment_crn", *keep, "p.*")
 
 
 def encode_feature(df: DataFrame) -> Column:

@@ -38,7 +38,7 @@ _LEGACY_DATE_SQL = (
     "TRY_CAST(trunc(month) AS INTEGER), TRY_CAST(trunc(dayofmonth) AS INTEGER)) AS DATE)"
 )
 
-FLIGHTS_SQL = f"""
+LEGACY_FLIGHTS_SQL = f"""
 SELECT {_LEGACY_DATE_SQL} AS FL_DATE,
        {_double_int_sql('deptime')} AS DEP_TIME,
        {_double_int_sql('crsdeptime')} AS CRS_DEP_TIME,
@@ -54,7 +54,9 @@ SELECT {_LEGACY_DATE_SQL} AS FL_DATE,
        nasdelay AS NAS_DELAY, securitydelay AS SECURITY_DELAY,
        lateaircraftdelay AS LATE_AIRCRAFT_DELAY
 FROM legacy_feed
-UNION ALL
+"""
+
+YEARLY_FLIGHTS_SQL = f"""
 SELECT FL_DATE,
        {_text_int_sql('DEP_TIME')} AS DEP_TIME,
        {_text_int_sql('CRS_DEP_TIME')} AS CRS_DEP_TIME,
@@ -68,6 +70,8 @@ SELECT FL_DATE,
 FROM yearly_feed
 """
 
+FLIGHTS_SQL = LEGACY_FLIGHTS_SQL + "UNION ALL" + YEARLY_FLIGHTS_SQL
+
 _WITH_FLIGHTS = f"WITH flights AS ({FLIGHTS_SQL})\n"
 
 INGEST_FLIGHT_FEEDS_SQL = _WITH_FLIGHTS + "SELECT * FROM flights"

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tarmac.operators import metrics as M
 from tarmac.operators import monitoring as O
 from tarmac.operators import requests as R
-from tarmac.session import input_tag, list_children, path_exists, shared_dir
+from tarmac.session import input_tag, path_exists, shared_dir
 from tarmac.sources.feeds import read_table
+from tarmac.plans.flights import FLIGHTS_SQL
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
@@ -135,7 +136,7 @@ FROM (SELECT deployment_crn, CAST(logged_ts AS DATE) AS day, request_id, count(*
 
 _PARSED_CTE = """
 rq AS (
-  SELECT request_id, deployment_crn, sent_ts,
+  SELECT request_id, deployment_crn, sent_ts, body,
          CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.feature') = 'VARCHAR'
               THEN json_extract_string(body, '$.feature') END AS feature
   FROM scoring_requests),
@@ -159,7 +160,7 @@ parsed AS (
          CASE WHEN error IS NULL THEN TRY_CAST(f[7] AS INTEGER) END AS DISTANCE,
          CASE WHEN error IS NULL THEN TRY_CAST(f[8] AS INTEGER) END AS WEEK,
          CASE WHEN error IS NULL THEN TRY_CAST(f[9] AS INTEGER) END AS HOUR,
-         error, sent_ts
+         error, sent_ts, body
   FROM rc)
 """
 PARSE_REQUESTS_SQL = (
@@ -193,8 +194,23 @@ SELECT coalesce(a.deployment_crn, b.deployment_crn) AS deployment_crn,
        coalesce(invalid_logged, 0)::BIGINT AS invalid_logged
 FROM a FULL OUTER JOIN b ON a.deployment_crn = b.deployment_crn"""
 )
-LABEL_LATENCY_QUANTILES_SQL = None  # approximate; checked by rank tolerance in the tests
-SCORING_LATENCY_QUANTILES_SQL = None
+CARRIER_MIX_DRIFT_SQL = (
+    "WITH "
+    + _PARSED_CTE
+    + """, fl AS ("""
+    + f"SELECT OP_CARRIER FROM ({FLIGHTS_SQL}) f WHERE OP_CARRIER IS NOT NULL"
+    + """),
+r AS (SELECT OP_CARRIER, count(*) AS r FROM parsed WHERE error IS NULL GROUP BY 1),
+f AS (SELECT OP_CARRIER, count(*) AS f FROM fl GROUP BY 1),
+j AS (SELECT coalesce(r.OP_CARRIER, f.OP_CARRIER) AS OP_CARRIER, coalesce(r, 0) AS r, coalesce(f, 0) AS f
+      FROM r FULL OUTER JOIN f ON r.OP_CARRIER = f.OP_CARRIER),
+s AS (SELECT OP_CARRIER, coalesce(r::DOUBLE / nullif(sum(r) OVER (), 0), 0) AS request_share,
+             coalesce(f::DOUBLE / nullif(sum(f) OVER (), 0), 0) AS flight_share FROM j)
+SELECT OP_CARRIER, request_share, flight_share, request_share - flight_share AS shift FROM s"""
+)
+STREAM_REQUEST_REJECTS_SQL = (
+    "WITH " + _PARSED_CTE + "SELECT request_id, deployment_crn, sent_ts, body, error FROM parsed WHERE error IS NOT NULL"
+)
 
 _FLAT_CTE = """
 flat AS (
@@ -410,5 +426,3 @@ def metric_record_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.metric_record_problems(_store(spark, tables_dir))
 
 
-def stored_metric_versions(spark: SparkSession, metrics_dir: str) -> list[str]:
-    return list_children(spark, metrics_dir)
