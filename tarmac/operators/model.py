@@ -96,6 +96,17 @@ def feature_scale_factors(training: DataFrame, levels: DataFrame) -> DataFrame:
     return indicator.unionByName(numeric)
 
 
+# Rows per partition of the assembled training data. Tree fitting runs several
+# Spark jobs per tree; fewer, fuller partitions keep the per-task overhead small,
+# while large training sets still spread over many tasks.
+ROWS_PER_PARTITION = 50_000
+
+
+def feature_stages() -> list:
+    """Encoding, assembly and scaling stages (everything before the classifier)."""
+    return build_pipeline().getStages()[:-1]
+
+
 def build_pipeline(params: ModelParams = ModelParams(), label: str = LABEL) -> Pipeline:
     cats = list(CATEGORICAL_FEATURES)
     indexer = StringIndexer(
@@ -123,8 +134,25 @@ def model_input(df: DataFrame) -> DataFrame:
     return typed.na.drop(how="any", subset=list(FEATURES))
 
 
-def fit(training_rows: DataFrame, params: ModelParams = ModelParams()) -> PipelineModel:
-    return build_pipeline(params).fit(model_input(training_rows))
+def fit(training_rows: DataFrame, params: ModelParams = ModelParams(), label: str = LABEL) -> PipelineModel:
+    """Fits encoding and scaling, then the trees on the encoded rows, as one PipelineModel.
+
+    The encoded rows are sized into partitions of about ``ROWS_PER_PARTITION`` and
+    cached for the duration of the fit, because boosting reads them once per tree
+    level.
+    """
+    stages = build_pipeline(params, label).getStages()
+    data = model_input(training_rows)
+    encoding = Pipeline(stages=stages[:-1]).fit(data)
+    encoded = encoding.transform(data).select("features", label)
+    n = encoded.count()
+    parts = max(1, min(-(-n // ROWS_PER_PARTITION), encoded.sparkSession.sparkContext.defaultParallelism * 4))
+    encoded = encoded.repartition(parts).persist()
+    try:
+        trees = stages[-1].fit(encoded)
+    finally:
+        encoded.unpersist()
+    return PipelineModel(stages=[*encoding.stages, trees])
 
 
 def predict(model: PipelineModel, df: DataFrame, keep: list[str] | None = None) -> DataFrame:

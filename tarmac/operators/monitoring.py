@@ -295,7 +295,7 @@ def positive_prediction_rate_by_day(log: DataFrame) -> DataFrame:
     firsts = log_state(log).select("log.*")
     return firsts.groupBy("deployment_crn", utc_date("logged_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_predictions"),
-        F.avg((F.col("prediction") == 1).cast("double")).alias("positive_rate"),
+        F.avg(F.coalesce(F.col("prediction") == 1, F.lit(False)).cast("double")).alias("positive_rate"),
     )
 
 

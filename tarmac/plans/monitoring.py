@@ -52,8 +52,8 @@ ranked AS (
 batches AS (
   SELECT deployment_crn, batch::BIGINT AS batch, (epoch_us(min(logged_ts)) // 1000)::BIGINT AS start_ms,
          (epoch_us(max(logged_ts)) // 1000)::BIGINT AS end_ms, count(*)::BIGINT AS n_scored,
-         count(actual_result)::BIGINT AS n_labelled, count_if(correct)::BIGINT AS n_correct,
-         CASE WHEN count(actual_result) > 0 THEN count_if(correct)::DOUBLE / count(actual_result) END AS accuracy
+         count(actual_result)::BIGINT AS n_labelled, count_if(correct IS TRUE)::BIGINT AS n_correct,
+         CASE WHEN count(actual_result) > 0 THEN count_if(correct IS TRUE)::DOUBLE / count(actual_result) END AS accuracy
   FROM ranked GROUP BY 1, 2)
 """
 BATCH_ACCURACY_SQL = _WITH_ATTACHED + _BATCHES_CTE + "SELECT * FROM batches"
@@ -77,13 +77,13 @@ FIRST_BATCH_BELOW_THRESHOLD_SQL = (
 HOURLY_ACCURACY_BY_DEPLOYMENT_SQL = (
     _WITH_ATTACHED
     + """SELECT deployment_crn, date_trunc('hour', logged_ts) AS hour_start, count(*)::BIGINT AS n_labelled,
-       count_if(correct)::BIGINT AS n_correct, count_if(correct)::DOUBLE / count(*) AS accuracy
+       count_if(correct IS TRUE)::BIGINT AS n_correct, count_if(correct IS TRUE)::DOUBLE / count(*) AS accuracy
 FROM attached WHERE actual_result IS NOT NULL GROUP BY 1, 2"""
 )
 ACCURACY_BY_DEPLOYMENT_SQL = (
     _WITH_ATTACHED
     + """SELECT deployment_crn, model_crn, count(*)::BIGINT AS n_predictions, count(actual_result)::BIGINT AS n_labelled,
-       CASE WHEN count(actual_result) > 0 THEN count_if(correct)::DOUBLE / count(actual_result) END AS accuracy
+       CASE WHEN count(actual_result) > 0 THEN count_if(correct IS TRUE)::DOUBLE / count(actual_result) END AS accuracy
 FROM attached GROUP BY 1, 2"""
 )
 CONFUSION_COUNTS_BY_DEPLOYMENT_SQL = (

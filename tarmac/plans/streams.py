@@ -29,7 +29,7 @@ WHERE l.actual_result IS NOT NULL
 STREAM_WINDOW_ACCURACY_SQL = f"""
 SELECT deployment_crn, date_trunc('hour', logged_ts) AS window_start,
        date_trunc('hour', logged_ts) + INTERVAL 1 HOUR AS window_end,
-       count(*)::BIGINT AS n, count_if(correct)::BIGINT AS n_correct, count_if(correct)::DOUBLE / count(*) AS accuracy
+       count(*)::BIGINT AS n, count_if(correct IS TRUE)::BIGINT AS n_correct, count_if(correct IS TRUE)::DOUBLE / count(*) AS accuracy
 FROM ({STREAM_ATTACH_LABELS_SQL}) j GROUP BY 1, 2, 3"""
 
 
