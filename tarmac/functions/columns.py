@@ -25,6 +25,32 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# SQL-text forms of the conversions. A projection of many columns is built from
+# them with one ``selectExpr`` call instead of one driver round trip per function.
+
+
+def strip_whitespace_sql(c: str) -> str:
+    return rf"regexp_replace(CAST({c} AS STRING), '^\\s+|\\s+$', '')"
+
+
+def text_to_int_sql(c: str) -> str:
+    s = strip_whitespace_sql(c)
+    whole = f"regexp_extract({s}, '^([+-]?[0-9]*)', 1)"
+    return (
+        f"CAST(CASE WHEN {s} RLIKE '{DECIMAL_PATTERN}' THEN "
+        f"CASE WHEN {whole} IN ('', '+', '-') THEN 0 ELSE try_cast({whole} AS INT) END END AS INT)"
+    )
+
+
+def double_to_int_sql(c: str) -> str:
+    return f"try_cast({c} AS INT)"
+
+
+def date_from_parts_sql(year: str, month: str, day: str) -> str:
+    y, m, d = (double_to_int_sql(x) for x in (year, month, day))
+    return f"CAST(try_make_timestamp_ntz({y}, {m}, {d}, 0, 0, 0) AS DATE)"
+
+
 def strip_whitespace(c: ColumnOrName) -> Column:
     """Removes leading and trailing white space (spaces, tabs, line breaks)."""
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")

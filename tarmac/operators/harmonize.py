@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from tarmac.functions.columns import (
     calendar_year,
     date_from_parts,
+    date_from_parts_sql,
     double_to_int,
+    double_to_int_sql,
     strip_whitespace,
-    text_to_int,
+    text_to_int_sql,
 )
 from tarmac.schemas import FLIGHT_COLUMNS, FLIGHT_SCHEMA, INT_COLUMNS, LEGACY_TO_CANONICAL, LABEL
 
@@ -23,8 +25,8 @@ FEED_YEARLY = "yearly"
 FEED_LEGACY = "legacy"
 
 
-def _carry(df: DataFrame, carry: tuple[str, ...]) -> list[Column]:
-    return [F.col(c) for c in carry if c in df.columns]
+def _carry(df: DataFrame, carry: tuple[str, ...]) -> list[str]:
+    return [f"`{c}`" for c in carry if c in df.columns]
 
 
 def harmonize_yearly(yearly: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -33,14 +35,12 @@ def harmonize_yearly(yearly: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
     Clock readings and the flight number go from text to int (see ``text_to_int``);
     ``WHEELS_OFF``, ``WHEELS_ON`` and the unnamed trailing field are dropped.
     """
-    types = {f.name: f.dataType for f in FLIGHT_SCHEMA.fields}
-    cols = []
-    for name in FLIGHT_COLUMNS:
-        if name in INT_COLUMNS:
-            cols.append(text_to_int(F.col(name).cast("string")).alias(name))
-        else:
-            cols.append(F.col(name).cast(types[name]).alias(name))
-    return yearly.select(*cols, *_carry(yearly, carry))
+    types = {f.name: f.dataType.simpleString() for f in FLIGHT_SCHEMA.fields}
+    cols = [
+        f"{text_to_int_sql(name)} AS {name}" if name in INT_COLUMNS else f"CAST({name} AS {types[name]}) AS {name}"
+        for name in FLIGHT_COLUMNS
+    ]
+    return yearly.selectExpr(*cols, *_carry(yearly, carry))
 
 
 def harmonize_legacy(legacy: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -51,18 +51,16 @@ def harmonize_legacy(legacy: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
     that hold clock readings or flight numbers are truncated to int.
     """
     canonical_to_legacy = {v: k for k, v in LEGACY_TO_CANONICAL.items()}
-    types = {f.name: f.dataType for f in FLIGHT_SCHEMA.fields}
+    types = {f.name: f.dataType.simpleString() for f in FLIGHT_SCHEMA.fields}
     cols = []
     for name in FLIGHT_COLUMNS:
         if name == "FL_DATE":
-            cols.append(date_from_parts("year", "month", "dayofmonth").alias(name))
-            continue
-        src = F.col(canonical_to_legacy[name])
-        if name in INT_COLUMNS:
-            cols.append(double_to_int(src).alias(name))
+            cols.append(f"{date_from_parts_sql('year', 'month', 'dayofmonth')} AS FL_DATE")
+        elif name in INT_COLUMNS:
+            cols.append(f"{double_to_int_sql(canonical_to_legacy[name])} AS {name}")
         else:
-            cols.append(src.cast(types[name]).alias(name))
-    return legacy.select(*cols, *_carry(legacy, carry))
+            cols.append(f"CAST({canonical_to_legacy[name]} AS {types[name]}) AS {name}")
+    return legacy.selectExpr(*cols, *_carry(legacy, carry))
 
 
 def harmonize_feeds(legacy: DataFrame, yearly: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

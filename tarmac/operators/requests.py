@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import INTEGER_PATTERN, strip_whitespace, utc_date
+from tarmac.functions.columns import INTEGER_PATTERN, strip_whitespace_sql, utc_date
 from tarmac.schemas import FEATURES
 
 # Request field order, shared by encoding and parsing (model order).
@@ -24,49 +24,52 @@ BAD_JSON = "bad_json"
 FIELD_COUNT = "field_count"
 NOT_INTEGER = "not_integer"
 
-_NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+def feature_text_sql(v: str) -> str:
+    """SQL for the string member ``feature`` of a parsed JSON object (a variant); null otherwise."""
+    is_object = f"coalesce(startswith(schema_of_variant({v}), 'OBJECT'), false)"
+    is_string = f"coalesce(schema_of_variant(try_variant_get({v}, '$.feature', 'variant')) = 'STRING', false)"
+    return f"CASE WHEN {is_object} AND {is_string} THEN try_variant_get({v}, '$.feature', 'string') END"
 
 
-def feature_text(body: Column) -> Column:
-    """The string member ``feature`` of a JSON object body; null for anything else."""
-    v = F.try_parse_json(body)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    member = F.try_variant_get(v, "$.feature", "variant")
-    is_string = F.coalesce(F.schema_of_variant(member) == "STRING", F.lit(False))
-    return F.when(is_object & is_string, F.try_variant_get(v, "$.feature", "string"))
-
-
-def parse_request_body(body: Column) -> Column:
-    """A struct of the nine typed fields and ``error`` (null when the body is valid).
+def parse_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per request: id, deployment, any ``keep`` columns, the nine typed fields
+    and ``error`` (null when the body is valid).
 
     Errors, first failing check wins: ``bad_json`` (not a JSON object with a string
     member ``feature``), ``field_count`` (not exactly nine comma-separated fields;
     an empty feature is one field), ``not_integer`` (a numeric field is not an
-    optional sign and digits fitting a 32-bit int; ``190.0`` fails).
+    optional sign and digits fitting a 32-bit int; ``190.0`` fails). Each stage is
+    its own projection, so the body is parsed once per row and the generated code
+    stays small.
     """
-    feature = feature_text(body)
-    parts = F.split(feature, ",", -1)
-    fields = {name: strip_whitespace(F.get(parts, i)) for i, name in enumerate(REQUEST_FIELDS)}
-    ints_ok = F.lit(True)
-    for name in INT_FIELDS:
-        v = fields[name]
-        ints_ok = ints_ok & F.coalesce(v.rlike(INTEGER_PATTERN) & v.try_cast("int").isNotNull(), F.lit(False))
-    error = (
-        F.when(feature.isNull(), F.lit(BAD_JSON))
-        .when(F.size(parts) != len(REQUEST_FIELDS), F.lit(FIELD_COUNT))
-        .when(~ints_ok, F.lit(NOT_INTEGER))
+    base = ["request_id", "deployment_crn", *keep]
+    ints_ok = " AND ".join(
+        f"coalesce(_f{i} RLIKE '{INTEGER_PATTERN}' AND try_cast(_f{i} AS INT) IS NOT NULL, false)"
+        for i, name in enumerate(REQUEST_FIELDS)
+        if name in INT_FIELDS
     )
-    ok = error.isNull()
     typed = [
-        F.when(ok, fields[n] if n in TEXT_FIELDS else fields[n].try_cast("int")).alias(n) for n in REQUEST_FIELDS
+        f"CASE WHEN error IS NULL THEN {f'_f{i}' if n in TEXT_FIELDS else f'try_cast(_f{i} AS INT)'} END AS {n}"
+        for i, n in enumerate(REQUEST_FIELDS)
     ]
-    return F.struct(*typed, error.alias("error"))
-
-
-def parse_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per request: id, deployment, any ``keep`` columns, the nine typed fields and ``error``."""
-    parsed = requests.select("request_id", "deployment_crn", *keep, parse_request_body(F.col("body")).alias("p"))
-    return parsed.select("request_id", "deployment_crn", *keep, "p.*")
+    return (
+        requests.selectExpr(*base, "try_parse_json(body) AS _v")
+        .selectExpr(*base, f"{feature_text_sql('_v')} AS _feature")
+        .selectExpr(*base, "_feature", "split(_feature, ',', -1) AS _parts")
+        .selectExpr(
+            *base,
+            "_feature",
+            "size(_parts) AS _n",
+            *[f"{strip_whitespace_sql(f'get(_parts, {i})')} AS _f{i}" for i in range(len(REQUEST_FIELDS))],
+        )
+        .selectExpr(
+            "*",
+            f"CASE WHEN _feature IS NULL THEN '{BAD_JSON}' "
+            f"WHEN _n <> {len(REQUEST_FIELDS)} THEN '{FIELD_COUNT}' "
+            f"WHEN NOT ({ints_ok}) THEN '{NOT_INTEGER}' END AS error",
+        )
+        .selectExpr(*base, *typed, "error")
+    )
 
 
 def encode_feature(df: DataFrame) -> Column:
