@@ -103,13 +103,21 @@ def model_path(spark: SparkSession, tables_dir: str, params: MD.ModelParams = MD
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path + "/report/_SUCCESS")
+    return path_exists(spark, path + "/report/_SUCCESS") and path_exists(spark, path + "/fingerprint/_SUCCESS")
+
+
+def training_fingerprint(rows: DataFrame) -> DataFrame:
+    """Row count and an order-independent hash sum of the training rows: equal
+    fingerprints mean the same bag of rows, so a model fitted on one fits the other."""
+    h = F.pmod(F.xxhash64(*[F.col(c) for c in TRAINING_COLUMNS]), F.lit(2_147_483_647)).cast("decimal(38,0)")
+    return rows.agg(F.count(F.lit(1)).alias("n_rows"), F.sum(h).cast("string").alias("hash_sum"))
 
 
 def train_model(
     spark: SparkSession, tables_dir: str, params: MD.ModelParams = MD.ModelParams(), path: str | None = None
 ) -> tuple[PipelineModel, DataFrame]:
-    """Fits every stage on the training split, saves the model and its accuracy report.
+    """Fits every stage on the training split, saves the model, its accuracy report and
+    the fingerprint of the rows it was fitted on.
 
     The split rows are written once first, so the fit (many passes) and the
     evaluation read the same rows.
@@ -120,15 +128,25 @@ def train_model(
     fitted = MD.fit(split.where(F.col("split") == "train"), params)
     fitted.write().overwrite().save(path + "/model")
     scored = MD.predict(fitted, split, keep=["split", LABEL])
-    report = MD.accuracy_report(scored)
-    report.write.mode("overwrite").parquet(path + "/report")
+    MD.accuracy_report(scored).write.mode("overwrite").parquet(path + "/report")
+    training_fingerprint(split).write.mode("overwrite").parquet(path + "/fingerprint")
     return fitted, spark.read.parquet(path + "/report")
 
 
+def model_is_current(spark: SparkSession, tables_dir: str, path: str) -> bool:
+    """Whether the model at ``path`` was fitted on exactly the current training rows."""
+    if not _complete(spark, path):
+        return False
+    saved = spark.read.parquet(path + "/fingerprint").first()
+    now = training_fingerprint(training_rows(spark, tables_dir)).first()
+    return saved is not None and tuple(saved) == tuple(now)
+
+
 def load_or_train(spark: SparkSession, tables_dir: str, params: MD.ModelParams = MD.ModelParams()) -> PipelineModel:
-    """The saved model for this input and these settings, fitted first if there is none."""
+    """The saved model for this input and these settings, fitted first if there is none
+    or if the training rows changed since it was fitted."""
     path = model_path(spark, tables_dir, params)
-    if _complete(spark, path):
+    if model_is_current(spark, tables_dir, path):
         return PipelineModel.load(path + "/model")
     return train_model(spark, tables_dir, params, path)[0]
 
@@ -236,20 +254,25 @@ def check_and_retrain(
     spark: SparkSession, tables_dir: str, threshold: float = 0.6, params: MD.ModelParams = MD.ModelParams()
 ) -> DataFrame:
     """Reads the stored metrics, flags deployments whose latest accuracy is below
-    ``threshold``, and when any is flagged rebuilds the training set and fits a new
-    model for them.
-
-    Returns one row per deployment with a metric: the decision, and for flagged
-    deployments the new model's folder and test accuracy.
+    ``threshold``, and when any is flagged rebuilds the training set and runs the
+    training job for them.
+
+    The training job fits a new model unless the saved one was fitted on exactly
+    the rebuilt training rows (same fingerprint): refitting identical rows with the
+    same settings and seeds gives the same model. Returns one row per deployment
+    with a metric: the decision, and for flagged deployments the model folder,
+    whether it was refitted, and its test accuracy.
     """
     decisions = materialize(retrain_decision_table(spark, tables_dir, threshold), "decisions")
     flagged = decisions.where(F.col("retrain")).limit(1).count() > 0
-    model_dir, test_accuracy = None, None
+    model_dir, refitted, test_accuracy = None, None, None
     if flagged:
         write_training_table(spark, tables_dir)
-        model_dir = shared_dir(spark, "models", f"retrained_{input_tag(tables_dir)}_{params.tag()}_{run_id()}")
-        _, report = train_model(spark, tables_dir, params, model_dir)
-        row = report.where(F.col("split") == "test").select("accuracy").first()
+        model_dir = model_path(spark, tables_dir, params)
+        refitted = not model_is_current(spark, tables_dir, model_dir)
+        if refitted:
+            train_model(spark, tables_dir, params, model_dir)
+        row = spark.read.parquet(model_dir + "/report").where(F.col("split") == "test").select("accuracy").first()
         test_accuracy = row[0] if row else None
     return decisions.select(
         "deployment_crn",
@@ -257,7 +280,8 @@ def check_and_retrain(
         "accuracy",
         "retrain",
         F.when(F.col("retrain"), F.lit(model_dir)).cast("string").alias("model_dir"),
-        F.when(F.col("retrain"), F.lit(test_accuracy)).cast("double").alias("new_model_test_accuracy"),
+        F.when(F.col("retrain"), F.lit(refitted)).cast("boolean").alias("refitted"),
+        F.when(F.col("retrain"), F.lit(test_accuracy)).cast("double").alias("model_test_accuracy"),
     )
 
 
