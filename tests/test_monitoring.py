@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import datetime as dt
 
 from pyspark.sql import Window
@@ -65,7 +67,7 @@ def test_upsert_is_idempotent_and_order_free(spark, sf0001, scratch_dir):
 
     log = read_table(spark, sf0001, "prediction_log")
     labels = read_table(spark, sf0001, "late_labels")
-    expected = sorted(O.attach_late_labels(log, labels).collect())
+    expected = Counter(map(tuple, O.attach_late_labels(log, labels).collect()))
     table = LabelledPredictionTable(spark, scratch_dir + "/t")
     half = F.pmod(F.xxhash64("request_id"), F.lit(2))
     table.merge(labels=labels.where(half == 0))
@@ -73,7 +75,7 @@ def test_upsert_is_idempotent_and_order_free(spark, sf0001, scratch_dir):
     table.merge(log=log.where(half == 0))
     table.merge(log=log.where(half == 1))  # merged twice
     table.merge(labels=labels)  # everything again
-    assert sorted(table.read().collect()) == expected
+    assert Counter(map(tuple, table.read().collect())) == expected
 
 
 def test_position_within_matches_row_number_on_a_skewed_group(spark):
@@ -82,7 +84,9 @@ def test_position_within_matches_row_number_on_a_skewed_group(spark):
     got = position_within(df, ["g"], ["t", "id"], "pos", num_partitions=6)
     w = Window.partitionBy("g").orderBy("t", "id")
     expected = df.withColumn("pos", F.row_number().over(w).cast("long"))
-    assert sorted(got.select("g", "id", "pos").collect()) == sorted(expected.select("g", "id", "pos").collect())
+    assert Counter(map(tuple, got.select("g", "id", "pos").collect())) == Counter(
+        map(tuple, expected.select("g", "id", "pos").collect())
+    )
 
 
 def test_batches_of_one_hundred_and_rolling_accuracy(spark):
