@@ -214,7 +214,9 @@ def score_requests_table(
     log (one folder per run), and returns this run's rows from the log."""
     model = model or load_or_train(spark, tables_dir)
     requests = read_table(spark, tables_dir, "scoring_requests")
-    parsed = R.parse_requests(requests, keep=("sent_ts", "body"))
+    # Parsed once and written: scoring then starts from typed columns, and the
+    # parsing expressions are not re-inlined into the model's projections.
+    parsed = materialize(R.parse_requests(requests, keep=("sent_ts", "body")), "parsed_requests")
     scored = score_parsed(model, parsed).withColumnRenamed("body", "input_data")
     log_dir = log_dir or shared_dir(spark, "logs", f"predictions_{input_tag(tables_dir)}")
     run = run_id()
