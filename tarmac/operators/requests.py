@@ -117,24 +117,32 @@ def request_log_reconciliation(parsed: DataFrame, log: DataFrame) -> DataFrame:
     """Sent against logged requests per deployment.
 
     Request-side counts group by the request's deployment, log-side counts by the
-    deployment in the log. One full outer join on the id carries both.
+    deployment in the log. Both joins are on the request id, with each side reduced
+    to one row per id (and deployment) first, so no count needs a distinct.
     """
     req = parsed.select(
         "request_id", F.col("deployment_crn").alias("req_dep"), F.col("error").isNull().alias("valid")
     )
-    logged = log.select("request_id", F.col("deployment_crn").alias("log_dep")).distinct()
-    both = req.join(logged, "request_id", "full_outer")
-    req_side = both.where(F.col("req_dep").isNotNull()).groupBy(F.col("req_dep").alias("deployment_crn")).agg(
-        F.count_distinct("request_id").alias("n_requests"),
-        F.count_distinct(F.when(F.col("valid"), F.col("request_id"))).alias("n_valid"),
-        F.count_distinct(F.when(F.col("valid") & F.col("log_dep").isNull(), F.col("request_id"))).alias(
-            "valid_not_logged"
-        ),
+    logged_ids = log.select("request_id").distinct().withColumn("in_log", F.lit(True))
+    req_side = (
+        req.join(logged_ids, "request_id", "left")
+        .groupBy(F.col("req_dep").alias("deployment_crn"))
+        .agg(
+            F.count(F.lit(1)).alias("n_requests"),
+            F.count_if(F.col("valid")).alias("n_valid"),
+            F.count_if(F.col("valid") & F.col("in_log").isNull()).alias("valid_not_logged"),
+        )
     )
-    log_side = both.where(F.col("log_dep").isNotNull()).groupBy(F.col("log_dep").alias("deployment_crn")).agg(
-        F.count(F.lit(1)).alias("n_logged"),
-        F.count_if(F.col("req_dep").isNull()).alias("logged_without_request"),
-        F.count_if(F.col("valid") == F.lit(False)).alias("invalid_logged"),
+    log_pairs = log.select("request_id", F.col("deployment_crn").alias("log_dep")).distinct()
+    req_ids = req.groupBy("request_id").agg(F.min(F.col("valid").cast("int")).alias("valid"))
+    log_side = (
+        log_pairs.join(req_ids, "request_id", "left")
+        .groupBy(F.col("log_dep").alias("deployment_crn"))
+        .agg(
+            F.count(F.lit(1)).alias("n_logged"),
+            F.count_if(F.col("valid").isNull()).alias("logged_without_request"),
+            F.count_if(F.col("valid") == 0).alias("invalid_logged"),
+        )
     )
     out = req_side.join(log_side, "deployment_crn", "full_outer")
     zero = F.lit(0).cast("long")
