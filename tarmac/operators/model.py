@@ -161,7 +161,14 @@ def predict(model: PipelineModel, df: DataFrame, keep: list[str] | None = None)
     ``prediction`` is 1 exactly when the probability is above 0.5.
     """
     keep = keep or list(FEATURES)
-    scored = model.transform(model_input(df))
+    data = model_input(df)
+    if not data.isStreaming:
+        # Scoring is CPU-bound per row: a batch input split into fewer partitions
+        # than there are cores is spread over all of them first.
+        cores = data.sparkSession.sparkContext.defaultParallelism
+        if data.rdd.getNumPartitions() < cores:
+            data = data.repartition(cores)
+    scored = model.transform(data)
     prob = vector_to_array("probability")[1]
     out = scored.select(
         *[F.col(c) for c in keep],

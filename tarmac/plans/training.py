@@ -147,10 +147,18 @@ def load_or_train(spark: SparkSession, tables_dir: str, params: MD.ModelParams =
     or if the training rows changed since it was fitted."""
     path = model_path(spark, tables_dir, params)
     if model_is_current(spark, tables_dir, path):
-        return PipelineModel.load(path + "/model")
+        stamp = tuple(spark.read.parquet(path + "/fingerprint").first())
+        key = (path, stamp)
+        if key not in _LOADED:
+            _LOADED[key] = PipelineModel.load(path + "/model")
+        return _LOADED[key]
     return train_model(spark, tables_dir, params, path)[0]
 
 
+# Models already loaded in this process, by folder and training-row fingerprint.
+_LOADED: dict[tuple, PipelineModel] = {}
+
+
 def train_cancellation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fits, evaluates and saves the model; returns rows, accuracy and baseline per split."""
     return train_model(spark, tables_dir)[1].select("split", "n_rows", "accuracy", "baseline_accuracy")
