@@ -243,6 +243,18 @@ def ingest_flight_feeds(
     return table_create_if_absent(spark, load_flights(spark, tables_dir), name, location)
 
 
+def ingest_flight_feeds_from_csv(
+    spark: SparkSession, legacy_dir: str, yearly_dir: str, name: str, location: str
+) -> DataFrame:
+    """The same ingest for feeds delivered as CSV folders: the legacy folder under its
+    declared 29-column schema, the yearly folder with ``NA`` as null and the trailing
+    unnamed field declared."""
+    from tarmac.sources.feeds import csv_scan_legacy, csv_scan_yearly
+
+    flights = harmonize.harmonize_feeds(csv_scan_legacy(spark, legacy_dir), csv_scan_yearly(spark, yearly_dir))
+    return table_create_if_absent(spark, flights, name, location)
+
+
 def flight_table_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column names, types and nullability of the written flight table."""
     return schema_report(ingest_flight_feeds(spark, tables_dir))
