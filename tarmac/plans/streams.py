@@ -54,10 +54,18 @@ def stream_request_rejects(spark: SparkSession, tables_dir: str, paths: J.Stream
 
 
 def stream_score_requests(spark: SparkSession, tables_dir: str, paths: J.StreamPaths | None = None) -> DataFrame:
-    """Scores requests as they arrive and appends each to the prediction log once."""
+    """Scores requests as they arrive and appends each to the prediction log once.
+
+    Two chained streams: the first writes parsed requests (typed fields and reason)
+    to their own table, the second scores that table's new files. Each commits
+    exactly once through its file sink, and scoring starts from typed columns.
+    """
     paths = paths or _paths(spark, "score_requests", tables_dir)
+    parsed_paths = _paths(spark, "parsed_requests", tables_dir)
     model = load_or_train(spark, tables_dir)
-    logged = J.run_once(J.score_request_stream(model, _source(spark, tables_dir, "scoring_requests")), paths)
+    parsed = J.run_once(J.parsed_request_stream(_source(spark, tables_dir, "scoring_requests")), parsed_paths)
+    new_parsed = J.file_stream(spark, parsed_paths.output, parsed.schema)
+    logged = J.run_once(J.score_parsed_stream(model, new_parsed), paths)
     return logged.select("request_id", "deployment_crn", "prediction", "error")
 
 

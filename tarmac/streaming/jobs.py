@@ -106,11 +106,15 @@ def request_rejects(requests: DataFrame) -> DataFrame:
     return parsed.where(F.col("error").isNotNull()).select("request_id", "deployment_crn", "sent_ts", "body", "error")
 
 
-def score_request_stream(model: PipelineModel, requests: DataFrame) -> DataFrame:
-    """Each request with its prediction (or null) and error, plus the logged input and times."""
+def parsed_request_stream(requests: DataFrame) -> DataFrame:
+    """Requests with their typed fields and reason, plus the sending time and raw body."""
+    return R.parse_requests(requests, keep=("sent_ts", "body"))
+
+
+def score_parsed_stream(model: PipelineModel, parsed: DataFrame) -> DataFrame:
+    """Each parsed request with its prediction (or null) and error, the logged input and times."""
     from tarmac.plans.training import score_parsed
 
-    parsed = R.parse_requests(requests, keep=("sent_ts", "body"))
     return (
         score_parsed(model, parsed)
         .withColumnRenamed("body", "input_data")
@@ -118,6 +122,11 @@ def score_request_stream(model: PipelineModel, requests: DataFrame) -> DataFrame
     )
 
 
+def score_request_stream(model: PipelineModel, requests: DataFrame) -> DataFrame:
+    """Parsing and scoring in one stream (see ``parsed_request_stream`` for a two-stage form)."""
+    return score_parsed_stream(model, parsed_request_stream(requests))
+
+
 def attach_label_stream(
     log: DataFrame,
     labels: DataFrame,
