@@ -5,48 +5,77 @@ the greatest and least value seen at that time). Merging is an aggregation that
 is idempotent and order-insensitive, so batches may arrive in any order, a label
 may arrive before its log row, and re-merging a batch changes nothing.
 
-Each merge writes a new version folder ``v=<n>``; Spark's ``_SUCCESS`` marker makes
-a version visible only once it is complete, so a failed merge leaves the previous
-version in place and can simply be re-run.
+The state is split into ``buckets`` by a hash of the request id. A merge reads and
+rewrites only the buckets its batch touches, as a new version folder, then writes
+a new manifest (bucket -> version). The manifest's ``_SUCCESS`` marker is the
+commit: a merge that fails half-way leaves the previous manifest in force and can
+simply be re-run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators.monitoring import batch_state, merge_state, state_view
 from tarmac.session import list_children, path_exists
 
 
 class LabelledPredictionTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.buckets = buckets
 
-    def _versions(self) -> list[int]:
-        out = []
-        for name in list_children(self.spark, self.path):
-            if name.startswith("v=") and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("request_id"), F.lit(self.buckets)).cast("int")
 
-    def _version_path(self, v: int) -> str:
-        return f"{self.path}/v={v:08d}"
+    def _manifest_versions(self) -> list[int]:
+        base = f"{self.path}/manifest"
+        return sorted(
+            int(name[2:])
+            for name in list_children(self.spark, base)
+            if name.startswith("v=") and path_exists(self.spark, f"{base}/{name}/_SUCCESS")
+        )
 
-    def state(self) -> DataFrame | None:
-        versions = self._versions()
+    def _manifest(self) -> dict[int, int]:
+        """Bucket -> version holding its current state (at most ``buckets`` entries)."""
+        versions = self._manifest_versions()
         if not versions:
+            return {}
+        rows = self.spark.read.parquet(f"{self.path}/manifest/v={versions[-1]:08d}").collect()
+        return {r.bucket: r.version for r in rows}
+
+    def _bucket_path(self, version: int, bucket: int) -> str:
+        return f"{self.path}/data/v={version:08d}/bucket={bucket}"
+
+    def state(self, only: list[int] | None = None) -> DataFrame | None:
+        manifest = self._manifest()
+        paths = [self._bucket_path(v, b) for b, v in sorted(manifest.items()) if only is None or b in only]
+        if not paths:
             return None
-        return self.spark.read.parquet(self._version_path(versions[-1]))
+        return self.spark.read.parquet(*paths)
 
     def merge(self, log: DataFrame | None = None, labels: DataFrame | None = None) -> int:
         """Merges a batch of prediction-log rows and/or late labels; returns the new version."""
         incoming = batch_state(log, labels)
-        current = self.state()
+        touched = sorted(r[0] for r in incoming.select(self._bucket().alias("b")).distinct().collect())
+        manifest = self._manifest()
+        new = max([*self._manifest_versions(), *manifest.values(), 0]) + 1
+        current = self.state(only=touched)
         merged = merge_state(incoming) if current is None else merge_state(current, incoming)
-        versions = self._versions()
-        new = (versions[-1] + 1) if versions else 1
-        merged.repartition("request_id").write.mode("overwrite").parquet(self._version_path(new))
+        (
+            merged.withColumn("bucket", self._bucket())
+            .repartition("bucket")
+            .write.mode("overwrite")
+            .partitionBy("bucket")
+            .parquet(f"{self.path}/data/v={new:08d}")
+        )
+        manifest.update({b: new for b in touched})
+        rows = [(b, v) for b, v in sorted(manifest.items())]
+        self.spark.createDataFrame(rows, "bucket int, version int").coalesce(1).write.parquet(
+            f"{self.path}/manifest/v={new:08d}"
+        )
         return new
 
     def read(self) -> DataFrame:
