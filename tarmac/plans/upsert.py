@@ -61,14 +61,14 @@ class LabelledPredictionTable:
         incoming = batch_state(log, labels)
         touched = sorted(r[0] for r in incoming.select(self._bucket().alias("b")).distinct().collect())
         manifest = self._manifest()
-        new = max([*self._manifest_versions(), *manifest.values(), 0]) + 1
+        written = [int(n[2:]) for n in list_children(self.spark, f"{self.path}/data") if n.startswith("v=")]
+        new = max([*self._manifest_versions(), *written, 0]) + 1
         current = self.state(only=touched)
         merged = merge_state(incoming) if current is None else merge_state(current, incoming)
         (
             merged.withColumn("bucket", self._bucket())
             .repartition("bucket")
-            .write.mode("overwrite")
-            .partitionBy("bucket")
+            .write.partitionBy("bucket")
             .parquet(f"{self.path}/data/v={new:08d}")
         )
         manifest.update({b: new for b in touched})
