@@ -67,7 +67,6 @@ class LabelledPredictionTable:
         merged = merge_state(incoming) if current is None else merge_state(current, incoming)
         (
             merged.withColumn("bucket", self._bucket())
-            .repartition("bucket")
             .write.partitionBy("bucket")
             .parquet(f"{self.path}/data/v={new:08d}")
         )
