@@ -11,12 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Bits of a block; a key sets PROBES of them.
-BLOCK_BITS = 512
-PROBES = 4
-BITS_PER_KEY = 12
-# Blocks that are broadcast at most: 65,536 blocks hold 4 MB of bits.
-MOST_BLOCKS = 1 << 16
+from tarmac.llm.bloom import key_filter
 
 
 def split_url(url: str) -> dict[str, str]:
@@ -34,19 +29,6 @@ def _lookup_keys() -> str:
     return f"array_distinct(flatten(transform({names}, n -> transform(array_append({folders}, path), p -> n || p))))"
 
 
-def _places(key: str, blocks: int) -> list[str]:
-    """SQL for a key's block, then for its bits inside the block."""
-    return [f"pmod(xxhash64({key}), {blocks})", *(f"CAST(pmod(xxhash64({key}, {i}), {BLOCK_BITS}) AS INT)" for i in range(PROBES))]
-
-
-def _filter(keys: DataFrame, blocks: int) -> DataFrame:
-    """The filter as rows of block number and bits: at most ``blocks`` rows of fixed size."""
-    block, *bits = _places("key", blocks)
-    placed = keys.selectExpr(f"{block} AS block", f"explode(array({', '.join(bits)})) AS bit")
-    words = [f"coalesce(bit_or(IF(bit div 64 = {w}, shiftleft(1L, bit % 64), 0L)), 0L)" for w in range(BLOCK_BITS // 64)]
-    return placed.groupBy("block").agg(F.expr(f"array({', '.join(words)})").alias("bits"))
-
-
 def judge_urls(pages: DataFrame, listed: DataFrame, default: str = "allow", url: str = "url") -> DataFrame:
     """Adds ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages``.
 
@@ -62,15 +44,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, default: str = "allow", url:
     parts = split_url(f"`{url}`")
     pages = given.select("*", *(F.expr(e).alias(c) for c, e in parts.items()))
     entries = listed.select(F.col("entry").alias("key"), "verdict", "rank").filter("key IS NOT NULL").distinct()
-    blocks = min(MOST_BLOCKS, entries.count() * BITS_PER_KEY // BLOCK_BITS + 1)
-    block, *bits = _places("key", blocks)
     keys = pages.select("host", "path").distinct().selectExpr("host", "path", f"explode({_lookup_keys()}) AS key")
-    possible = (
-        keys.withColumn("block", F.expr(block))
-        .join(F.broadcast(_filter(entries, blocks)), "block")
-        .filter(" AND ".join(f"getbit(bits[{b} div 64], {b} % 64) = 1" for b in bits))
-        .select("host", "path", "key")
-    )
+    possible = key_filter(entries, "key").possible(keys)
     best = "max_by(struct(key AS rule, verdict), struct(-rank, length(key), instr(key || '/', '/'), key))"
     decided = possible.join(entries, "key").groupBy("host", "path").agg(F.expr(best).alias("found"))
     columns = [F.col(f"`{c}`") for c in given.columns]
