@@ -29,6 +29,16 @@ def _col(c: ColumnOrName) -> Column:
 # them with one ``selectExpr`` call instead of one driver round trip per function.
 
 
+def whole_json_sql(text: str) -> str:
+    """SQL for the parsed JSON value of a text; null unless the whole text is that one value.
+
+    The parser stops after the first value. Text after it breaks one of two wrappings: a
+    list refuses stray words and brackets, an object member refuses a second value.
+    """
+    listed, member = f"try_parse_json('[' || {text} || ']')", f"try_parse_json('{{\"b\":' || {text} || '}}')"
+    return f"CASE WHEN {listed} IS NOT NULL AND {member} IS NOT NULL THEN try_parse_json({text}) END"
+
+
 def strip_whitespace_sql(c: str) -> str:
     return rf"regexp_replace(CAST({c} AS STRING), '^\\s+|\\s+$', '')"
 

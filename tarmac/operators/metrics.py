@@ -5,36 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import millis_to_utc_date
+from tarmac.functions.columns import millis_to_utc_date, whole_json_sql
 
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 RECORD_COLUMNS = ("model_crn", "deployment_crn", "start_ts_ms", "end_ts_ms")
 
 
-def _variant(metrics: Column) -> Column:
-    return F.try_parse_json(metrics)
-
-
 def _member_type(metrics: Column, member: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(_variant(metrics), f"$.{member}", "variant"))
+    return F.schema_of_variant(F.try_variant_get(metrics, f"$.{member}", "variant"))
 
 
 def numeric_member(metrics: Column, member: str = "accuracy") -> Column:
-    """The member as a double when the text is a JSON object and the member a JSON
+    """The member as a double when the parsed text is a JSON object and the member a JSON
     number; null when the member is missing, null, a string (even ``"0.81"``) or
-    another type, and when the text is not valid JSON."""
-    v = _variant(metrics)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    another type, and when the text was not valid JSON."""
+    is_object = F.coalesce(F.schema_of_variant(metrics).startswith("OBJECT"), F.lit(False))
     is_number = F.coalesce(_member_type(metrics, member).rlike(_NUMERIC_VARIANT), F.lit(False))
-    return F.when(is_object & is_number, F.try_variant_get(v, f"$.{member}", "double"))
+    return F.when(is_object & is_number, F.try_variant_get(metrics, f"$.{member}", "double"))
 
 
 def record_problem(metrics: Column, start: Column, end: Column, member: str = "accuracy") -> Column:
-    """Why a record has no usable value, first matching reason; null when it is fine."""
-    v = _variant(metrics)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    """Why a parsed record has no usable value, first matching reason; null when it is fine."""
+    is_object = F.coalesce(F.schema_of_variant(metrics).startswith("OBJECT"), F.lit(False))
     typ = _member_type(metrics, member)
-    value = F.try_variant_get(v, f"$.{member}", "double")
+    value = F.try_variant_get(metrics, f"$.{member}", "double")
     return (
         F.when(~is_object, F.lit("not_json"))
         .when(typ.isNull(), F.lit("missing"))
@@ -45,6 +39,11 @@ def record_problem(metrics: Column, start: Column, end: Column, member: str = "a
     )
 
 
+def _parsed(store: DataFrame) -> DataFrame:
+    """Records with ``metrics`` parsed once."""
+    return store.withColumn("metrics", F.expr(whole_json_sql("metrics")))
+
+
 def flatten_metrics(store: DataFrame, model_crn: str | None = None, deployment_crn: str | None = None) -> DataFrame:
     """One typed row per stored record, optionally for one model and/or deployment."""
     df = store
@@ -52,13 +51,13 @@ def flatten_metrics(store: DataFrame, model_crn: str | None = None, deployment_c
         df = df.where(F.col("model_crn") == model_crn)
     if deployment_crn is not None:
         df = df.where(F.col("deployment_crn") == deployment_crn)
-    return df.select(*RECORD_COLUMNS, numeric_member(F.col("metrics")).alias("accuracy"))
+    return _parsed(df).select(*RECORD_COLUMNS, numeric_member(F.col("metrics")).alias("accuracy"))
 
 
 def metric_record_problems(store: DataFrame) -> DataFrame:
     reason = record_problem(F.col("metrics"), F.col("start_ts_ms"), F.col("end_ts_ms"))
     return (
-        store.select("deployment_crn", reason.alias("reason"))
+        _parsed(store).select("deployment_crn", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
         .groupBy("deployment_crn", "reason")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import INTEGER_PATTERN, strip_whitespace_sql, utc_date
+from tarmac.functions.columns import INTEGER_PATTERN, strip_whitespace_sql, utc_date, whole_json_sql
 from tarmac.schemas import FEATURES
 
 # Request field order, shared by encoding and parsing (model order).
@@ -53,7 +53,7 @@ def parse_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         for i, n in enumerate(REQUEST_FIELDS)
     ]
     return (
-        requests.selectExpr(*base, "try_parse_json(body) AS _v")
+        requests.selectExpr(*base, f"{whole_json_sql('body')} AS _v")
         .selectExpr(*base, f"{feature_text_sql('_v')} AS _feature")
         .selectExpr(*base, "_feature", "split(_feature, ',', -1) AS _parts")
         .selectExpr(
