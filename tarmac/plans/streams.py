@@ -9,12 +9,11 @@ output holds each input row once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.plans.flights import YEARLY_FLIGHTS_SQL
 from tarmac.plans.monitoring import STREAM_REQUEST_REJECTS_SQL
 from tarmac.plans.training import load_or_train
-from tarmac.session import input_tag, shared_dir
+from tarmac.session import input_tag, is_folder, shared_dir
 from tarmac.streaming import jobs as J
 
 
@@ -33,11 +32,19 @@ SELECT deployment_crn, date_trunc('hour', logged_ts) AS window_start,
 FROM ({STREAM_ATTACH_LABELS_SQL}) j GROUP BY 1, 2, 3"""
 
 
+# How far behind the newest row a file may come and still count.
+LATENESS = "30 days"
+
+
 def _paths(spark: SparkSession, job: str, tables_dir: str) -> J.StreamPaths:
     return J.StreamPaths.under(shared_dir(spark, "streams", f"{job}_{input_tag(tables_dir)}"))
 
 
 def _source(spark: SparkSession, tables_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New files of a table, which is one file or a folder that files are added to."""
+    path = f"{tables_dir}/{table}.parquet"
+    if is_folder(spark, path):
+        return J.file_stream(spark, path, J.SCHEMAS[table], None, max_files_per_trigger)
     return J.file_stream(spark, tables_dir, J.SCHEMAS[table], f"{table}.parquet", max_files_per_trigger)
 
 
@@ -70,47 +77,36 @@ def stream_score_requests(spark: SparkSession, tables_dir: str, paths: J.StreamP
 
 
 def stream_attach_labels(
-    spark: SparkSession, tables_dir: str, max_delay: str = "6 hours", paths: J.StreamPaths | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    max_delay: str = "6 hours",
+    paths: J.StreamPaths | None = None,
+    lateness: str = LATENESS,
 ) -> DataFrame:
-    """Joins the prediction and late-label streams, keeping labels within the delay bound."""
+    """Joins the prediction and late-label streams, keeping labels within the delay bound.
+
+    A row may arrive up to ``lateness`` behind the newest one seen before; the join's state
+    holds that much. Rows still later are left out.
+    """
     paths = paths or _paths(spark, "attach_labels", tables_dir)
     joined = J.attach_label_stream(
-        _source(spark, tables_dir, "prediction_log"), _source(spark, tables_dir, "late_labels"), max_delay
+        _source(spark, tables_dir, "prediction_log"), _source(spark, tables_dir, "late_labels"), max_delay, lateness=lateness
     )
     return J.run_once(joined, paths)
 
 
 def stream_window_accuracy(
-    spark: SparkSession,
-    tables_dir: str,
-    width_seconds: int = 3600,
-    lateness_seconds: int = 86400,
-    close_input: bool = True,
+    spark: SparkSession, tables_dir: str, width_seconds: int = 3600, lateness: str = LATENESS
 ) -> DataFrame:
     """Accuracy per deployment over tumbling windows of the joined stream.
 
-    Reads the output of ``stream_attach_labels`` as a stream, plus a control folder
-    for end-of-input markers. With ``close_input`` the input is treated as complete
-    after this run: a marker moves event time past the last window, so every window
-    is emitted (once, final).
+    Windows that can get no more rows are stored once. The result adds those still open,
+    counted from the joined rows so far; the next run counts them again.
     """
     joined_paths = _paths(spark, "attach_labels", tables_dir)
-    joined = stream_attach_labels(spark, tables_dir, paths=joined_paths)
-    control = shared_dir(spark, "streams", f"window_accuracy_{input_tag(tables_dir)}", "control")
-    J.close_marker(spark, None, width_seconds, lateness_seconds).where(F.lit(False)).write.mode("append").parquet(control)
-    paths = _paths(spark, "window_accuracy", tables_dir)
-    width, lateness = f"{width_seconds} seconds", f"{lateness_seconds} seconds"
-
-    def query() -> DataFrame:
-        rows = J.file_stream(spark, joined_paths.output, J.JOINED_SCHEMA).unionByName(
-            J.file_stream(spark, control, J.JOINED_SCHEMA)
-        )
-        return J.window_accuracy_stream(rows, width, lateness)
-
-    out = J.run_once(query(), paths)
-    if close_input:
-        last = joined.agg(F.max("logged_ts")).first()[0]
-        if last is not None:
-            J.close_marker(spark, last, width_seconds, lateness_seconds).write.mode("append").parquet(control)
-            out = J.run_once(query(), paths)
-    return out
+    joined = stream_attach_labels(spark, tables_dir, paths=joined_paths, lateness=lateness)
+    width = f"{width_seconds} seconds"
+    rows = J.file_stream(spark, joined_paths.output, J.JOINED_SCHEMA)
+    closed = J.run_once(J.window_accuracy_stream(rows, width, lateness), _paths(spark, "window_accuracy", tables_dir))
+    so_far = J.window_accuracy_stream(joined, width, lateness)
+    return closed.unionByName(so_far.join(closed, ["deployment_crn", "window_start"], "left_anti"))

@@ -164,13 +164,9 @@ def window_accuracy_stream(joined: DataFrame, width: str = "1 hour", lateness: s
     """Accuracy per deployment over tumbling windows of ``logged_ts`` (aligned to the epoch).
 
     In append mode a window is emitted once, when the watermark passes its end, so
-    every emitted row is final. Rows without a deployment (end-of-input markers,
-    see ``close_marker``) move the watermark but are not counted.
+    every emitted row is final.
     """
-    # One predicate over both columns: the optimizer moves filters that do not touch
-    # the event-time column below the watermark, where markers would never reach it.
-    real = F.when(F.col("logged_ts").isNotNull(), F.col("deployment_crn").isNotNull()).otherwise(F.lit(False))
-    counted = joined.withWatermark("logged_ts", lateness).where(real)
+    counted = joined.withWatermark("logged_ts", lateness)
     agg = counted.groupBy(F.window("logged_ts", width).alias("w"), "deployment_crn").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("correct")).alias("n_correct")
     )
@@ -190,24 +186,6 @@ JOINED_SCHEMA = (
 )
 
 
-def close_marker(spark: SparkSession, after_ts, width_seconds: int, lateness_seconds: int) -> DataFrame:
-    """One row with no deployment, far enough after ``after_ts`` that the watermark
-    passes the end of every window holding real rows. Appending it to a bounded
-    input tells the window query that no earlier rows will come."""
-    return spark.createDataFrame([], JOINED_SCHEMA).unionByName(
-        spark.range(1).select(
-            F.lit(None).cast("string").alias("request_id"),
-            F.lit(None).cast("string").alias("deployment_crn"),
-            (F.lit(after_ts).cast("timestamp") + F.make_interval(secs=F.lit(2 * width_seconds + lateness_seconds + 1)))
-            .alias("logged_ts"),
-            F.lit(None).cast("int").alias("prediction"),
-            F.lit(None).cast("timestamp").alias("label_ts"),
-            F.lit(None).cast("int").alias("actual_result"),
-            F.lit(None).cast("boolean").alias("correct"),
-        )
-    )
-
-
 SCHEMAS = {
     "yearly_feed": YEARLY_SCHEMA,
     "scoring_requests": SCORING_REQUESTS_SCHEMA,
