@@ -134,16 +134,20 @@ def model_input(df: DataFrame) -> DataFrame:
     return typed.na.drop(how="any", subset=list(FEATURES))
 
 
-def fit(training_rows: DataFrame, params: ModelParams = ModelParams(), label: str = LABEL) -> PipelineModel:
+def fit(
+    training_rows: DataFrame, params: ModelParams = ModelParams(), label: str = LABEL, levels_from: DataFrame | None = None
+) -> PipelineModel:
     """Fits encoding and scaling, then the trees on the encoded rows, as one PipelineModel.
 
+    The known categories are those of ``levels_from``, by default of the fitted rows.
     The encoded rows are sized into partitions of about ``ROWS_PER_PARTITION`` and
     cached for the duration of the fit, because boosting reads them once per tree
     level.
     """
     stages = build_pipeline(params, label).getStages()
     data = model_input(training_rows)
-    encoding = Pipeline(stages=stages[:-1]).fit(data)
+    indexer = stages[0].fit(data if levels_from is None else model_input(levels_from))
+    encoding = Pipeline(stages=[indexer, *stages[1:-1]]).fit(data)
     encoded = encoding.transform(data).select("features", label)
     n = encoded.count()
     parts = max(1, min(-(-n // ROWS_PER_PARTITION), encoded.sparkSession.sparkContext.defaultParallelism * 4))

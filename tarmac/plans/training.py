@@ -19,7 +19,7 @@ from tarmac.operators.sizing import materialize
 from tarmac.plans.flights import load_flights
 from tarmac.plans.monitoring import retrain_decision_table
 from tarmac.schemas import CATEGORICAL_FEATURES, FEATURES, LABEL, TRAINING_COLUMNS
-from tarmac.session import input_tag, path_exists, run_id, shared_dir
+from tarmac.session import files_tag, input_tag, path_exists, run_id, shared_dir
 from tarmac.sources.catalog import csv_sink
 from tarmac.sources.feeds import ROW_KEY, read_table
 
@@ -35,7 +35,12 @@ TEST_FRACTION = 0.25
 
 
 def _training_path(spark: SparkSession, tables_dir: str) -> str:
-    return shared_dir(spark, "tables", f"training_{input_tag(tables_dir)}")
+    return shared_dir(spark, "tables", f"training_{input_tag(tables_dir)}_{_feeds_tag(spark, tables_dir)}")
+
+
+def _feeds_tag(spark: SparkSession, tables_dir: str) -> str:
+    """Changes with the feeds' files, so that tables and models of earlier feeds are not taken for current ones."""
+    return files_tag(spark, f"{tables_dir}/yearly_feed.parquet", f"{tables_dir}/legacy_feed.parquet")
 
 
 def write_training_table(spark: SparkSession, tables_dir: str, csv_dir: str | None = None) -> DataFrame:
@@ -99,7 +104,7 @@ def encode_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_path(spark: SparkSession, tables_dir: str, params: MD.ModelParams = MD.ModelParams()) -> str:
-    return shared_dir(spark, "models", f"cancellation_{input_tag(tables_dir)}_{params.tag()}")
+    return shared_dir(spark, "models", f"cancellation_{input_tag(tables_dir)}_{_feeds_tag(spark, tables_dir)}_{params.tag()}")
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
@@ -125,7 +130,7 @@ def train_model(
     path = path or model_path(spark, tables_dir, params)
     rows = training_rows(spark, tables_dir)
     split = materialize(S.train_test_split(rows, TEST_FRACTION, SPLIT_SEED, key=ROW_KEY), "split")
-    fitted = MD.fit(split.where(F.col("split") == "train"), params)
+    fitted = MD.fit(split.where(F.col("split") == "train"), params, levels_from=split)
     fitted.write().overwrite().save(path + "/model")
     scored = MD.predict(fitted, split, keep=["split", LABEL])
     MD.accuracy_report(scored).write.mode("overwrite").parquet(path + "/report")
@@ -133,20 +138,16 @@ def train_model(
     return fitted, spark.read.parquet(path + "/report")
 
 
-def model_is_current(spark: SparkSession, tables_dir: str, path: str) -> bool:
-    """Whether the model at ``path`` was fitted on exactly the current training rows."""
-    if not _complete(spark, path):
-        return False
-    saved = spark.read.parquet(path + "/fingerprint").first()
-    now = training_fingerprint(training_rows(spark, tables_dir)).first()
-    return saved is not None and tuple(saved) == tuple(now)
+def model_is_current(spark: SparkSession, path: str) -> bool:
+    """Whether the model at ``path``, which names the feeds' files, has been fitted and saved."""
+    return _complete(spark, path)
 
 
 def load_or_train(spark: SparkSession, tables_dir: str, params: MD.ModelParams = MD.ModelParams()) -> PipelineModel:
     """The saved model for this input and these settings, fitted first if there is none
-    or if the training rows changed since it was fitted."""
+    or if the feeds changed since it was fitted. No training row is read otherwise."""
     path = model_path(spark, tables_dir, params)
-    if model_is_current(spark, tables_dir, path):
+    if model_is_current(spark, path):
         stamp = tuple(spark.read.parquet(path + "/fingerprint").first())
         key = (path, stamp)
         if key not in _LOADED:
@@ -235,7 +236,8 @@ def score_requests_table(
         .partitionBy("run")
         .parquet(log_dir)
     )
-    return spark.read.parquet(log_dir).where(F.col("run") == run)
+    stored = scored.withColumns({"logged_ts": F.current_timestamp(), "run": F.lit(run)}).schema
+    return spark.read.schema(stored).parquet(log_dir).where(F.col("run") == run)
 
 
 def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,7 +281,7 @@ def check_and_retrain(
     if flagged:
         write_training_table(spark, tables_dir)
         model_dir = model_path(spark, tables_dir, params)
-        refitted = not model_is_current(spark, tables_dir, model_dir)
+        refitted = not model_is_current(spark, model_dir)
         if refitted:
             train_model(spark, tables_dir, params, model_dir)
         row = spark.read.parquet(model_dir + "/report").where(F.col("split") == "test").select("accuracy").first()

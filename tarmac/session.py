@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -62,8 +63,8 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
             raise RuntimeError(
                 f"set {CHECKPOINT_KEY} to a folder every executor can reach"
             )
-        base = tempfile.mkdtemp(prefix="tarmac-")
-        spark.conf.set(CHECKPOINT_KEY, base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tarmac-"))
+        base = spark.sparkContext.getCheckpointDir()
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return "/".join([base.rstrip("/"), *parts]) if parts else base
@@ -71,7 +72,28 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 
 def input_tag(path: str) -> str:
     """Short stable tag for an input folder, so outputs of different inputs never collide."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    qualified = path.rstrip("/") if re.match(r"[a-zA-Z][\w+.-]*:", path) else os.path.abspath(path)
+    return hashlib.sha1(qualified.encode()).hexdigest()[:12]
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is a folder."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath)) and fs.getFileStatus(jpath).isDirectory()
+
+
+def files_tag(spark: SparkSession, *paths: str) -> str:
+    """Short tag of the files under some paths: another one once a file is added, replaced or removed."""
+    found = []
+    for path in paths:
+        jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(jpath, True)
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()[:12]
 
 
 def run_id() -> str:
