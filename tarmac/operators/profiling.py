@@ -42,11 +42,10 @@ def approx_distinct_routes_by_carrier(flights: DataFrame, rsd: float = 0.01) ->
     Each task keeps one fixed-size sketch per carrier, so memory does not grow with
     the number of routes.
     """
-    routes = flights.where(
-        F.col("OP_CARRIER").isNotNull() & F.col("ORIGIN").isNotNull() & F.col("DEST").isNotNull()
-    )
-    return routes.groupBy("OP_CARRIER").agg(
-        F.approx_count_distinct(F.struct("ORIGIN", "DEST"), rsd).cast("long").alias("approx_routes")
+    # A carrier without any complete route stays, with zero.
+    route = F.when(F.col("ORIGIN").isNotNull() & F.col("DEST").isNotNull(), F.struct("ORIGIN", "DEST"))
+    return flights.where(F.col("OP_CARRIER").isNotNull()).groupBy("OP_CARRIER").agg(
+        F.approx_count_distinct(route, rsd).cast("long").alias("approx_routes")
     )
 
 

@@ -342,7 +342,7 @@ def feed_parse_failures(spark: SparkSession, tables_dir: str, quarantine_dir: st
     quarantine_dir = quarantine_dir or shared_dir(spark, "quarantine", f"feeds_{input_tag(tables_dir)}")
     failures = harmonize.parse_failures(read_yearly_feed(spark, tables_dir), read_legacy_feed(spark, tables_dir))
     failures.write.mode("overwrite").partitionBy("feed").parquet(quarantine_dir)
-    stored = spark.read.parquet(quarantine_dir)
+    stored = spark.read.schema(failures.schema).parquet(quarantine_dir)
     return harmonize.summarize_parse_failures(stored).select("feed", "column", "raw_value", "n_rows")
 
 
@@ -358,7 +358,7 @@ def partition_flight_table_by_year(spark: SparkSession, tables_dir: str, out_dir
     out_dir = out_dir or shared_dir(spark, "tables", f"flights_by_year_{input_tag(tables_dir)}")
     flights = load_flights(spark, tables_dir).withColumn("year", F.year("FL_DATE"))
     flights.repartitionByRange("year", "FL_DATE", "ORIGIN").write.mode("overwrite").partitionBy("year").parquet(out_dir)
-    stored = spark.read.parquet(out_dir)
+    stored = spark.read.schema(flights.schema).parquet(out_dir)
     return stored.groupBy(F.col("year").cast("int").alias("year")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.monitoring import batch_state, merge_state, state_view
+from tarmac.schemas import PREDICTION_LOG_SCHEMA
 from tarmac.session import list_children, path_exists
 
 
@@ -78,8 +79,8 @@ class LabelledPredictionTable:
         return new
 
     def read(self) -> DataFrame:
-        """The labelled predictions: one row per logged request id."""
+        """The labelled predictions: one row per logged request id, none before the first merge."""
         state = self.state()
         if state is None:
-            raise ValueError(f"nothing merged into {self.path} yet")
+            state = merge_state(batch_state(self.spark.createDataFrame([], PREDICTION_LOG_SCHEMA), None))
         return state_view(state)

@@ -101,7 +101,7 @@ def test_approx_distinct_routes_within_tolerance(spark, sf001):
 
     exact = (
         load_flights(spark, sf001)
-        .where("OP_CARRIER IS NOT NULL AND ORIGIN IS NOT NULL AND DEST IS NOT NULL")
+        .where("OP_CARRIER IS NOT NULL")
         .groupBy("OP_CARRIER")
         .agg(F.countDistinct("ORIGIN", "DEST").alias("n"))
     )
@@ -112,6 +112,12 @@ def test_approx_distinct_routes_within_tolerance(spark, sf001):
         assert abs(approx[k] - n) <= 0.05 * n
 
 
+def test_a_carrier_without_complete_routes_has_zero(spark):
+    df = flights(spark, [("AA", None, "BOS", 0.0), ("BB", "BOS", "DCA", 0.0)])
+    got = {r.OP_CARRIER: r.approx_routes for r in profiling.approx_distinct_routes_by_carrier(df).collect()}
+    assert got == {"AA": 0, "BB": 1}
+
+
 def test_delay_quantiles_within_rank_tolerance(spark, sf001):
     from tarmac.plans.flights import arrival_delay_quantiles_by_carrier, load_flights
 
