@@ -21,6 +21,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators.sizing import materialize
 from tarmac.session import run_id, shared_dir
 
 # Fields of a record's header line by version; an address may itself hold spaces.
@@ -30,6 +31,7 @@ FIELDS = {
 }
 # Payloads shorter than this are always stored in full.
 LEAST_SHARED_BYTES = 1000
+READ_BYTES = 1 << 13
 
 CAPTURES = "archive string, position long, url string, date string, payload_bytes long, digest string"
 RECORDS = (
@@ -173,7 +175,8 @@ def convert_archives(archives: DataFrame, folder: str | None = None, least_share
     """
     spark = archives.sparkSession
     folder = folder or _uri(shared_dir(spark, "warc", run_id()))
-    captures = archives.select("archive", "content").mapInArrow(_captures, CAPTURES).filter(F.col("payload_bytes") >= least_shared)
+    captures = archives.select("archive", "content").mapInArrow(_captures, CAPTURES)
+    captures = materialize(captures.filter(F.col("payload_bytes") >= least_shared), "captures")
     place = F.struct("date", "archive", "position")
     originals = captures.groupBy("digest").agg(F.max(place).alias("original"), F.count("*").alias("n")).filter("n > 1")
     revisits = (
@@ -192,10 +195,15 @@ def _uri(path: str) -> str:
 
 
 def _members(data: bytes) -> Iterator[bytes]:
-    while data:
-        member = zlib.decompressobj(31)
-        yield member.decompress(data) + member.flush()
-        data = member.unused_data
+    """Contents of the gzip members one after another, read in small steps: what follows a member is copied."""
+    at = 0
+    while at < len(data):
+        member, parts = zlib.decompressobj(31), []
+        while not member.eof and at < len(data):
+            parts.append(member.decompress(data[at : at + READ_BYTES]))
+            at += READ_BYTES
+        at -= len(member.unused_data) + max(0, at - len(data))
+        yield b"".join(parts)
 
 
 def parse_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
