@@ -26,6 +26,7 @@ FILTER_BYTES = 64 << 20
 LEVEL_RATIO = 1.4
 LEAST_COUNT = 2
 PROBES = 3
+PROBED_KEYS = 1 << 16
 # Share of a token's probability that comes from the pair, the rest from the word alone.
 PAIR_WEIGHT = 0.15
 RANGE_TERMS = 1_000_000
@@ -35,6 +36,12 @@ _PAIR = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = "block long, doc_ids array<{kind}>, held_out binary, starts binary, codes binary, terms binary, counts binary, n_train long"
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Blocks one by one: a batch may hold many, and each is large."""
+    for i in range(batch.num_rows):
+        yield batch.slice(i, 1).to_pylist()[0]
+
+
 def _packed(codes: np.ndarray) -> bytes:
     return pa.compress(codes.astype("<u4").tobytes(), codec="zstd", asbytes=True)
 
@@ -87,7 +94,7 @@ def _word_requests(bits: int):
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 terms, counts = np.frombuffer(row["terms"], "<u8"), np.frombuffer(row["counts"], "<i8")
                 at = _ranges(terms, bits)
                 full = np.flatnonzero(np.diff(at))
@@ -130,7 +137,7 @@ def _gram_requests(bits: int):
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 starts, codes, terms, held = _tokens(row)
                 trained = np.repeat(~held, np.diff(starts))
                 keys, n = np.unique(_pairs(starts, terms[codes])[trained], return_counts=True)
@@ -193,6 +200,11 @@ class LogFrequencyFilter:
             self.data[part] = np.frombuffer(data, np.uint8)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
+        """Approximate count of each key, found in steps that need little memory."""
+        steps = range(0, len(keys), PROBED_KEYS)
+        return np.concatenate([self._probe(keys[i : i + PROBED_KEYS]) for i in steps] or [np.empty(0)])
+
+    def _probe(self, keys: np.ndarray) -> np.ndarray:
         part = (keys >> np.uint64(64 - self.bits)).astype(np.int64) if self.bits else np.zeros(len(keys), np.int64)
         short, base, flat = _short(keys, self.bits), part * self.size, self.data.ravel()
         levels, left, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
@@ -211,7 +223,7 @@ def _score(model, n_tokens: int, n_types: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = model.value
         for batch in batches:
-            for row, ids in zip(batch.drop_columns(["doc_ids"]).to_pylist(), batch.column("doc_ids")):
+            for row, ids in zip(_rows(batch.drop_columns(["doc_ids"])), batch.column("doc_ids")):
                 starts, codes, terms, held = _tokens(row)
                 exact = np.concatenate([np.frombuffer(a["counts"], "<i8") for a in sorted(row["answers"], key=lambda a: a["part"])])
                 share = (exact + 1) / (n_tokens + n_types + 1)
