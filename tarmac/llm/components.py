@@ -26,21 +26,22 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _downward(joined)
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node is either a centre or linked to one centre and nothing else."""
+    ends = edges.selectExpr("a AS node", "1 AS outer", "0 AS centre").unionByName(edges.selectExpr("b AS node", "0 AS outer", "1 AS centre"))
+    roles = ends.groupBy("node").agg(F.sum("outer").alias("outer"), F.max("centre").alias("centre"))
+    return roles.filter("outer > 1 OR outer + centre > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges`` (``a``, ``b``, both long); the least node names a component.
 
-    Alternates two star-forming steps until nothing changes. The number of rounds grows
+    Alternates two star-forming steps until only stars are left. The number of rounds grows
     with the logarithm of the graph's size. Each round is written to the shared folder; no
     edge reaches the driver, and no task needs all neighbours of a node at once.
     """
-    state = F.struct(F.count("*"), F.expr("bit_xor(xxhash64(a, b))"))
     stars = materialize(_downward(edges), "edges")
-    before = stars.agg(state).first()[0]
-    while before[0]:
+    while not _only_stars(stars):
         stars = materialize(_small_star(_large_star(stars)), "edges")
-        after = stars.agg(state).first()[0]
-        if after == before:
-            break
-        before = after
     nodes = stars.selectExpr("a AS node", "b AS component")
     return nodes.unionByName(stars.selectExpr("b AS node", "b AS component").distinct())

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.bloom import key_filter
 from tarmac.llm.components import connected_components
 from tarmac.llm.text import LOWER, bounded, mix, split_words, window_hashes
 from tarmac.operators.sizing import materialize
@@ -199,9 +200,12 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, shard_gram
     hubs = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).filter("n > 1").drop("n")
     near = connected_components(banded.join(hubs, "band").selectExpr("doc_id AS a", "b").distinct())
     families = alone.join(near.selectExpr("node AS doc_id", "component AS family"), "doc_id")
-    members = _shards(materialize(families.select("doc_id", "text_key", "n_grams", "family"), "families"), shard_grams)
+    families = materialize(families.select("doc_id", "text_key", "n_grams", "family"), "families")
+    members = _shards(families, shard_grams)
+    # Only texts that may have candidates travel to the join.
+    texts = key_filter(families, "doc_id", "text_key").possible(keyed)
     links = (
-        keyed.join(members, ["doc_id", "text_key"])
+        texts.join(members, ["doc_id", "text_key"])
         .mapInArrow(_sets(n), "shard long, doc_id long, grams binary")
         .groupBy("shard")
         .applyInArrow(_search(percent), "a long, b long")
