@@ -1,41 +1 @@
 """Column expressions: conversions, calendar keys, route keys and rates."""
-
-from tarmac.functions.columns import (
-    calendar_year,
-    date_from_parts,
-    directed_route,
-    double_to_int,
-    epoch_millis,
-    hour_of_clock,
-    is_decimal_text,
-    iso_week,
-    legacy_hour,
-    millis_to_utc_date,
-    percent_of,
-    strip_whitespace,
-    text_to_int,
-    to_int,
-    undirected_route,
-    utc_date,
-    utc_hour_start,
-)
-
-__all__ = [
-    "calendar_year",
-    "date_from_parts",
-    "directed_route",
-    "double_to_int",
-    "epoch_millis",
-    "hour_of_clock",
-    "is_decimal_text",
-    "iso_week",
-    "legacy_hour",
-    "millis_to_utc_date",
-    "percent_of",
-    "strip_whitespace",
-    "text_to_int",
-    "to_int",
-    "undirected_route",
-    "utc_date",
-    "utc_hour_start",
-]

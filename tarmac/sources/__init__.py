@@ -1,41 +1 @@
 """Sources and sinks: feed readers, monitoring tables, catalog tables and file sinks."""
-
-from tarmac.sources.catalog import (
-    catalog_list,
-    csv_sink,
-    parquet_sink,
-    schema_report,
-    table_create_if_absent,
-    table_describe,
-    table_exists,
-    table_scan,
-)
-from tarmac.sources.feeds import (
-    ROW_KEY,
-    csv_scan_inferred,
-    csv_scan_legacy,
-    csv_scan_yearly,
-    read_legacy_feed,
-    read_table,
-    read_yearly_feed,
-    table_path,
-)
-
-__all__ = [
-    "ROW_KEY",
-    "catalog_list",
-    "csv_scan_inferred",
-    "csv_scan_legacy",
-    "csv_scan_yearly",
-    "csv_sink",
-    "parquet_sink",
-    "read_legacy_feed",
-    "read_table",
-    "read_yearly_feed",
-    "schema_report",
-    "table_create_if_absent",
-    "table_describe",
-    "table_exists",
-    "table_path",
-    "table_scan",
-]
