@@ -80,7 +80,9 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = split_words(texts)
         _, offsets, data = texts.buffers()
         ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        raw = np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8)
+        # The buffer may hold more texts than this slice of the batch.
+        raw = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]] if data else np.empty(0, np.uint8)
+        symbols = np.flatnonzero(_SYMBOL[raw]) + ends[0]
         lengths = pc.utf8_length(words.vocab).to_numpy(zero_copy_only=False)
         upper = pc.utf8_is_upper(words.vocab).to_numpy(zero_copy_only=False)
         letters = pc.match_substring_regex(words.vocab, r"\p{L}").to_numpy(zero_copy_only=False)
@@ -88,7 +90,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = {
             "n_words": words.counts,
             "word_chars": per_text(lengths[words.codes], words.starts),
-            "n_symbols": per_text(_SYMBOL[raw], ends),
+            "n_symbols": np.diff(np.searchsorted(symbols, ends)),
             "n_lines": n_lines,
             "n_dup_lines": n_dup,
             "n_repeat_words": _repeated_words(words),

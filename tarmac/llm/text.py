@@ -56,6 +56,8 @@ def bounded(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator
             to = max(at + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
             yield batch.slice(at, to - at)
             at = to
+    # Spark keeps the worker for later tasks; what this one has freed goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def plain(texts: pa.Array, table: bytes | None = None) -> pa.Array:
