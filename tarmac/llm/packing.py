@@ -26,12 +26,14 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 # Words whose ids a worker remembers; the others are encoded each time they turn up.
 REMEMBERED_WORDS = 400_000
+# Words encoded in one call: each result takes far more memory than its ids.
+ENCODED_WORDS = 10_000
 
 _encoders: dict[str, tuple] = {}
 
 
-def _word_ids(words: list[str], path: str) -> list[np.ndarray]:
-    """Token ids of each word. The vocabulary drops white space, so words encode on their own."""
+def _word_ids(words: list[str], path: str) -> list[bytes]:
+    """Token ids of each word, four bytes an id. The vocabulary drops white space, so words encode on their own."""
     if path not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -39,8 +41,11 @@ def _word_ids(words: list[str], path: str) -> list[np.ndarray]:
         _encoders[path] = Tokenizer.from_file(path), {}
     tokenizer, known = _encoders[path]
     new = [w for w in words if w not in known]
-    ids = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-    fresh = dict(zip(new, ids))
+    fresh = {}
+    for at in range(0, len(new), ENCODED_WORDS):
+        some = new[at : at + ENCODED_WORDS]
+        encoded = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        fresh.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(some, encoded))
     found = [fresh[w] if w in fresh else known[w] for w in words]
     for word in new[: max(0, REMEMBERED_WORDS - len(known))]:
         known[word] = fresh[word]
@@ -51,11 +56,11 @@ def _encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, each text closed by the end id, and where each text starts."""
     words = split_words(texts)
     ids = _word_ids(words.vocab.to_pylist(), path)
-    ids.append(np.array([END_ID], np.uint32))
+    ids.append(np.array([END_ID], "<u4").tobytes())
     codes = np.insert(words.codes, words.starts[1:], len(ids) - 1)
     starts = words.starts + np.arange(len(words.starts))
-    lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat, first = np.concatenate(ids), np.concatenate([[0], np.cumsum(lengths)[:-1]])
+    lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    flat, first = np.frombuffer(b"".join(ids), "<u4"), np.concatenate([[0], np.cumsum(lengths)[:-1]])
     ends = np.concatenate([[0], np.cumsum(lengths[codes])])
     at = np.repeat(first[codes] - ends[:-1], lengths[codes]) + np.arange(ends[-1])
     return flat[at], ends[starts]
@@ -84,8 +89,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -
             nth[order] = np.arange(len(of)) - np.repeat(np.cumsum(runs) - runs, runs)
             nth += made[length]
             made += runs
-            raw = ids.astype("<u4")
-            crc = [zlib.crc32(raw[b:e]) for b, e in zip(begin.tolist(), end.tolist())]
+            crc = [zlib.crc32(ids[b:e]) for b, e in zip(begin.tolist(), end.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(of)),
