@@ -315,13 +315,13 @@ def label_corrections(labels: DataFrame) -> DataFrame:
     known = labels.where(F.col("actual_result").isNotNull())
     per = known.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("n_labels"),
-        F.count_distinct("actual_result").alias("n_values"),
+        (F.min("actual_result") != F.max("actual_result")).alias("differ"),
         F.min(F.struct("label_ts", "actual_result")).alias("first"),
         F.max(F.struct("label_ts", "actual_result")).alias("hi"),
         F.max(F.struct(F.col("label_ts"), (-F.col("actual_result")).alias("neg"))).alias("lo"),
     )
     final = F.when(F.col("hi.actual_result") == -F.col("lo.neg"), F.col("hi.actual_result"))
-    return per.where(F.col("n_values") >= 2).select(
+    return per.where("differ").select(
         "request_id", "n_labels", F.col("first.actual_result").alias("first_value"), final.alias("final_value")
     )
 
