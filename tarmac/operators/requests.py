@@ -100,11 +100,12 @@ def encode_requests(training: DataFrame, label: str = "CANCELLED") -> DataFrame:
     )
 
 
-def request_rejects_by_day(parsed: DataFrame, requests: DataFrame) -> DataFrame:
-    """Rejected requests per deployment, UTC day of sending and reason, with their share."""
-    rows = parsed.select("request_id", "error").join(
-        requests.select("request_id", "deployment_crn", utc_date("sent_ts").alias("day")), "request_id"
-    )
+def request_rejects_by_day(requests: DataFrame) -> DataFrame:
+    """Rejected requests per deployment, UTC day of sending and reason, with their share.
+
+    Every row counts once, also where ids repeat or are null.
+    """
+    rows = parse_requests(requests, keep=("sent_ts",)).select("deployment_crn", utc_date("sent_ts").alias("day"), "error")
     per_day = Window.partitionBy("deployment_crn", "day")
     counts = rows.groupBy("deployment_crn", "day", "error").agg(F.count(F.lit(1)).alias("n"))
     with_total = counts.withColumn("total", F.sum("n").over(per_day))

@@ -386,7 +386,7 @@ def parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_rejects_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.request_rejects_by_day(_parsed(spark, tables_dir), read_table(spark, tables_dir, "scoring_requests"))
+    return R.request_rejects_by_day(read_table(spark, tables_dir, "scoring_requests"))
 
 
 def request_log_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import metrics as M
 from tarmac.operators import monitoring as O
 from tarmac.operators.ordering import position_within
+from tarmac.operators.requests import request_rejects_by_day
 from tarmac.plans.upsert import LabelledPredictionTable
 from tarmac.schemas import LATE_LABELS_SCHEMA, METRIC_STORE_SCHEMA, PREDICTION_LOG_SCHEMA
 
@@ -134,3 +135,20 @@ def test_metric_parsing_and_problems(spark):
     assert [r.accuracy for r in M.flatten_metrics(store).collect()] == [0.83, None, None, None, None, 1.5, 0.5, None]
     problems = {r.reason: r.n for r in M.metric_record_problems(store).collect()}
     assert problems == {"not_number": 2, "missing": 1, "null": 1, "not_json": 1, "out_of_range": 1, "bad_interval": 1}
+
+
+def test_label_corrections_lists_only_labels_that_differ(spark):
+    labels = spark.createDataFrame(
+        [("a", 0, ts(0)), ("a", 1, ts(5)), ("b", 1, ts(0)), ("b", 1, ts(1)), ("c", None, ts(0)), ("c", 0, ts(1))],
+        "request_id string, actual_result int, label_ts timestamp",
+    )
+    assert [tuple(r) for r in O.label_corrections(labels).collect()] == [("a", 2, 0, 1)]
+
+
+def test_rejects_count_every_request_once_when_ids_repeat(spark):
+    requests = spark.createDataFrame(
+        [("a", "d1", ts(0), "no json"), ("a", "d1", ts(1), "no json"), ("b", "d1", ts(2), '{"feature": "x"}'), (None, "d1", ts(3), "[")],
+        "request_id string, deployment_crn string, sent_ts timestamp, body string",
+    )
+    found = {r.error: (r.n_rejected, r.share) for r in request_rejects_by_day(requests).collect()}
+    assert found == {"bad_json": (3, 0.75), "field_count": (1, 0.25)}
