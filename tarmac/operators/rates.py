@@ -130,6 +130,44 @@ def rate_by_carrier_year(flights: DataFrame) -> DataFrame:
     return rates.orderBy(F.col("year").desc(), F.col(PERCENT).desc(), "OP_CARRIER")
 
 
+def hub_share_by_year(flights: DataFrame) -> DataFrame:
+    """Share of each year's flights that touch its busiest airport, and how often they and the others are cancelled.
+
+    A flight touches its origin and its destination, once if they are the same. Of equally
+    busy airports the least code is the hub. Years in which no flight names an airport are
+    left out, and so are flights without a date. ``rest_cancelled_percent`` is null when
+    every flight touches the hub.
+    """
+    routes = outcome_rate(
+        flights, [calendar_year("FL_DATE").alias("year"), "ORIGIN", "DEST"], keep_zero=True, keep_null_keys=True
+    ).where(F.col("year").isNotNull())
+    # Each route counts for its airports, and once under null for the whole year.
+    ends = F.expr("concat(array_distinct(array_compact(array(ORIGIN, DEST))), array(CAST(NULL AS STRING)))")
+    airports = (
+        routes.select("year", F.explode(ends).alias("airport"), TOTAL, POSITIVES)
+        .groupBy("year", "airport")
+        .agg(F.sum(TOTAL).alias("n"), F.sum(POSITIVES).alias("cancelled"))
+    )
+    years = airports.groupBy("year").agg(
+        F.expr("min(IF(airport IS NOT NULL, struct(-n AS order, airport, n, cancelled), NULL))").alias("hub"),
+        F.expr("max(IF(airport IS NULL, n, NULL))").alias(TOTAL),
+        F.expr("max(IF(airport IS NULL, cancelled, NULL))").alias(POSITIVES),
+    )
+    return (
+        years.where(F.col("hub").isNotNull())
+        .select(
+            "year",
+            F.col("hub.airport").alias("hub"),
+            TOTAL,
+            F.col("hub.n").alias("count_hub"),
+            percent_of("hub.n", TOTAL).alias("hub_percent"),
+            percent_of("hub.cancelled", "hub.n").alias("hub_cancelled_percent"),
+            percent_of(F.col(POSITIVES) - F.col("hub.cancelled"), F.col(TOTAL) - F.col("hub.n")).alias("rest_cancelled_percent"),
+        )
+        .orderBy("year")
+    )
+
+
 def rate_by_departure_hour(flights: DataFrame) -> DataFrame:
     """Cancellation rate per scheduled departure hour (``CRS_DEP_TIME`` div 100), by hour."""
     rates = outcome_rate(flights, [hour_of_clock("CRS_DEP_TIME").alias("hour")])

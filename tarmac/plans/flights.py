@@ -107,6 +107,25 @@ TOP_ROUTES_BY_CANCEL_RATE_SQL = (
 )
 RATE_BY_ORIGIN_AIRPORT_SQL = _rate_sql("ORIGIN", "ORIGIN")
 RATE_BY_DEPARTURE_HOUR_SQL = _rate_sql("CAST(trunc(CRS_DEP_TIME / 100) AS INTEGER)", "hour")
+HUB_SHARE_BY_YEAR_SQL = (
+    _WITH_FLIGHTS
+    + """, dated AS (SELECT CAST(year(FL_DATE) AS INTEGER) AS year, ORIGIN, DEST, CANCELLED FROM flights WHERE FL_DATE IS NOT NULL),
+touched AS (
+    SELECT year, ORIGIN AS airport FROM dated WHERE ORIGIN IS NOT NULL
+    UNION ALL
+    SELECT year, DEST FROM dated WHERE DEST IS NOT NULL AND DEST IS DISTINCT FROM ORIGIN),
+hubs AS (
+    SELECT year, airport AS hub FROM touched GROUP BY year, airport
+    QUALIFY row_number() OVER (PARTITION BY year ORDER BY count(*) DESC, airport) = 1),
+marked AS (
+    SELECT year, hub, coalesce(ORIGIN = hub, false) OR coalesce(DEST = hub, false) AS at_hub, coalesce(CANCELLED = 1, false) AS gone
+    FROM dated JOIN hubs USING (year))
+SELECT year, hub, count(*)::BIGINT AS count_total, count_if(at_hub)::BIGINT AS count_hub,
+       count_if(at_hub)::DOUBLE / count(*) * 100 AS hub_percent,
+       count_if(at_hub AND gone)::DOUBLE / count_if(at_hub) * 100 AS hub_cancelled_percent,
+       count_if(NOT at_hub AND gone)::DOUBLE / nullif(count_if(NOT at_hub), 0) * 100 AS rest_cancelled_percent
+FROM marked GROUP BY year, hub"""
+)
 RATE_BY_CARRIER_YEAR_SQL = (
     _WITH_FLIGHTS
     + """SELECT OP_CARRIER, year, count_total, count_cancelled,
@@ -296,6 +315,10 @@ def rate_by_carrier_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.rate_by_carrier_year(load_flights(spark, tables_dir))
 
 
+def hub_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rates.hub_share_by_year(load_flights(spark, tables_dir))
+
+
 def rate_by_departure_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.rate_by_departure_hour(load_flights(spark, tables_dir))
 

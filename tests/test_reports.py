@@ -133,3 +133,26 @@ def test_delay_quantiles_within_rank_tolerance(spark, sf001):
         for q, got in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_hub_share_by_year(spark):
+    rows = [
+        (2017, "BOS", "DCA", 1.0),
+        (2017, "DCA", "ORD", 0.0),
+        (2017, "DCA", "DCA", None),
+        (2017, "BOS", None, 1.0),
+        (2017, None, None, 0.0),
+        (2018, "ORD", "BOS", 1.0),
+        (2019, None, None, 1.0),
+        (None, "LAX", "BOS", 1.0),
+    ]
+    dated = spark.createDataFrame(rows, "y int, ORIGIN string, DEST string, CANCELLED double").withColumn(
+        "FL_DATE", F.expr("make_date(y, 5, 17)")
+    )
+    got = [tuple(r) for r in rates.hub_share_by_year(dated).collect()]
+    # Both airports of the only flight of 2018 are equally busy.
+    assert got == [(2017, "DCA", 5, 3, 60.0, 1 / 3 * 100, 50.0), (2018, "BOS", 1, 1, 100.0, 100.0, None)]
+
+
+def test_hub_share_of_no_flights(spark):
+    assert rates.hub_share_by_year(flights(spark, [])).collect() == []
