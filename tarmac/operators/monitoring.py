@@ -9,6 +9,8 @@ commutative, the same functions also merge new batches into a stored state
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +30,13 @@ ATTACHED_COLUMNS = (
 # ---------------------------------------------------------------------------
 
 
-def log_state(log: DataFrame) -> DataFrame:
-    """One row per request id: its earliest log row (ties to the least other fields)."""
-    first = F.min(F.struct(*[F.col(c) for c in LOG_FIELDS])).alias("log")
+def log_state(log: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> DataFrame:
+    """One row per request id: its earliest log row (ties to the least other fields).
+
+    The first few of ``LOG_FIELDS`` have the same values with or without the others, so a
+    report that needs no more than those can leave the request text unread.
+    """
+    first = F.min(F.struct(*[F.col(c) for c in fields])).alias("log")
     return log.groupBy("request_id").agg(first)
 
 
@@ -162,7 +168,9 @@ def batch_accuracy(attached: DataFrame, batch_size: int = 100) -> DataFrame:
     (see ``position_within``: a busy deployment is spread over many tasks); batch
     ``b`` holds positions ``b*batch_size + 1`` to ``(b+1)*batch_size``.
     """
-    ranked = position_within(attached, ["deployment_crn"], ["logged_ts", "request_id"], "position")
+    # Numbering sorts and stores its rows, so the request text stays out of it.
+    needed = attached.select("deployment_crn", "logged_ts", "request_id", "model_crn", "actual_result", "correct")
+    ranked = position_within(needed, ["deployment_crn"], ["logged_ts", "request_id"], "position")
     batched = ranked.withColumn("batch", F.floor((F.col("position") - 1) / F.lit(batch_size)).cast("long"))
     out = batched.groupBy("deployment_crn", "batch").agg(
         epoch_millis(F.min("logged_ts")).alias("start_ms"),
@@ -350,7 +358,7 @@ def label_latency_quantiles(attached: DataFrame) -> DataFrame:
 
 def scoring_latency_quantiles(log: DataFrame, requests: DataFrame) -> DataFrame:
     """Milliseconds from sending a request to its first logged prediction, per deployment."""
-    firsts = log_state(log).select("request_id", "log.deployment_crn", "log.logged_ts")
+    firsts = log_state(log, LOG_FIELDS[:2]).select("request_id", "log.deployment_crn", "log.logged_ts")
     paired = firsts.join(requests.select("request_id", "sent_ts"), "request_id")
     lat = paired.withColumn("latency_ms", (F.unix_micros("logged_ts") - F.unix_micros("sent_ts")) / F.lit(1e3))
     return quantiles_by(lat, ["deployment_crn"], "latency_ms", "n_requests")

@@ -152,3 +152,32 @@ def test_rejects_count_every_request_once_when_ids_repeat(spark):
     )
     found = {r.error: (r.n_rejected, r.share) for r in request_rejects_by_day(requests).collect()}
     assert found == {"bad_json": (3, 0.75), "field_count": (1, 0.25)}
+
+
+def test_batch_numbering_stores_no_request_text(spark, monkeypatch):
+    numbered = []
+
+    def number(df, *args):
+        numbered.extend(df.columns)
+        return position_within(df, *args)
+
+    monkeypatch.setattr(O, "position_within", number)
+    log = log_rows(spark, [("r1", "d", "m", ts(0), "text", 1)])
+    O.batch_accuracy(O.attach_late_labels(log, label_rows(spark, [])))
+    assert "request_id" in numbered and "input_data" not in numbered
+
+
+def test_label_latency_counts_from_the_first_logged_copy(spark):
+    log = [(f"r{i}", "d", "m", ts(0), "", 1) for i in range(3)] + [("r0", "d", "m", ts(5), "", 1), ("r9", "e", "m", ts(0), "", 1)]
+    labels = [("r0", ts(1), 1), ("r1", ts(2), 0), ("r2", ts(-0.5), 1)]
+    got = O.label_latency_quantiles(O.attach_late_labels(log_rows(spark, log), label_rows(spark, labels)))
+    assert [tuple(r) for r in got.collect()] == [("d", 3, 60.0, 120.0, 120.0)]
+
+
+def test_scoring_latency_pairs_requests_with_their_first_logged_copy(spark):
+    log = log_rows(spark, [("r1", "d", "m", ts(1), "b", 0), ("r1", "d", "m", ts(3), "a", 1), ("r2", "d", "m", ts(2), "", 1), ("r3", "d", "m", ts(2), "", 1)])
+    requests = spark.createDataFrame([("r1", ts(0)), ("r2", ts(0)), ("r4", ts(0))], "request_id string, sent_ts timestamp")
+    report = O.scoring_latency_quantiles(log, requests)
+    assert [tuple(r) for r in report.collect()] == [("d", 2, 60_000.0, 120_000.0, 120_000.0)]
+    # Only the source at the end of the plan lists the column.
+    assert "input_data" not in report._jdf.queryExecution().optimizedPlan().toString().split("LogicalRDD")[0]
