@@ -2,8 +2,9 @@
 
 Counts of word pairs are quantised on a logarithmic scale. An entry of level q is
 inserted q times, once per level, so a reader finds the level by probing one level after
-another until a probe fails. The filter has a fixed size and is broadcast; the counts
-behind it are gathered from the whole corpus by a shuffle on ranges of the hash.
+another until a probe fails. The counts are gathered from the whole corpus by a shuffle on
+ranges of the hash. Each range becomes a segment of the filter, as large as its entries need
+for a fixed rate of false positives; the segments together are broadcast.
 """
 
 from __future__ import annotations
@@ -21,11 +22,13 @@ from pyspark.sql import functions as F
 from tarmac.llm.text import LOWER, bounded, mix, per_text, split_words
 from tarmac.operators.sizing import materialize
 
-FILTER_BYTES = 64 << 20
 # Ratio of the counts of neighbouring levels; counts below LEAST_COUNT are not stored.
 LEVEL_RATIO = 1.4
 LEAST_COUNT = 2
 PROBES = 3
+# Share of the keys without an entry of some level that seem to have one.
+FALSE_RATE = 0.01
+ENTRY_BITS = -PROBES / math.log(1 - FALSE_RATE ** (1 / PROBES))
 PROBED_KEYS = 1 << 16
 # Share of a token's probability that comes from the pair, the rest from the word alone.
 PAIR_WEIGHT = 0.15
@@ -161,43 +164,47 @@ def _short(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys << np.uint64(bits)) >> np.uint64(24)
 
 
-def _cell(keys: np.ndarray, level: int, probe: int, cells: int) -> np.ndarray:
+def _cell(keys: np.ndarray, level: int, probe: int, cells: np.ndarray | np.uint64) -> np.ndarray:
     seed = np.uint64((level * PROBES + probe + 1) * int(_PAIR) % (1 << 64))
-    return (mix(keys + seed) % np.uint64(cells)).astype(np.int64)
-
-
-def _segment(size: int):
-    """Group function: the filter segment of one range of keys."""
-
-    def fill(asked: pa.Table) -> pa.Table:
-        raw = np.frombuffer(b"".join(asked.column("grams").to_pylist()), np.uint8).reshape(-1, 5)
-        keys = np.zeros((len(raw), 8), np.uint8)
-        keys[:, :5] = raw
-        keys = keys.view(np.uint64).ravel()
-        counts = np.frombuffer(b"".join(asked.column("counts").to_pylist()), "<u4")
-        order = np.argsort(keys)
-        keys = keys[order]
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        sums = np.add.reduceat(counts[order].astype(np.int64), first)
-        often = sums >= LEAST_COUNT
-        keys, levels = keys[first][often], 1 + np.floor(np.log(sums[often] / LEAST_COUNT) / math.log(LEVEL_RATIO) + 1e-9)
-        bits = np.zeros(size * 8, bool)
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            for probe in range(PROBES):
-                bits[_cell(keys[levels >= level], level, probe, size * 8)] = True
-        return pa.table({"part": asked.column("part")[:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
-
-    return fill
+    return (mix(keys + seed) % cells).astype(np.int64)
+
+
+def _segment(asked: pa.Table) -> pa.Table:
+    """Filter segment of one range of keys, and the highest level in it."""
+    raw = np.frombuffer(b"".join(asked.column("grams").to_pylist()), np.uint8).reshape(-1, 5)
+    keys = np.zeros((len(raw), 8), np.uint8)
+    keys[:, :5] = raw
+    keys = keys.view(np.uint64).ravel()
+    counts = np.frombuffer(b"".join(asked.column("counts").to_pylist()), "<u4")
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    sums = np.add.reduceat(counts[order].astype(np.int64), first)
+    often = sums >= LEAST_COUNT
+    keys, levels = keys[first][often], 1 + np.floor(np.log(sums[often] / LEAST_COUNT) / math.log(LEVEL_RATIO) + 1e-9)
+    highest = int(levels.max(initial=0))
+    bits = np.zeros(math.ceil(levels.sum() * ENTRY_BITS / 8) * 8, bool)
+    for level in range(1, highest + 1):
+        for probe in range(PROBES):
+            bits[_cell(keys[levels >= level], level, probe, np.uint64(len(bits)))] = True
+    return pa.table(
+        {"part": asked.column("part")[:1], "highest": pa.array([highest], pa.int64()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())}
+    )
 
 
 class LogFrequencyFilter:
     """Approximate counts: never too low by more than a level, seldom too high."""
 
-    def __init__(self, segments: dict[int, bytes], bits: int, size: int):
-        self.bits, self.size = bits, size
-        self.data = np.zeros((1 << bits, size), np.uint8)
-        for part, data in segments.items():
-            self.data[part] = np.frombuffer(data, np.uint8)
+    def __init__(self, segments: dict[int, tuple[int, bytes]], bits: int):
+        """``segments``: the highest level and the bits of each range that has keys."""
+        self.bits = bits
+        self.highest, sizes = np.zeros(1 << bits, np.int64), np.zeros(1 << bits, np.int64)
+        for part, (highest, data) in segments.items():
+            self.highest[part], sizes[part] = highest, len(data)
+        self.cells, self.begins = (sizes * 8).astype(np.uint64), np.cumsum(sizes) - sizes
+        self.data = np.empty(int(sizes.sum()), np.uint8)
+        for part, (_, data) in segments.items():
+            self.data[self.begins[part] : self.begins[part] + len(data)] = np.frombuffer(data, np.uint8)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Approximate count of each key, found in steps that need little memory."""
@@ -206,12 +213,12 @@ class LogFrequencyFilter:
 
     def _probe(self, keys: np.ndarray) -> np.ndarray:
         part = (keys >> np.uint64(64 - self.bits)).astype(np.int64) if self.bits else np.zeros(len(keys), np.int64)
-        short, base, flat = _short(keys, self.bits), part * self.size, self.data.ravel()
+        short, begins, cells, highest = _short(keys, self.bits), self.begins[part], self.cells[part], self.highest[part]
         levels, left, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
-        while len(left):
+        while len(left := left[highest[left] >= level]):
             for probe in range(PROBES):
-                cell = _cell(short[left], level, probe, self.size * 8)
-                left = left[(flat[base[left] + (cell >> 3)] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1]
+                cell = _cell(short[left], level, probe, cells[left])
+                left = left[(self.data[begins[left] + (cell >> 3)] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1]
             levels[left] = level
             level += 1
         return np.where(levels > 0, LEAST_COUNT * LEVEL_RATIO ** (levels - 1.0), 0.0)
@@ -246,7 +253,7 @@ def _score(model, n_tokens: int, n_types: int):
     return score
 
 
-def score_documents(docs: DataFrame, held_out: str = "pmod(crc32(CAST(doc_id AS STRING)), 7) = 2", filter_bytes: int = FILTER_BYTES) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: str = "pmod(crc32(CAST(doc_id AS STRING)), 7) = 2") -> DataFrame:
     """Log10 probabilities of every row of ``docs`` (``doc_id``, ``text``) under models of those not held out.
 
     Tokens are the words, A-Z lower-cased, and an end per document. ``base_score`` comes from
@@ -271,16 +278,14 @@ def score_documents(docs: DataFrame, held_out: str = "pmod(crc32(CAST(doc_id AS
     n_types = answers.agg(F.coalesce(F.sum("n_types"), F.lit(0))).first()[0]
     # Word pairs outnumber the words that blocks ask for about eight times.
     bits = min(bits + 3, 12)
-    size = filter_bytes >> bits
     segments = (
         blocks.select("starts", "codes", "terms", "held_out")
         .mapInArrow(_gram_requests(bits), "part long, grams binary, counts binary")
         .groupBy("part")
-        .applyInArrow(_segment(size), "part long, bits binary")
+        .applyInArrow(_segment, "part long, highest long, bits binary")
     )
-    # The segments together have ``filter_bytes``, whatever the size of the corpus.
-    found = {row.part: bytes(row.bits) for row in segments.toLocalIterator()}
-    model = docs.sparkSession.sparkContext.broadcast(LogFrequencyFilter(found, bits, size))
+    found = {row.part: (row.highest, bytes(row.bits)) for row in segments.toLocalIterator()}
+    model = docs.sparkSession.sparkContext.broadcast(LogFrequencyFilter(found, bits))
     replies = answers.groupBy("block").agg(F.collect_list(F.struct("part", "counts")).alias("answers"))
     return (
         blocks.drop("counts", "n_train")

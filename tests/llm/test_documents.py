@@ -122,7 +122,7 @@ def test_word_counts_and_base_score(both):
         count = Counter(w for i, t in tokens if not held(i) for w in t)
         n = sum(count.values())
         base = lambda t: round(sum(math.log10((count[w] + 1) / (n + len(count) + 1)) for w in t), 5)
-        got = language_model.score_documents(docs, filter_bytes=1 << 20).collect()
+        got = language_model.score_documents(docs).collect()
         same(
             [(*r[:5], round(r.base_score, 5)) for r in got],
             [(i, held(i), len(t), sum(count[w] > 0 for w in t), n, base(t)) for i, t in tokens],
@@ -136,15 +136,27 @@ def test_model_beats_word_counts_on_held_out_documents(spark, sf001):
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
-def test_filter_counts_are_close():
+def filter_of(keys, counts):
     import pyarrow as pa
 
-    rng = np.random.default_rng(1)
-    keys, counts = rng.integers(0, 1 << 63, 5000, np.uint64) * np.uint64(2), rng.integers(1, 500, 5000)
     short = np.ascontiguousarray(language_model._short(keys, 0).view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
     table = pa.table({"part": [0], "grams": [short], "counts": [counts.astype("<u4").tobytes()]})
-    bits = language_model._segment(1 << 17)(table).column("bits")[0].as_py()
-    found = language_model.LogFrequencyFilter({0: bits}, 0, 1 << 17).counts(keys)
+    segment = language_model._segment(table).to_pylist()[0]
+    return language_model.LogFrequencyFilter({0: (segment["highest"], segment["bits"])}, 0)
+
+
+@pytest.mark.parametrize("n", [1, 1000, 1_000_000])
+def test_unseen_pairs_stay_rare_in_a_filter_of_any_size(n):
+    rng = np.random.default_rng(2)
+    known = filter_of(rng.integers(0, 1 << 63, n, np.uint64) * np.uint64(2), rng.integers(2, 50, n))
+    unseen = known.counts(rng.integers(0, 1 << 63, 100_000, np.uint64) * np.uint64(2))
+    assert np.mean(unseen > 0) < 1.5 * language_model.FALSE_RATE
+
+
+def test_filter_counts_are_close():
+    rng = np.random.default_rng(1)
+    keys, counts = rng.integers(0, 1 << 63, 5000, np.uint64) * np.uint64(2), rng.integers(1, 500, 5000)
+    found = filter_of(keys, counts).counts(keys)
     stored = counts >= language_model.LEAST_COUNT
     assert (found[stored] * language_model.LEVEL_RATIO > counts[stored] * 0.999).all()
     assert np.mean(found[stored] <= counts[stored] * 1.001) > 0.98
