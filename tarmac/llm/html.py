@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*[\"'][^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
+_MAY_HIDE = re.compile("hidden|style", re.I)
+_HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _ORDERED_FROM = re.compile(r"(?:^|\s)start\s*=\s*[\"']?(\d{1,9})")
 
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# A colgroup holds nothing that is shown, and its end tag is often left out.
+VOID = frozenset("area base br col colgroup embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 UNSEEN = frozenset("head script style template iframe noembed noframes datalist noscript title object audio video canvas svg".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
@@ -30,8 +33,9 @@ BLOCK = SPACED | frozenset(
 )
 # What a start tag closes when it is still open, and the elements such a search stays inside.
 _CLOSES = {
-    "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
-    "tbody": ("tbody", "thead", "tfoot", "tr", "td", "th"), "tfoot": ("tbody", "thead", "tr", "td", "th"),
+    "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th", "caption"), "td": ("td", "th", "caption"), "th": ("td", "th", "caption"),
+    "tbody": ("tbody", "thead", "tfoot", "tr", "td", "th", "caption"), "tfoot": ("tbody", "thead", "tr", "td", "th", "caption"),
+    "thead": ("caption",),
     "option": ("option",), "optgroup": ("option", "optgroup"), "body": ("head",),
 }
 _INSIDE = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",)}
@@ -48,6 +52,16 @@ class Node:
     children: list = field(default_factory=list)
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether the attributes of a start tag hide its element."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), unescape("".join(value)))
+    return "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+
+
 def build_tree(page: str) -> Node:
     """Tree of the shown elements and texts of a page."""
     root = Node("html")
@@ -71,7 +85,7 @@ def build_tree(page: str) -> Node:
         if raw:
             end = raw.search(page, at)
             content, at = page[at : end.start() if end else len(page)], end.end() if end else len(page)
-            if tag not in UNSEEN and not _HIDDEN.search(token[3]):
+            if tag not in UNSEEN and not is_hidden(token[3]):
                 stack[-1].children.append(Node(tag, "", [unescape(content)]))
             continue
         closes = _CLOSES.get(tag, ("p", "head") if tag in BLOCK else ())
@@ -111,33 +125,57 @@ class Layout:
             self.lines.append("")
 
 
-def _rows(table: Node) -> Iterator[Node]:
-    for child in table.children:
-        if isinstance(child, Node) and not _HIDDEN.search(child.attributes):
-            if child.tag == "tr":
-                yield child
-            elif child.tag in ("tbody", "thead", "tfoot"):
-                yield from _rows(child)
+def _holds(node: Node, tags: tuple[str, ...]) -> bool:
+    """Whether an element has one of the tags in it, outside of tables within."""
+    return any(isinstance(c, Node) and (c.tag in tags or c.tag != "table" and _holds(c, tags)) for c in node.children)
+
+
+def _sort_table(node: Node, rows: list[list[Node]], outside: list[Node | str], row: list[Node] | None = None) -> None:
+    """Adds the cells of a table to its rows, and what is shown but stands in no cell to ``outside``."""
+    for child in node.children:
+        if isinstance(child, str):
+            outside.append(child)
+        elif child.tag in UNSEEN or is_hidden(child.attributes):
+            continue
+        elif child.tag in ("td", "th"):
+            if row is None:
+                rows.append(row := [])
+            row.append(child)
+        elif child.tag == "tr":
+            rows.append(cells := [])
+            outside.append(" ")
+            _sort_table(child, rows, outside, cells)
+            row = None
+        elif child.tag in ("tbody", "thead", "tfoot"):
+            _sort_table(child, rows, outside)
+            row = None
+        elif _holds(child, ("tr", "td", "th")):
+            _sort_table(child, rows, outside, row)
+        else:
+            outside.append(child)
 
 
 def _table(table: Node, out: Layout) -> None:
-    for child in table.children:
-        if isinstance(child, Node) and child.tag not in ("tr", "tbody", "thead", "tfoot", "colgroup"):
-            _render(child, out)
-            out.end_line()
-        elif isinstance(child, str):
-            out.write(child)
+    rows: list[list[Node]] = []
+    outside: list[Node | str] = []
+    _sort_table(table, rows, outside)
+    # Like a browser, show what stands in no cell before the table.
+    for part in outside:
+        if isinstance(part, str):
+            out.write(part)
+        else:
+            _render(part, out)
     out.end_line()
-    rows = [[" ".join(render(c).split()) for c in row.children if isinstance(c, Node)] for row in _rows(table)]
-    widths = [max((len(r[i]) for r in rows if i < len(r)), default=0) for i in range(max(map(len, rows), default=0))]
-    for row in rows:
+    texts = [[" ".join(render(c).split()) for c in row] for row in rows]
+    widths = [max((len(r[i]) for r in texts if i < len(r)), default=0) for i in range(max(map(len, texts), default=0))]
+    for row in texts:
         out.line = "  ".join(c.ljust(w) if w <= WIDEST_CELL else c for c, w in zip(row, widths))
         out.end_line()
 
 
 def _render(node: Node, out: Layout) -> None:
     tag = node.tag
-    if tag in UNSEEN or _HIDDEN.search(node.attributes):
+    if tag in UNSEEN or is_hidden(node.attributes):
         return
     if tag == "br":
         lines = len(out.lines)

@@ -49,6 +49,22 @@ def test_layout():
     )
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<table><colgroup><col><col><tbody><tr><td>a<td>b</table>", "a  b"),
+        ("<table><caption>c<tr><td>a<td>b</table>", "c\na  b"),
+        ("<table><tr>stray<td>a<td>b</tr></table>", "stray\na  b"),
+        ("<table><tbody><form><tr><td>a<td>b</tr></form><p>more</p></tbody></table>", "more\n\na  b"),
+        ("<table><tr><form><td>a</td><td>b</td></form></tr></table>", "a  b"),
+        ('<a title="the hidden truth">text</a><i data-x="style=\'display:none\'">too</i>', "texttoo"),
+        ("x<b HIDDEN>no</b><b style=display:none>no</b><b style='color:red; visibility: hidden'>no</b>", "x"),
+    ],
+)
+def test_all_visible_text_is_kept(page, text):
+    assert text_of(page) == text
+
+
 @pytest.mark.parametrize("page", ["", "<", "<<a", "</p>", "a<b", "<table><td>x", "<div>" * 3000 + "x", "<a href='>" * 300])
 def test_broken_pages_are_rendered(page):
     assert isinstance(text_of(page), str)
