@@ -2,15 +2,18 @@
 
 A small tree builder supplies the end tags that HTML leaves out and drops what is not
 shown. The renderer keeps the layout: blank lines between blocks, list marks with their
-indent, preformatted text, and table cells padded to columns.
+indent, preformatted text, and table cells padded to columns. Tables that only arrange a
+page become plain blocks, cell after cell.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import zip_longest
+from textwrap import wrap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,8 +44,8 @@ _CLOSES = {
 _INSIDE = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",)}
 # Deeper elements become siblings, so that no page exhausts the stack.
 DEEPEST = 150
-# A column wider than this is not padded.
-WIDEST_CELL = 40
+# Text in a cell is wrapped at this width if the table has columns after it; longer words stay whole.
+WIDEST_CELL = 80
 
 
 @dataclass
@@ -124,6 +127,19 @@ class Layout:
         if blank and self.lines and self.lines[-1]:
             self.lines.append("")
 
+    def place(self, lines: Iterable[str]) -> None:
+        """Adds lines that are laid out already."""
+        for line in lines:
+            if line.strip():
+                self.line = line
+                self.end_line()
+            else:
+                self.lines.append("")
+
+
+def _wrapped(line: str) -> list[str]:
+    return wrap(line, WIDEST_CELL, break_long_words=False, break_on_hyphens=False) if len(line) > WIDEST_CELL else [line]
+
 
 def _holds(node: Node, tags: tuple[str, ...]) -> bool:
     """Whether an element has one of the tags in it, outside of tables within."""
@@ -166,11 +182,19 @@ def _table(table: Node, out: Layout) -> None:
         else:
             _render(part, out)
     out.end_line()
-    texts = [[" ".join(render(c).split()) for c in row] for row in rows]
-    widths = [max((len(r[i]) for r in texts if i < len(r)), default=0) for i in range(max(map(len, texts), default=0))]
-    for row in texts:
-        out.line = "  ".join(c.ljust(w) if w <= WIDEST_CELL else c for c, w in zip(row, widths))
-        out.end_line()
+    cells = [[render(c).split("\n") for c in row] for row in rows]
+    columns = max(map(len, cells), default=0)
+    # Tables of one column, and those with blocks of text or tables in a cell, only arrange the page.
+    if columns < 2 or any("" in c[1:] for row in cells for c in row) or any(_holds(c, ("table",)) for row in rows for c in row):
+        for lines in (c for row in cells for c in row):
+            out.end_line(blank=len(lines) > 1)
+            out.place(lines)
+            out.end_line(blank=len(lines) > 1)
+        return
+    cells = [[[part for line in c for part in _wrapped(line)] if i < columns - 1 else c for i, c in enumerate(row)] for row in cells]
+    widths = [min(WIDEST_CELL, max(len(line) for row in cells if i < len(row) for line in row[i])) for i in range(columns)]
+    for row in cells:
+        out.place("  ".join(c.ljust(w) for c, w in zip(line, widths)) for line in zip_longest(*row, fillvalue=""))
 
 
 def _render(node: Node, out: Layout) -> None:

@@ -65,6 +65,20 @@ def test_all_visible_text_is_kept(page, text):
     assert text_of(page) == text
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<table><tr><td><p>one<p>two<ul><li>a<li>b</ul><pre>x\n\n\n  y</pre></table>", "one\n\ntwo\n\n- a\n- b\n\nx\n\n\n  y"),
+        ("<table><tr><td>menu<td><table><tr><td>a<td>b<tr><td>cc<td>d</table></table>", "menu\n\na   b\ncc  d"),
+        ("<table><tr><td>a<br>bb<td>c<tr><td>d<td>e<br>f</table>", "a   c\nbb\nd   e\n    f"),
+        (f"<table><tr><td>{'word ' * 12}<td>1<tr><td>x<td>2</table>", f"{'word ' * 12} 1\nx{' ' * 60}2"),
+        (f"<table><tr><td>{'word ' * 20}<td>1<tr><td>x<td>2</table>", f"{'word ' * 16} 1\n{('word ' * 4).strip()}\nx{' ' * 80}2"),
+    ],
+)
+def test_cells_keep_their_lines(page, text):
+    assert text_of(page) == text
+
+
 @pytest.mark.parametrize("page", ["", "<", "<<a", "</p>", "a<b", "<table><td>x", "<div>" * 3000 + "x", "<a href='>" * 300])
 def test_broken_pages_are_rendered(page):
     assert isinstance(text_of(page), str)
