@@ -46,9 +46,9 @@ def page_url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
-    """The group of near-equal documents that each document belongs to."""
+    """The group of near-equal documents that each document belongs to, and how many of them are its own near-equals."""
     groups = similar_documents(_table(spark, tables, "documents"))
-    return groups.select("doc_id", F.col("n_grams").alias("n_shingles"), "component_id")
+    return groups.select("doc_id", F.col("n_grams").alias("n_shingles"), "component_id", "n_links")
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

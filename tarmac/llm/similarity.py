@@ -28,6 +28,9 @@ MOST_HASHES = 500
 SHARD_GRAMS = 2_000_000
 # Weight of a probe against a merged entry when long lists are set apart.
 PROBE_WEIGHT = 0.01
+# Long lists are merged too where candidates would need more probes than this share of their entries.
+PROBED_SHARE = 0.1
+PROBES_AT_ONCE = 1 << 18
 
 
 def _grams(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -102,17 +105,22 @@ def _sets(n: int):
             packed = pa.array([g.tobytes() for g in _grams(batch.column("text"), n)], pa.binary())
             shards = batch.column("shards")
             of = pa.array(np.repeat(np.arange(len(shards)), shards.value_lengths().to_numpy(zero_copy_only=False)))
+            own = [batch.column(c).take(of) for c in ("doc_id", "text_key", "copies")]
             yield pa.RecordBatch.from_arrays(
-                [shards.flatten(), batch.column("doc_id").take(of), packed.take(of)], ["shard", "doc_id", "grams"]
+                [shards.flatten(), batch.column("sides").flatten(), *own, packed.take(of)],
+                ["shard", "side", "doc_id", "text_key", "copies", "grams"],
             )
 
     return pack
 
 
-def search_shard(sets: list[np.ndarray], percent: int, probe_weight: float = PROBE_WEIGHT) -> list[tuple[int, int]]:
-    """Links between sets (sorted, by size rising) that join all those connected by similarity.
+def search_shard(
+    sets: list[np.ndarray], percent: int, copies: np.ndarray, sides: np.ndarray, probe_weight: float = PROBE_WEIGHT
+) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Finds all similar pairs of sets (sorted, by size rising).
 
-    Within a component that is already joined, further links are not looked for.
+    Returns links that join all sets connected by similarity, and for each set the number of
+    ``copies`` of those similar to it. Sets on the same side, unless it is -1, meet elsewhere.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
     n = len(sets)
@@ -122,7 +130,7 @@ def search_shard(sets: list[np.ndarray], percent: int, probe_weight: float = PRO
     ends = np.cumsum(np.bincount(rank, minlength=len(terms)))
     begins = ends - np.bincount(rank, minlength=len(terms))
     first = np.cumsum(sizes) - sizes
-    label, links = np.arange(n), []
+    label, links, n_links = np.arange(n), [], np.zeros(n, np.int64)
     for x in range(n):
         own = rank[first[x] : first[x] + sizes[x]]
         low = int(np.searchsorted(sizes, -(-percent * sizes[x] // 100)))
@@ -134,54 +142,70 @@ def search_shard(sets: list[np.ndarray], percent: int, probe_weight: float = PRO
         apart = min(needed - 1, int(needed / (probe_weight * math.log2(lengths.max() + 1) + 1)))
         merged = np.concatenate([postings[begins[t] : ends[t]] - t * n for t in own[: len(own) - apart]])
         met = np.bincount(merged, minlength=n)[low:x]
-        met_at = np.flatnonzero(met >= needed - apart)
-        candidates = met_at[np.argsort(-met[met_at], kind="stable")] + low
-        long_lists = own[len(own) - apart :, None] * n
-        chunk = 8
-        while len(candidates := candidates[label[candidates] != label[x]]):
-            probed, candidates = candidates[:chunk], candidates[chunk:]
-            keys = long_lists + probed
-            at = np.minimum(np.searchsorted(postings, keys), len(postings) - 1)
-            shared = met[probed - low] + (postings[at] == keys).sum(axis=0)
-            for y in probed[100 * shared >= percent * (sizes[x] + sizes[probed] - shared)].tolist():
-                if label[y] != label[x]:
-                    links.append((x, y))
-                    label[label == label[y]] = label[x]
-            chunk *= 2
-    return links
+        candidates = np.flatnonzero((met >= max(1, needed - apart)) & ((sides[low:x] != sides[x]) | (sides[x] < 0))) + low
+        far = own[len(own) - apart :]
+        if len(candidates) * apart > PROBED_SHARE * (ends[far] - begins[far]).sum():
+            merged = np.concatenate([postings[begins[t] : ends[t]] - t * n for t in far])
+            shared = (met + np.bincount(merged, minlength=n)[low:x])[candidates - low]
+        else:
+            shared, step = met[candidates - low], max(1, PROBES_AT_ONCE // max(1, apart))
+            for i in range(0, len(candidates), step):
+                keys = far[:, None] * n + candidates[i : i + step]
+                at = np.minimum(np.searchsorted(postings, keys), len(postings) - 1)
+                shared[i : i + step] += (postings[at] == keys).sum(axis=0)
+        similar = candidates[100 * shared >= percent * (sizes[x] + sizes[candidates] - shared)]
+        n_links[x] += copies[similar].sum()
+        n_links[similar] += copies[x]
+        groups, at = np.unique(label[similar], return_index=True)
+        links += [(x, y) for y in similar[at].tolist()]
+        label[np.isin(label, groups)] = label[x]
+    return links, n_links
 
 
 def _search(percent: int):
     def search(shard: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(g, np.uint64) for g in shard.column("grams").to_pylist()]
-        order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-        ids = shard.column("doc_id").to_numpy()[order]
-        links = np.array(search_shard([sets[i] for i in order], percent), np.int64).reshape(-1, 2)
-        return pa.table({"a": pa.array(ids[links[:, 0]], pa.int64()), "b": pa.array(ids[links[:, 1]], pa.int64())})
+        # A row that is repeated brings its set again.
+        keys, first = np.unique(shard.column("text_key").to_numpy(), return_index=True)
+        grams = shard.column("grams")
+        sets = [np.frombuffer(grams[i].as_py(), np.uint64) for i in first.tolist()]
+        order = np.argsort([len(g) for g in sets], kind="stable")
+        ids, copies, sides = (shard.column(c).to_numpy()[first][order] for c in ("doc_id", "copies", "side"))
+        found, n_links = search_shard([sets[i] for i in order], percent, copies, sides)
+        links, linked = np.array(found, np.int64).reshape(-1, 2), np.flatnonzero(n_links)
+        none = [pa.nulls(k, pa.int64()) for k in (len(links), len(linked))]
+        columns = [(ids[links[:, 0]], none[1]), (ids[links[:, 1]], none[1]), (none[0], keys[order][linked]), (none[0], n_links[linked])]
+        return pa.table(
+            [pa.chunked_array([pa.array(part, pa.int64()) for part in c]) for c in columns], ["a", "b", "text_key", "n_links"]
+        )
 
     return search
 
 
 def _shards(families: DataFrame, limit: int) -> DataFrame:
-    """Adds the shards of each candidate. A family over the limit is cut into blocks, and each pair of blocks meets."""
+    """Adds the shards of each candidate. A family over the limit is cut into blocks, and each pair of blocks meets.
+
+    Where two blocks meet, the side tells them apart; a block alone and whole families have the side -1.
+    """
     sizes = families.groupBy("family").agg(F.sum("n_grams").alias("grams"))
     total = sizes.agg(F.coalesce(F.sum("grams"), F.lit(0))).first()[0]
     joined = families.join(sizes.withColumn("blocks", F.expr(f"grams div {limit} + 1")), "family")
     joined = joined.withColumn("block", F.expr("pmod(xxhash64(doc_id, text_key), blocks)"))
     pairs = "transform(sequence(0L, blocks - 1), o -> xxhash64(family, least(o, block), greatest(o, block)))"
-    return joined.withColumn(
-        "shards", F.expr(f"IF(blocks > 1, {pairs}, array(pmod(xxhash64(family), {4 * total // limit + 1})))")
-    ).select("doc_id", "text_key", "shards")
+    return joined.select(
+        "doc_id", "text_key", "copies",
+        F.expr(f"IF(blocks > 1, {pairs}, array(pmod(xxhash64(family), {4 * total // limit + 1})))").alias("shards"),
+        F.expr("transform(sequence(0L, blocks - 1), o -> IF(o = block, -1L, block))").alias("sides"),
+    )
 
 
 def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, shard_grams: int = SHARD_GRAMS) -> DataFrame:
     """Groups documents (``doc_id``, ``text``) connected by links of a Jaccard similarity of ``percent`` or more.
 
     The sets are distinct n-grams of words, A-Z lower-cased. Returns per row of ``docs``
-    ``doc_id, n_grams, component_id``, the latter the least id reachable over links.
-    Documents with equal sets are joined to the least of them and compared once. A text
-    without words has the empty set and no links; a row without id has no component; rows
-    that repeat an id are one document with the links of all of them.
+    ``doc_id, n_grams, component_id, n_links``: the least id reachable over links, and the
+    number of other rows with an id whose set is similar to the row's own. Documents with
+    equal sets are compared once. A text without words has the empty set and no links; a row
+    without id has no component and no links; rows that repeat an id share a component.
     """
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
     sketches = materialize(
@@ -192,27 +216,34 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, shard_gram
     )
     own = ["n_grams", "sum", "xor"]
     linked = sketches.filter("n_grams > 0 AND doc_id IS NOT NULL")
-    alone = linked.groupBy(*own).agg(F.min("doc_id").alias("least"), F.expr("min_by(struct(text_key, bands), doc_id)").alias("of"))
-    alone = materialize(alone.selectExpr("least AS doc_id", "of.text_key", "of.bands", *(f"`{c}`" for c in own)), "sets")
+    alone = linked.groupBy(*own).agg(F.min("doc_id").alias("least"), F.expr("min_by(struct(text_key, bands), doc_id)").alias("of"), F.count("*").alias("copies"))
+    alone = materialize(alone.selectExpr("least AS doc_id", "of.text_key", "of.bands", "copies", *(f"`{c}`" for c in own)), "sets")
     copies = linked.select("doc_id", *own).join(alone.select(F.col("doc_id").alias("b"), *own), own).selectExpr("doc_id AS a", "b")
 
     banded = alone.select("doc_id", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).filter("n > 1").drop("n")
     near = connected_components(banded.join(hubs, "band").selectExpr("doc_id AS a", "b").distinct())
     families = alone.join(near.selectExpr("node AS doc_id", "component AS family"), "doc_id")
-    families = materialize(families.select("doc_id", "text_key", "n_grams", "family"), "families")
+    families = materialize(families.select("doc_id", "text_key", "n_grams", "copies", "family"), "families")
     members = _shards(families, shard_grams)
     # Only texts that may have candidates travel to the join.
     texts = key_filter(families, "doc_id", "text_key").possible(keyed)
-    links = (
+    found = (
         texts.join(members, ["doc_id", "text_key"])
-        .mapInArrow(_sets(n), "shard long, doc_id long, grams binary")
+        .mapInArrow(_sets(n), "shard long, side long, doc_id long, text_key long, copies long, grams binary")
         .groupBy("shard")
-        .applyInArrow(_search(percent), "a long, b long")
+        .applyInArrow(_search(percent), "a long, b long, text_key long, n_links long")
     )
-    groups = connected_components(links.unionByName(copies.filter("a <> b")))
+    found = materialize(found, "links")
+    groups = connected_components(found.filter("a <> b").select("a", "b").unionByName(copies.filter("a <> b")))
+    others = found.filter("text_key IS NOT NULL").groupBy("text_key").agg(F.sum("n_links").alias("others"))
+    counted = alone.join(others, "text_key", "left").select(*own, F.expr("copies - 1 + coalesce(others, 0)").alias("links"))
     return (
-        sketches.select("doc_id", "n_grams")
+        sketches.select("doc_id", *own)
+        .join(counted, own, "left")
         .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("doc_id", "n_grams", F.coalesce("component", "doc_id").alias("component_id"))
+        .select(
+            "doc_id", "n_grams", F.coalesce("component", "doc_id").alias("component_id"),
+            F.expr("IF(doc_id IS NULL, 0L, coalesce(links, 0L))").alias("n_links"),
+        )
     )

@@ -57,7 +57,7 @@ def similar_groups(rows, n, percent):
     for _, text in rows:
         words = WORD.findall(lower(text))
         sets.append(set(windows(words, n)) if len(words) >= n else {tuple(words)} if words else set())
-    parent = {i: i for i, _ in rows if i is not None}
+    parent, links = {i: i for i, _ in rows if i is not None}, Counter()
 
     def root(i):
         while parent[i] != i:
@@ -70,7 +70,8 @@ def similar_groups(rows, n, percent):
             if i is not None and j is not None and shared and 100 * shared >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((root(i), root(j)))
                 parent[high] = low
-    return [(i, len(s), None if i is None else root(i)) for (i, _), s in zip(rows, sets)]
+                links.update((a, b))
+    return [(i, len(s), None if i is None else root(i), links[a]) for a, ((i, _), s) in enumerate(zip(rows, sets))]
 
 
 @pytest.mark.parametrize(("n", "percent", "limits"), [(3, 90, {}), (5, 80, {"shard_grams": 2000})])
