@@ -13,6 +13,7 @@ from tarmac.llm.decontamination import contamination
 from tarmac.llm.html import extract_text
 from tarmac.llm.language_model import score_documents
 from tarmac.llm.licenses import scan_licenses
+from tarmac.llm.neighbours import similar_vectors
 from tarmac.llm.packing import pack_documents
 from tarmac.llm.quality import passes, quality_ledger
 from tarmac.llm.similarity import similar_documents
@@ -90,3 +91,8 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """How much of every document is text of the benchmark."""
     return contamination(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def vector_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near-equal embeddings that each embedding belongs to."""
+    return similar_vectors(_table(spark, tables, "embeddings"))
