@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import epoch_millis, utc_date, utc_hour_start
 from tarmac.operators.ordering import position_within
 from tarmac.operators.profiling import quantiles_by
+from tarmac.operators.sizing import join_small, materialize
 
 LOG_FIELDS = ("logged_ts", "deployment_crn", "model_crn", "input_data", "prediction")
 ATTACHED_COLUMNS = (
@@ -169,7 +170,7 @@ def batch_accuracy(attached: DataFrame, batch_size: int = 100) -> DataFrame:
     ``b`` holds positions ``b*batch_size + 1`` to ``(b+1)*batch_size``.
     """
     # Numbering sorts and stores its rows, so the request text stays out of it.
-    needed = attached.select("deployment_crn", "logged_ts", "request_id", "model_crn", "actual_result", "correct")
+    needed = attached.select(*JUDGED_COLUMNS)
     ranked = position_within(needed, ["deployment_crn"], ["logged_ts", "request_id"], "position")
     batched = ranked.withColumn("batch", F.floor((F.col("position") - 1) / F.lit(batch_size)).cast("long"))
     out = batched.groupBy("deployment_crn", "batch").agg(
@@ -187,6 +188,51 @@ def batch_accuracy(attached: DataFrame, batch_size: int = 100) -> DataFrame:
     )
 
 
+# What it takes to put predictions in order and judge them; the request text isn't needed.
+JUDGED_COLUMNS = ("deployment_crn", "logged_ts", "request_id", "model_crn", "actual_result", "correct")
+
+
+def latest_full_batch(judged: DataFrame, batch_size: int = 100) -> DataFrame:
+    """Per deployment, the last full batch of ``batch_accuracy`` that has a label; none without such a batch.
+
+    Predictions are counted per hour first. Only hours from the one where the last labelled full
+    batch may begin are put in order; the count of all earlier ones gives their first position.
+    Should the newest hours hold no such batch after all, the deployment's next ones are tried.
+    Predictions without a deployment are left out.
+    """
+    judged = judged.where(F.col("deployment_crn").isNotNull())
+    hour = utc_hour_start("logged_ts")
+    in_order = Window.partitionBy("deployment_crn").orderBy("hour")
+    hours = judged.groupBy("deployment_crn", hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"), F.count_if(_labelled()).alias("labelled"))
+    hours = hours.withColumn("before", F.sum("n").over(in_order) - F.col("n"))
+    everyone = Window.partitionBy("deployment_crn")
+    hours = materialize(hours.withColumn("full", F.floor(F.sum("n").over(everyone) / batch_size) * batch_size), "hours")
+    open_hours, found = hours.where((F.col("labelled") > 0) & (F.col("before") < F.col("full"))), None
+    while not open_hours.isEmpty():
+        # The batch of the last labelled row begins with or before that row's hour and ends a batch later at most.
+        last = open_hours.groupBy("deployment_crn").agg(F.max(F.struct("hour", "before", "n")).alias("h")).select(
+            "deployment_crn", F.col("h.hour").alias("last_hour"),
+            (F.floor(F.col("h.before") / batch_size) * batch_size).alias("start"), (F.col("h.before") + F.col("h.n") + batch_size).alias("stop"),
+        )
+        span = hours.join(last, "deployment_crn").where("before + n > start AND before < stop").groupBy("deployment_crn").agg(
+            F.min("hour").alias("from_hour"), F.max("hour").alias("to_hour"), F.min("before").alias("skipped"), F.first("start").alias("start")
+        )
+        rows = join_small(judged, materialize(span, "newest-hours"), ["deployment_crn"]).where(hour.between(F.col("from_hour"), F.col("to_hour")))
+        placed = position_within(rows, ["deployment_crn"], ["logged_ts", "request_id"], "at")
+        batches = placed.groupBy("deployment_crn", F.floor((F.col("skipped") + F.col("at") - 1) / batch_size).alias("batch")).agg(
+            epoch_millis(F.max("logged_ts")).alias("end_ms"), F.count_if(_labelled()).alias("n_labelled"), F.count_if("correct").alias("n_correct"),
+            F.count(F.lit(1)).alias("n"), F.first("start").alias("start"),
+        ).where((F.col("n") == batch_size) & (F.col("n_labelled") > 0) & (F.col("batch") * batch_size >= F.col("start")))
+        best = batches.groupBy("deployment_crn").agg(F.max(F.struct("batch", "end_ms", "n_labelled", "n_correct")).alias("b"))
+        best = materialize(best.select("deployment_crn", "b.*"), "latest-batches")
+        found = best if found is None else found.unionByName(best)
+        rest = open_hours.join(last, "deployment_crn").where("hour < last_hour").select(open_hours.columns)
+        open_hours = materialize(rest.join(best, "deployment_crn", "left_anti"), "earlier-hours")
+    if found is None:
+        found = judged.sparkSession.createDataFrame([], "deployment_crn string, batch long, end_ms long, n_labelled long, n_correct long")
+    return found.select("deployment_crn", "batch", "end_ms", "n_labelled", (F.col("n_correct") / F.col("n_labelled")).alias("accuracy"))
+
+
 def metric_records(batches: DataFrame) -> DataFrame:
     """Batch accuracies as stored metric records (model, deployment, interval, JSON metrics)."""
     return batches.select(

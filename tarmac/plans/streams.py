@@ -8,13 +8,20 @@ output holds each input row once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tarmac.operators.monitoring import JUDGED_COLUMNS, latest_full_batch
+from tarmac.operators.sizing import materialize
 from tarmac.plans.flights import YEARLY_FLIGHTS_SQL
-from tarmac.plans.monitoring import STREAM_REQUEST_REJECTS_SQL
+from tarmac.plans.monitoring import BATCH_ACCURACY_SQL, STREAM_REQUEST_REJECTS_SQL
 from tarmac.plans.training import load_or_train
+from tarmac.plans.upsert import LabelledPredictionTable
 from tarmac.session import input_tag, is_folder, shared_dir
 from tarmac.streaming import jobs as J
+from tarmac.streaming.store import BatchTable
 
 
 STREAM_INGEST_YEARLY_FEED_SQL = YEARLY_FLIGHTS_SQL
@@ -30,10 +37,10 @@ SELECT deployment_crn, date_trunc('hour', logged_ts) AS window_start,
        date_trunc('hour', logged_ts) + INTERVAL 1 HOUR AS window_end,
        count(*)::BIGINT AS n, count_if(correct IS TRUE)::BIGINT AS n_correct, count_if(correct IS TRUE)::DOUBLE / count(*) AS accuracy
 FROM ({STREAM_ATTACH_LABELS_SQL}) j GROUP BY 1, 2, 3"""
-
-
-# How far behind the newest row a file may come and still count.
-LATENESS = "30 days"
+STREAM_RETRAIN_DECISION_SQL = f"""
+SELECT deployment_crn, batch, end_ms, n_labelled, accuracy, accuracy < 0.6 AS retrain
+FROM ({BATCH_ACCURACY_SQL}) b WHERE n_scored = 100 AND accuracy IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY deployment_crn ORDER BY batch DESC) = 1"""
 
 
 def _paths(spark: SparkSession, job: str, tables_dir: str) -> J.StreamPaths:
@@ -76,37 +83,60 @@ def stream_score_requests(spark: SparkSession, tables_dir: str, paths: J.StreamP
     return logged.select("request_id", "deployment_crn", "prediction", "error")
 
 
+def _arrivals(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    log, labels = (_source(spark, tables_dir, t, max_files_per_trigger) for t in ("prediction_log", "late_labels"))
+    return J.arrivals(log, labels)
+
+
+def _label_pairs(spark: SparkSession, tables_dir: str, max_delay: dt.timedelta, max_files_per_trigger: int | None) -> tuple[J.LabelPairs, str]:
+    """Takes up new files; returns all pairs so far and their folder."""
+    path = shared_dir(spark, "streams", f"label_pairs_{input_tag(tables_dir)}_{max_delay.total_seconds():.0f}")
+    pairs = J.LabelPairs(spark, path, max_delay)
+    J.run_batches(_arrivals(spark, tables_dir, max_files_per_trigger), f"{path}/checkpoint", pairs.add)
+    return pairs, path
+
+
 def stream_attach_labels(
-    spark: SparkSession,
-    tables_dir: str,
-    max_delay: str = "6 hours",
-    paths: J.StreamPaths | None = None,
-    lateness: str = LATENESS,
+    spark: SparkSession, tables_dir: str, max_delay: dt.timedelta = J.MAX_DELAY, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Joins the prediction and late-label streams, keeping labels within the delay bound.
+    """Joins the prediction and late-label streams, keeping labels that come within ``max_delay``.
 
-    A row may arrive up to ``lateness`` behind the newest one seen before; the join's state
-    holds that much. Rows still later are left out.
+    Files may come in any order and at any time; a pair is stored once, when its second row arrives.
     """
-    paths = paths or _paths(spark, "attach_labels", tables_dir)
-    joined = J.attach_label_stream(
-        _source(spark, tables_dir, "prediction_log"), _source(spark, tables_dir, "late_labels"), max_delay, lateness=lateness
-    )
-    return J.run_once(joined, paths)
+    return _label_pairs(spark, tables_dir, max_delay, max_files_per_trigger)[0].pairs.read()
 
 
 def stream_window_accuracy(
-    spark: SparkSession, tables_dir: str, width_seconds: int = 3600, lateness: str = LATENESS
+    spark: SparkSession, tables_dir: str, width_seconds: int = 3600, max_delay: dt.timedelta = J.MAX_DELAY, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Accuracy per deployment over tumbling windows of the joined stream.
 
-    Windows that can get no more rows are stored once. The result adds those still open,
-    counted from the joined rows so far; the next run counts them again.
+    Each batch of pairs adds its counts to the stored ones, and a window is the sum of its
+    counts. So a late pair changes its window and nothing is counted twice.
     """
-    joined_paths = _paths(spark, "attach_labels", tables_dir)
-    joined = stream_attach_labels(spark, tables_dir, paths=joined_paths, lateness=lateness)
-    width = f"{width_seconds} seconds"
-    rows = J.file_stream(spark, joined_paths.output, J.JOINED_SCHEMA)
-    closed = J.run_once(J.window_accuracy_stream(rows, width, lateness), _paths(spark, "window_accuracy", tables_dir))
-    so_far = J.window_accuracy_stream(joined, width, lateness)
-    return closed.unionByName(so_far.join(closed, ["deployment_crn", "window_start"], "left_anti"))
+    pairs, path = _label_pairs(spark, tables_dir, max_delay, max_files_per_trigger)
+    counts = BatchTable(spark, f"{path}/windows-{width_seconds}", J.WINDOW_SCHEMA)
+    for span in pairs.pairs.spans():
+        counts.add(span.last, J.window_counts(pairs.pairs.read(only=span.last), f"{width_seconds} seconds"))
+    counts.fold(lambda rows: J.window_accuracy(rows).drop("accuracy"))
+    return J.window_accuracy(counts.read())
+
+
+def stream_retrain_decision(
+    spark: SparkSession, tables_dir: str, threshold: float = 0.6, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Each deployment's latest full batch of predictions with a label, and whether its accuracy calls for retraining.
+
+    New files are merged into a stored table of labelled predictions, whatever their order or
+    age. Only the newest predictions of a deployment are then put in order and counted.
+    """
+    path = shared_dir(spark, "streams", f"retrain_decision_{input_tag(tables_dir)}")
+    table = LabelledPredictionTable(spark, f"{path}/predictions")
+
+    def merge(rows: DataFrame, batch: int) -> None:
+        log = rows.where("source = 'log'").select(*J.SCHEMAS["prediction_log"].names)
+        table.merge(log, rows.where("source = 'labels'").select(*J.SCHEMAS["late_labels"].names), batch)
+
+    J.run_batches(_arrivals(spark, tables_dir, max_files_per_trigger), f"{path}/checkpoint", merge)
+    latest = latest_full_batch(materialize(table.read().select(*JUDGED_COLUMNS), "judged"))
+    return latest.withColumn("retrain", F.col("accuracy") < F.lit(threshold))

@@ -1,86 +1,35 @@
 """A stored labelled-prediction table that log rows and late labels are merged into.
 
-The table keeps, per request id, the earliest log row and the latest label (with
-the greatest and least value seen at that time). Merging is an aggregation that
-is idempotent and order-insensitive, so batches may arrive in any order, a label
-may arrive before its log row, and re-merging a batch changes nothing.
-
-The state is split into ``buckets`` by a hash of the request id. A merge reads and
-rewrites only the buckets its batch touches, as a new version folder, then writes
-a new manifest (bucket -> version). The manifest's ``_SUCCESS`` marker is the
-commit: a merge that fails half-way leaves the previous manifest in force and can
-simply be re-run.
+The table keeps, per request id, the earliest log row and the latest label (with the greatest
+and least value seen at that time). A merge stores the state of its own rows only; states are
+combined when the table is read. Combining is idempotent and order-insensitive, so batches may
+arrive in any order, a label may arrive before its log row, and merging a batch again changes
+nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators.monitoring import batch_state, merge_state, state_view
-from tarmac.schemas import PREDICTION_LOG_SCHEMA
-from tarmac.session import list_children, path_exists
-
-
-class LabelledPredictionTable:
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.buckets = buckets
+from tarmac.streaming.store import BatchTable
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("request_id"), F.lit(self.buckets)).cast("int")
+STATE_SCHEMA = (
+    "request_id string, "
+    "log struct<logged_ts: timestamp, deployment_crn: string, model_crn: string, input_data: string, prediction: int>, "
+    "label_ts timestamp, label_max int, label_min int"
+)
 
-    def _manifest_versions(self) -> list[int]:
-        base = f"{self.path}/manifest"
-        return sorted(
-            int(name[2:])
-            for name in list_children(self.spark, base)
-            if name.startswith("v=") and path_exists(self.spark, f"{base}/{name}/_SUCCESS")
-        )
 
-    def _manifest(self) -> dict[int, int]:
-        """Bucket -> version holding its current state (at most ``buckets`` entries)."""
-        versions = self._manifest_versions()
-        if not versions:
-            return {}
-        rows = self.spark.read.parquet(f"{self.path}/manifest/v={versions[-1]:08d}").collect()
-        return {r.bucket: r.version for r in rows}
-
-    def _bucket_path(self, version: int, bucket: int) -> str:
-        return f"{self.path}/data/v={version:08d}/bucket={bucket}"
-
-    def state(self, only: list[int] | None = None) -> DataFrame | None:
-        manifest = self._manifest()
-        paths = [self._bucket_path(v, b) for b, v in sorted(manifest.items()) if only is None or b in only]
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths)
+class LabelledPredictionTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.states = BatchTable(spark, path, STATE_SCHEMA)
 
-    def merge(self, log: DataFrame | None = None, labels: DataFrame | None = None) -> int:
-        """Merges a batch of prediction-log rows and/or late labels; returns the new version."""
-        incoming = batch_state(log, labels)
-        touched = sorted(r[0] for r in incoming.select(self._bucket().alias("b")).distinct().collect())
-        manifest = self._manifest()
-        written = [int(n[2:]) for n in list_children(self.spark, f"{self.path}/data") if n.startswith("v=")]
-        new = max([*self._manifest_versions(), *written, 0]) + 1
-        current = self.state(only=touched)
-        merged = merge_state(incoming) if current is None else merge_state(current, incoming)
-        (
-            merged.withColumn("bucket", self._bucket())
-            .write.partitionBy("bucket")
-            .parquet(f"{self.path}/data/v={new:08d}")
-        )
-        manifest.update({b: new for b in touched})
-        rows = [(b, v) for b, v in sorted(manifest.items())]
-        self.spark.createDataFrame(rows, "bucket int, version int").coalesce(1).write.parquet(
-            f"{self.path}/manifest/v={new:08d}"
-        )
-        return new
+    def merge(self, log: DataFrame | None = None, labels: DataFrame | None = None, batch: int | None = None) -> None:
+        """Merges prediction-log rows and/or late labels; a numbered batch is merged once."""
+        self.states.add(self.states.next_batch() if batch is None else batch, batch_state(log, labels))
+        self.states.fold(merge_state)
 
     def read(self) -> DataFrame:
         """The labelled predictions: one row per logged request id, none before the first merge."""
-        state = self.state()
-        if state is None:
-            state = merge_state(batch_state(self.spark.createDataFrame([], PREDICTION_LOG_SCHEMA), None))
-        return state_view(state)
+        return state_view(merge_state(self.states.read()))

@@ -117,3 +117,10 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Creates an empty file, and the folders above it; fails if it exists."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(jpath, False).close()

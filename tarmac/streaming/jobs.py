@@ -11,6 +11,8 @@ instead.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarmac.functions.columns import utc_date
 from tarmac.operators import requests as R
 from tarmac.operators.harmonize import harmonize_yearly
 from tarmac.schemas import (
@@ -27,6 +30,12 @@ from tarmac.schemas import (
     YEARLY_SCHEMA,
 )
 from tarmac.session import path_exists
+from tarmac.streaming.store import BatchTable
+
+
+# A label may carry a time slightly before its prediction's, because clocks differ.
+EARLY = dt.timedelta(hours=1)
+MAX_DELAY = dt.timedelta(hours=6)
 
 
 @dataclass(frozen=True)
@@ -127,63 +136,86 @@ def score_request_stream(model: PipelineModel, requests: DataFrame) -> DataFrame
     return score_parsed_stream(model, parsed_request_stream(requests))
 
 
-def attach_label_stream(
-    log: DataFrame,
-    labels: DataFrame,
-    max_delay: str = "6 hours",
-    early: str = "1 hour",
-    lateness: str = "1 day",
-) -> DataFrame:
-    """Pairs each prediction with the labels for its id that arrive between ``early``
-    before and ``max_delay`` after it.
+def arrivals(log: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of the prediction log and late labels as one stream; ``day`` is the UTC day of a row's own time."""
+    logs = log.withColumns({"source": F.lit("log"), "day": utc_date("logged_ts")})
+    return logs.unionByName(labels.withColumns({"source": F.lit("labels"), "day": utc_date("label_ts")}), allowMissingColumns=True)
+
 
-    Both sides carry a watermark ``lateness`` behind their latest event time; with
-    the time bound in the join condition Spark can drop state for predictions whose
-    label window has closed, so the state stays bounded on an endless stream.
+def run_batches(rows: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Hands everything that has arrived to ``handle(rows, number)``, in batches, and stops.
+
+    A batch that is cut short is handed over again with the same rows and number.
     """
-    left = log.withWatermark("logged_ts", lateness).alias("p")
-    right = labels.where(F.col("actual_result").isNotNull()).withWatermark("label_ts", lateness).alias("l")
+    query = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+def attach_labels(log: DataFrame, labels: DataFrame, max_delay: dt.timedelta = MAX_DELAY) -> DataFrame:
+    """Pairs each prediction with the labels for its id that come at most ``EARLY`` before and ``max_delay`` after it."""
     cond = (
         (F.col("p.request_id") == F.col("l.request_id"))
-        & (F.col("l.label_ts") >= F.col("p.logged_ts") - F.expr(f"INTERVAL {early}"))
-        & (F.col("l.label_ts") <= F.col("p.logged_ts") + F.expr(f"INTERVAL {max_delay}"))
+        & (F.col("l.label_ts") >= F.col("p.logged_ts") - F.lit(EARLY))
+        & (F.col("l.label_ts") <= F.col("p.logged_ts") + F.lit(max_delay))
     )
-    joined = left.join(right, cond, "inner")
-    return joined.select(
-        F.col("p.request_id").alias("request_id"),
-        F.col("p.deployment_crn").alias("deployment_crn"),
-        F.col("p.logged_ts").alias("logged_ts"),
-        F.col("p.prediction").alias("prediction"),
-        F.col("l.label_ts").alias("label_ts"),
-        F.col("l.actual_result").alias("actual_result"),
+    known = labels.where(F.col("actual_result").isNotNull())
+    return log.alias("p").join(known.alias("l"), cond).select(
+        "p.request_id", "p.deployment_crn", "p.logged_ts", "p.prediction", "l.label_ts", "l.actual_result",
         (F.col("p.prediction") == F.col("l.actual_result")).alias("correct"),
     )
 
 
-def window_accuracy_stream(joined: DataFrame, width: str = "1 hour", lateness: str = "1 day") -> DataFrame:
-    """Accuracy per deployment over tumbling windows of ``logged_ts`` (aligned to the epoch).
+class LabelPairs:
+    """Pairs of predictions and labels, found as either side arrives, however late.
 
-    In append mode a window is emitted once, when the watermark passes its end, so
-    every emitted row is final.
+    Arrived rows are kept by UTC day. A new row is joined with what has come before, but only
+    with days on which a partner can lie, so old days are read only when something arrives for
+    them. No row is ever given up.
     """
-    counted = joined.withWatermark("logged_ts", lateness)
-    agg = counted.groupBy(F.window("logged_ts", width).alias("w"), "deployment_crn").agg(
+
+    def __init__(self, spark: SparkSession, path: str, max_delay: dt.timedelta = MAX_DELAY):
+        self.max_delay = max_delay
+        self.arrived = BatchTable(spark, f"{path}/arrived", ARRIVAL_SCHEMA, ["source", "day"])
+        self.pairs = BatchTable(spark, f"{path}/pairs", PAIR_SCHEMA)
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        if self.pairs.holds(batch):
+            return
+        self.arrived.add(batch, rows.drop("model_crn", "input_data"))
+        new, old = self.arrived.read(only=batch), self.arrived.read(before=batch)
+        days = [r.day for r in new.where("day IS NOT NULL").select("day").distinct().collect()]
+        reach = max(EARLY, self.max_delay).days + 1
+        near = {day + dt.timedelta(days=k) for day in days for k in range(-reach, reach + 1)}
+        old = old.where(F.col("day").isin(sorted(near)))
+        log, labels = "source = 'log'", "source = 'labels'"
+        found = attach_labels(new.where(log), new.unionByName(old).where(labels), self.max_delay)
+        self.pairs.add(batch, found.unionByName(attach_labels(old.where(log), new.where(labels), self.max_delay)))
+        self.arrived.fold()
+
+
+def window_counts(pairs: DataFrame, width: str = "1 hour") -> DataFrame:
+    """Pairs and correct ones per deployment and tumbling window of ``logged_ts`` (aligned to the epoch)."""
+    return pairs.groupBy("deployment_crn", F.window("logged_ts", width).alias("w")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("correct")).alias("n_correct")
-    )
-    return agg.select(
-        "deployment_crn",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "n",
-        "n_correct",
-        (F.col("n_correct") / F.col("n")).alias("accuracy"),
-    )
+    ).select("deployment_crn", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n", "n_correct")
+
 
+def window_accuracy(counts: DataFrame) -> DataFrame:
+    """Accuracy of each window from the counts that any number of batches have added to it."""
+    total = counts.groupBy("deployment_crn", "window_start", "window_end").agg(F.sum("n").alias("n"), F.sum("n_correct").alias("n_correct"))
+    return total.withColumn("accuracy", F.col("n_correct") / F.col("n"))
 
-JOINED_SCHEMA = (
+
+PAIR_SCHEMA = (
     "request_id string, deployment_crn string, logged_ts timestamp, prediction int, "
     "label_ts timestamp, actual_result int, correct boolean"
 )
+WINDOW_SCHEMA = "deployment_crn string, window_start timestamp, window_end timestamp, n long, n_correct long"
+# The request text isn't needed to judge a prediction.
+ARRIVAL_SCHEMA = (
+    "request_id string, deployment_crn string, logged_ts timestamp, prediction int, "
+    "label_ts timestamp, actual_result int, source string, day date"
+)
 
 
 SCHEMAS = {
