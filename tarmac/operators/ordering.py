@@ -64,3 +64,20 @@ def position_within(
     return joined.withColumn(
         name, (F.col("_offset") + F.col(_POS) - F.col("_first") + 1).cast("long")
     ).drop(_PID, _POS, "_first", "_offset")
+
+
+def sum_before(df: DataFrame, group_cols: Sequence[str], order_col: str, value: str, name: str = "before") -> DataFrame:
+    """Adds the sum of ``value`` over all rows of the group that come earlier; 0 for the first.
+
+    ``order_col`` must be unique within a group and ``group_cols`` free of nulls. Like
+    ``position_within``, this spreads a group over tasks: each sums up its own rows, and a small
+    table of per-task sums gives each its start.
+    """
+    ranged = df.repartitionByRange(_shuffle_partitions(df), *group_cols, order_col).withColumn(_PID, F.spark_partition_id())
+    placed = materialize(ranged, "sums")
+    totals = materialize(placed.groupBy(_PID, *group_cols).agg(F.sum(value).alias("_sum")), "task_sums")
+    tasks = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(_PID, *group_cols, F.coalesce(F.sum("_sum").over(tasks), F.lit(0)).alias("_start"))
+    own = Window.partitionBy(_PID, *group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    joined = join_small(placed.withColumn(name, F.coalesce(F.sum(value).over(own), F.lit(0))), starts, [_PID, *group_cols])
+    return joined.withColumn(name, F.col(name) + F.col("_start")).drop(_PID, "_start")

@@ -172,3 +172,33 @@ def rate_by_departure_hour(flights: DataFrame) -> DataFrame:
     """Cancellation rate per scheduled departure hour (``CRS_DEP_TIME`` div 100), by hour."""
     rates = outcome_rate(flights, [hour_of_clock("CRS_DEP_TIME").alias("hour")])
     return rates.orderBy("hour")
+
+
+def report_set(flights: DataFrame) -> DataFrame:
+    """The cancellation reports as one table, from one scan and one shuffle.
+
+    Every flight counts for its carrier, year, ISO week and undirected route; a cancelled one
+    also for its direction of travel and for each of its columns that is null. ``report`` names
+    the report and ``item`` its key as text. The first four reports have ``count_total``,
+    ``count_cancelled`` and ``cancelled_percent`` as in the reports of their own; the last two
+    only ``count_cancelled``. Only routes and directions keep a null item.
+    """
+    keys = {
+        "carrier": F.col("OP_CARRIER"), "year": calendar_year("FL_DATE"), "week": iso_week("FL_DATE"),
+        "route": undirected_route("ORIGIN", "DEST"), "direction": directed_route("ORIGIN", "DEST"),
+    }
+
+    def item(report: str, key: Column) -> Column:
+        return F.struct(F.lit(report).alias("report"), key.cast("string").alias("item"))
+
+    rated = F.array(*[item(name, key) for name, key in keys.items() if name != "direction"])
+    nulls = F.array_compact(F.array(*[F.when(F.col(c).isNull(), item("null_column", F.lit(c))) for c in flights.columns]))
+    cancelled = F.col(LABEL) == F.lit(POSITIVE)
+    items = F.when(cancelled, F.concat(rated, F.array(item("direction", keys["direction"])), nulls)).otherwise(rated)
+    counts = flights.select(cancelled.alias("cancelled"), F.explode(items).alias("i")).groupBy("i.report", "i.item").agg(
+        F.count(F.lit(1)).alias(TOTAL), F.count_if("cancelled").alias(POSITIVES)
+    )
+    has_rate = ~F.col("report").isin("direction", "null_column")
+    return counts.where((F.col(POSITIVES) > 0) & (F.col("item").isNotNull() | F.col("report").isin("route", "direction"))).select(
+        "report", "item", F.when(has_rate, F.col(TOTAL)).alias(TOTAL), POSITIVES, F.when(has_rate, percent_of(POSITIVES, TOTAL)).alias(PERCENT)
+    )

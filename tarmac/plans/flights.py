@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import harmonize, profiling, rates
-from tarmac.session import input_tag, shared_dir
+from tarmac.session import files_tag, input_tag, run_id, shared_dir
 from tarmac.sources.catalog import schema_report, table_create_if_absent
-from tarmac.sources.feeds import read_legacy_feed, read_yearly_feed
+from tarmac.sources.feeds import read_legacy_feed, read_table, read_yearly_feed
+from tarmac.sources.lines import parse_feed_lines
 
 # ---------------------------------------------------------------------------
 # Reference SQL for the flight table (DuckDB dialect).
@@ -227,6 +228,21 @@ PARTITION_FLIGHT_TABLE_BY_YEAR_SQL = (
     _WITH_FLIGHTS + "SELECT CAST(year(FL_DATE) AS INTEGER) AS year, count(*)::BIGINT AS n_rows FROM flights GROUP BY 1"
 )
 
+_REPORTS = {
+    "carrier": (RATE_BY_CARRIER_SQL, "OP_CARRIER"), "year": (RATE_BY_YEAR_SQL, "year"),
+    "week": (RATE_BY_WEEK_SQL, "week"), "route": (RATE_BY_ROUTE_SQL, "route"),
+}
+CANCELLATION_REPORT_SET_SQL = " UNION ALL ".join(
+    [
+        f"SELECT '{name}' AS report, CAST({key} AS VARCHAR) AS item, count_total, count_cancelled, cancelled_percent FROM ({sql}) AS {name}s"
+        for name, (sql, key) in _REPORTS.items()
+    ]
+    + [
+        f"SELECT 'direction', route, NULL, count_cancelled, NULL FROM ({CANCELLED_BY_DIRECTED_ROUTE_SQL}) AS directions",
+        f"SELECT 'null_column', column_name, NULL, null_count, NULL FROM ({COLUMNS_WITH_NULLS_SQL}) AS null_columns",
+    ]
+)
+
 # ---------------------------------------------------------------------------
 # Jobs.
 # ---------------------------------------------------------------------------
@@ -274,6 +290,27 @@ def ingest_flight_feeds_from_csv(
     return table_create_if_absent(spark, flights, name, location)
 
 
+def ingest_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flight table from both feeds' files as delivered, held line by line in ``feed_lines``.
+
+    The table is created only if these lines have not been ingested yet.
+    """
+    name = f"flights_from_lines_{input_tag(tables_dir)}_{files_tag(spark, f'{tables_dir}/feed_lines.parquet')}"
+    flights = harmonize.harmonize_feeds(*parse_feed_lines(read_table(spark, tables_dir, "feed_lines")))
+    return table_create_if_absent(spark, flights, name, shared_dir(spark, "tables", name))
+
+
+def cancellation_report_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All cancellation reports from one pass over the stored flight table, which is built first if absent.
+
+    Every run writes its reports to a folder of its own, one part per report, and returns them.
+    """
+    reports = rates.report_set(ingest_flight_feeds(spark, tables_dir))
+    path = shared_dir(spark, "reports", f"cancellations_{input_tag(tables_dir)}", run_id())
+    reports.write.partitionBy("report").parquet(path)
+    return spark.read.schema(reports.schema).parquet(path).select(reports.columns)
+
+
 def flight_table_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column names, types and nullability of the written flight table."""
     return schema_report(ingest_flight_feeds(spark, tables_dir))

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from tarmac.operators import metrics as M
 from tarmac.operators import monitoring as O
 from tarmac.operators import requests as R
+from tarmac.operators.drift import feature_drift
+from tarmac.operators.sampling import add_hour_and_week, drop_incomplete
+from tarmac.plans.flights import FLIGHTS_SQL, load_flights
+from tarmac.schemas import CATEGORICAL_FEATURES, FEATURES, LABEL, NEGATIVE, NUMERIC_FEATURES, POSITIVE, TRAINING_COLUMNS
 from tarmac.session import input_tag, path_exists, shared_dir
 from tarmac.sources.feeds import read_table
-from tarmac.plans.flights import FLIGHTS_SQL
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
@@ -212,6 +215,43 @@ STREAM_REQUEST_REJECTS_SQL = (
     "WITH " + _PARSED_CTE + "SELECT request_id, deployment_crn, sent_ts, body, error FROM parsed WHERE error IS NOT NULL"
 )
 
+
+def _cells_sql(source: str, keep: str) -> str:
+    """One row per feature: a category as text, a number as a double."""
+    return " UNION ALL ".join(
+        f"SELECT {keep}, '{c}' AS feature, {f'CAST({c} AS VARCHAR)' if c in CATEGORICAL_FEATURES else 'NULL'} AS txt, "
+        f"{f'CAST({c} AS DOUBLE)' if c in NUMERIC_FEATURES else 'NULL'} AS num FROM {source}"
+        for c in FEATURES
+    )
+
+
+FEATURE_DRIFT_BY_DEPLOYMENT_SQL = (
+    "WITH "
+    + _PARSED_CTE
+    + f""", fl AS (SELECT *, CAST(trunc(CRS_DEP_TIME / 100) AS INTEGER) AS HOUR, CAST(weekofyear(FL_DATE) AS INTEGER) AS WEEK,
+              CASE WHEN CANCELLED = 1 THEN 100 WHEN CANCELLED = 0 THEN 3 END AS weight FROM ({FLIGHTS_SQL}) f),
+tr AS (SELECT * FROM fl WHERE weight IS NOT NULL AND {' AND '.join(f'{c} IS NOT NULL' for c in TRAINING_COLUMNS)}
+       AND NOT isnan(CRS_ELAPSED_TIME) AND NOT isnan(DISTANCE)),
+total AS (SELECT sum(weight) AS T FROM tr),
+rq2 AS (SELECT *, CAST(date_trunc('week', sent_ts) AS DATE) AS week_start FROM parsed WHERE error IS NULL),
+tc AS (SELECT feature, txt, num, sum(weight) AS w FROM ({_cells_sql('tr', 'weight')}) GROUP BY ALL),
+rc2 AS (SELECT deployment_crn, week_start, feature, txt, num, count(*) AS n FROM ({_cells_sql('rq2', 'deployment_crn, week_start')}) GROUP BY ALL),
+vals AS (SELECT DISTINCT feature, num FROM (SELECT feature, num FROM tc UNION ALL SELECT feature, num FROM rc2) WHERE num IS NOT NULL),
+bins AS (SELECT v.feature, v.num, CAST(least(9, 10 * coalesce(sum(t.w), 0) // (SELECT T FROM total)) AS VARCHAR) AS bin
+         FROM vals v LEFT JOIN tc t ON t.feature = v.feature AND t.num < v.num GROUP BY 1, 2),
+q AS (SELECT tc.feature, coalesce(txt, bin) AS bin, sum(w) / (SELECT T FROM total) AS q
+      FROM tc LEFT JOIN bins b ON b.feature = tc.feature AND b.num = tc.num GROUP BY 1, 2),
+g AS (SELECT deployment_crn, week_start, feature, sum(n)::BIGINT AS n_requests FROM rc2 GROUP BY 1, 2, 3),
+p AS (SELECT deployment_crn, week_start, r.feature, coalesce(txt, bin) AS bin, sum(n) AS n
+      FROM rc2 r LEFT JOIN bins b ON b.feature = r.feature AND b.num = r.num GROUP BY ALL),
+every AS (SELECT feature, bin FROM q UNION SELECT feature, bin FROM p),
+s AS (SELECT g.*, greatest(coalesce(p.n, 0) / n_requests, 0.0001) AS p, greatest(coalesce(q.q, 0), 0.0001) AS q
+      FROM g JOIN every e ON e.feature = g.feature LEFT JOIN q ON q.feature = e.feature AND q.bin = e.bin
+      LEFT JOIN p ON p.deployment_crn = g.deployment_crn AND p.week_start = g.week_start AND p.feature = g.feature AND p.bin = e.bin)
+SELECT deployment_crn, week_start, feature, n_requests, CASE WHEN (SELECT T FROM total) > 0 THEN sum((p - q) * ln(p / q)) END AS psi
+FROM s GROUP BY ALL"""
+)
+
 _FLAT_CTE = """
 flat AS (
   SELECT model_crn, deployment_crn, start_ts_ms, end_ts_ms,
@@ -394,11 +434,22 @@ def request_log_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def carrier_mix_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tarmac.plans.flights import load_flights
-
     return R.carrier_mix_drift(_parsed(spark, tables_dir), load_flights(spark, tables_dir))
 
 
+def feature_drift_by_deployment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each week's requests of a deployment are from the rows its model learned from.
+
+    The training table keeps every cancelled flight and three in a hundred others, so a flight
+    weighs 100 or 3, whatever the sample.
+    """
+    flights = drop_incomplete(add_hour_and_week(load_flights(spark, tables_dir)).select(*TRAINING_COLUMNS))
+    weight = F.when(F.col(LABEL) == POSITIVE, 100).when(F.col(LABEL) == NEGATIVE, 3).cast("long")
+    training = flights.withColumn("weight", weight).where("weight IS NOT NULL")
+    requests = R.parse_requests(read_table(spark, tables_dir, "scoring_requests"), keep=("sent_ts",)).where("error IS NULL")
+    return feature_drift(requests, training)
+
+
 def _store(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "metric_store")
 

@@ -153,8 +153,13 @@ METRIC_STORE_SCHEMA = T.StructType(
         T.StructField("metrics", S, True),
     ]
 )
+# Text files held line by line.
+FEED_LINES_SCHEMA = T.StructType(
+    [T.StructField("file_name", S, True), T.StructField("line_no", T.LongType(), True), T.StructField("line", S, True)]
+)
 
 TABLE_SCHEMAS = {
+    "feed_lines": FEED_LINES_SCHEMA,
     "legacy_feed": LEGACY_SCHEMA,
     "yearly_feed": YEARLY_SCHEMA,
     "scoring_requests": SCORING_REQUESTS_SCHEMA,
