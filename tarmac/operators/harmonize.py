@@ -141,12 +141,14 @@ def summarize_parse_failures(failures: DataFrame) -> DataFrame:
 def duplicate_groups(raw: DataFrame, feed: str) -> DataFrame:
     """Groups of identical raw rows with more than one member, per feed and year.
 
-    All raw columns take part in the comparison, nulls equal to nulls. Partial
-    aggregation collapses repeated rows before the shuffle.
+    All raw columns take part in the comparison, nulls equal to nulls. A hash of each
+    row is counted first, so only rows whose hash repeats are shuffled in full.
     """
     cols = [c for c in raw.columns if not c.startswith("_")]
+    hashed = raw.select(*cols, F.xxhash64(*cols).alias("_hash"))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash")
     groups = (
-        raw.select(*cols)
+        hashed.join(repeated, "_hash", "left_semi")
         .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("members"))
         .where(F.col("members") > 1)

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,12 +25,17 @@ from tarmac.schemas import CATEGORICAL_FEATURES, FEATURES, LABEL, NUMERIC_FEATUR
 
 @dataclass(frozen=True)
 class ModelParams:
-    """Boosted-tree settings: 100 trees of depth at most 6, step size 0.3."""
+    """Boosted-tree settings: 100 trees of depth at most 6, step size 0.3.
+
+    ``max_rows`` bounds the rows that a classifier is fitted on; of more rows, a sample of about
+    that size is taken. Encoding, scaling and evaluation always see all rows.
+    """
 
     max_iter: int = 100
     max_depth: int = 6
     step_size: float = 0.3
     seed: int = 17
+    max_rows: int = 5_000_000
 
     def tag(self) -> str:
         return f"gbt{self.max_iter}-d{self.max_depth}-s{self.step_size}-r{self.seed}"
@@ -96,15 +103,9 @@ def feature_scale_factors(training: DataFrame, levels: DataFrame) -> DataFrame:
     return indicator.unionByName(numeric)
 
 
-# Rows per partition of the assembled training data. Tree fitting runs several
-# Spark jobs per tree; fewer, fuller partitions keep the per-task overhead small,
-# while large training sets still spread over many tasks.
-ROWS_PER_PARTITION = 50_000
-
-
-def feature_stages() -> list:
-    """Encoding, assembly and scaling stages (everything before the classifier)."""
-    return build_pipeline().getStages()[:-1]
+# Tree fitting holds each row as one 4-byte number per feature column. Partitions are sized by
+# that, so a task needs the same memory however many levels the categories have.
+PARTITION_BYTES = 128 << 20
 
 
 def build_pipeline(params: ModelParams = ModelParams(), label: str = LABEL) -> Pipeline:
@@ -134,29 +135,59 @@ def model_input(df: DataFrame) -> DataFrame:
     return typed.na.drop(how="any", subset=list(FEATURES))
 
 
+def fit_classifier(encoding: PipelineModel, rows: DataFrame, classifier: Estimator, max_rows: int, label: str = LABEL) -> PipelineModel:
+    """Fits a classifier on encoded rows; the result holds the encoding too.
+
+    The encoded rows are cached for the duration of the fit, because fitting reads them many
+    times. Of more than ``max_rows`` a sample is taken: a row's own hash decides.
+    """
+    data = model_input(rows)
+    n = data.count()
+    if n > max_rows:
+        data = data.where(F.pmod(F.xxhash64(*data.columns), F.lit(n)) < max_rows)
+    encoded = encoding.transform(data).select("features", label)
+    width = sum(map(len, encoding.stages[0].labelsArray)) + len(NUMERIC_FEATURES)
+    encoded = encoded.repartition(min(n, max_rows) * width * 4 // PARTITION_BYTES + 1).persist()
+    try:
+        fitted = classifier.fit(encoded)
+    finally:
+        encoded.unpersist()
+    if isinstance(fitted, CrossValidatorModel):
+        fitted = fitted.bestModel
+    return PipelineModel(stages=[*encoding.stages, fitted])
+
+
 def fit(
     training_rows: DataFrame, params: ModelParams = ModelParams(), label: str = LABEL, levels_from: DataFrame | None = None
 ) -> PipelineModel:
     """Fits encoding and scaling, then the trees on the encoded rows, as one PipelineModel.
 
     The known categories are those of ``levels_from``, by default of the fitted rows.
-    The encoded rows are sized into partitions of about ``ROWS_PER_PARTITION`` and
-    cached for the duration of the fit, because boosting reads them once per tree
-    level.
     """
     stages = build_pipeline(params, label).getStages()
     data = model_input(training_rows)
     indexer = stages[0].fit(data if levels_from is None else model_input(levels_from))
     encoding = Pipeline(stages=[indexer, *stages[1:-1]]).fit(data)
-    encoded = encoding.transform(data).select("features", label)
-    n = encoded.count()
-    parts = max(1, min(-(-n // ROWS_PER_PARTITION), encoded.sparkSession.sparkContext.defaultParallelism * 4))
-    encoded = encoded.repartition(parts).persist()
-    try:
-        trees = stages[-1].fit(encoded)
-    finally:
-        encoded.unpersist()
-    return PipelineModel(stages=[*encoding.stages, trees])
+    return fit_classifier(encoding, training_rows, stages[-1], params.max_rows, label)
+
+
+def other_classifiers(params: ModelParams = ModelParams(), label: str = LABEL) -> dict[str, Estimator]:
+    """Candidates besides the boosted trees. The regression's strength is chosen by cross-validation."""
+    forest = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=50, maxDepth=params.max_depth, seed=params.seed)
+    regression = LogisticRegression(labelCol=label, featuresCol="features", maxIter=50)
+    strengths = ParamGridBuilder().addGrid(regression.regParam, [0.001, 0.01, 0.1]).build()
+    share = MulticlassClassificationEvaluator(labelCol=label, metricName="accuracy")
+    chosen = CrossValidator(estimator=regression, estimatorParamMaps=strengths, evaluator=share, numFolds=3, seed=params.seed, parallelism=3)
+    return {"random_forest": forest, "logistic_regression": chosen}
+
+
+def class_quality(scored: DataFrame, label: str = LABEL) -> DataFrame:
+    """One row: ``n_test``, accuracy, and precision and recall of class 1 (null where nothing is to be divided by)."""
+    hit, said, true = (F.col("prediction") == F.col(label)), F.col("prediction") == 1, F.col(label) == 1
+    counts = scored.agg(F.count(F.lit(1)).alias("n_test"), F.count_if(hit).alias("hits"), F.count_if(said & true).alias("found"),
+                        F.count_if(said).alias("said"), F.count_if(true).alias("true"))
+    share = lambda part, of: F.try_divide(F.col(part).cast("double"), F.col(of))
+    return counts.select("n_test", share("hits", "n_test").alias("accuracy"), share("found", "said").alias("precision"), share("found", "true").alias("recall"))
 
 
 def predict(model: PipelineModel, df: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -84,6 +84,32 @@ def attach_late_labels(log: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def first_predictions(log: DataFrame) -> DataFrame:
+    """``log_state`` without the request text.
+
+    The text only decides between first copies of a request that agree in everything else but
+    the prediction. It is read only if there are such copies, and only theirs is compared.
+    """
+    fields = [c for c in LOG_FIELDS if c not in ("input_data", "prediction")]
+    least, greatest = F.struct(*fields, "prediction"), F.struct(*fields, F.col("prediction").isNull().alias("none"), (-F.col("prediction")).alias("less"))
+    rows = log.groupBy("request_id").agg(F.min(least).alias("log"), F.min(greatest).alias("other"))
+    rows = materialize(rows.selectExpr("request_id", "log", "NOT log.prediction <=> -other.less AS open"), "first-predictions")
+    ties, rows_known = rows.where("open"), rows.where("NOT open").select("request_id", "log")
+    if ties.isEmpty():
+        return rows_known
+    texts = log_state(log.join(ties.select("request_id"), "request_id", "left_semi"))
+    return rows_known.unionByName(texts.withColumn("log", F.struct(*[f"log.{c}" for c in (*fields, "prediction")])))
+
+
+def judge_predictions(log: DataFrame, labels: DataFrame) -> DataFrame:
+    """``attach_late_labels`` for reports: the same rows without the request text."""
+    actual = _final_label()
+    return first_predictions(log).join(label_state(labels), "request_id", "left").select(
+        "request_id", "log.deployment_crn", "log.model_crn", "log.logged_ts", "log.prediction",
+        actual.cast("int").alias("actual_result"), "label_ts", (F.col("log.prediction") == actual).alias("correct"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Idempotent merge of new log rows and labels into a stored state.
 # ---------------------------------------------------------------------------
@@ -346,7 +372,7 @@ def label_coverage_by_day(attached: DataFrame) -> DataFrame:
 
 def positive_prediction_rate_by_day(log: DataFrame) -> DataFrame:
     """Share of predictions saying "cancelled", per deployment and UTC day, each request once."""
-    firsts = log_state(log).select("log.*")
+    firsts = first_predictions(log).select("log.*")
     return firsts.groupBy("deployment_crn", utc_date("logged_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_predictions"),
         F.avg(F.coalesce(F.col("prediction") == 1, F.lit(False)).cast("double")).alias("positive_rate"),

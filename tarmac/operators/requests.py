@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import INTEGER_PATTERN, strip_whitespace_sql, utc_date, whole_json_sql
+from tarmac.operators.sizing import materialize
 from tarmac.schemas import FEATURES
 
 # Request field order, shared by encoding and parsing (model order).
@@ -160,18 +161,19 @@ def carrier_mix_drift(parsed: DataFrame, flights: DataFrame) -> DataFrame:
     """Each carrier's share of valid requests against its share of historical flights."""
     req = parsed.where(F.col("error").isNull()).groupBy("OP_CARRIER").agg(F.count(F.lit(1)).alias("r"))
     fl = flights.where(F.col("OP_CARRIER").isNotNull()).groupBy("OP_CARRIER").agg(F.count(F.lit(1)).alias("f"))
-    everything = Window.partitionBy()
     both = req.join(fl, "OP_CARRIER", "full_outer").select(
         "OP_CARRIER",
         F.coalesce(F.col("r"), F.lit(0)).alias("r"),
         F.coalesce(F.col("f"), F.lit(0)).alias("f"),
     )
+    both = materialize(both, "carrier-counts")
+    all_r, all_f = (float(n or 0) for n in both.agg(F.sum("r"), F.sum("f")).first())
     shares = both.select(
         "OP_CARRIER",
-        F.coalesce(F.try_divide(F.col("r").cast("double"), F.sum("r").over(everything)), F.lit(0.0)).alias(
+        F.coalesce(F.try_divide(F.col("r").cast("double"), F.lit(all_r)), F.lit(0.0)).alias(
             "request_share"
         ),
-        F.coalesce(F.try_divide(F.col("f").cast("double"), F.sum("f").over(everything)), F.lit(0.0)).alias(
+        F.coalesce(F.try_divide(F.col("f").cast("double"), F.lit(all_f)), F.lit(0.0)).alias(
             "flight_share"
         ),
     )

@@ -8,11 +8,14 @@ repeatable only for the same partitioning.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from itertools import accumulate
+from random import Random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import hour_of_clock, iso_week
-from tarmac.operators.ordering import position_within
 from tarmac.operators.sizing import join_small
 from tarmac.schemas import FEATURES, LABEL, NEGATIVE, POSITIVE, TRAINING_COLUMNS
 
@@ -78,31 +81,22 @@ def train_test_split(df: DataFrame, test_fraction: float = 0.25, seed: int = 42,
     return df.withColumn("split", F.when(uniform(seed, key) < F.lit(test_fraction), "test").otherwise("train"))
 
 
-def draw_eval_batches(
-    training: DataFrame,
-    batches: int = 10,
-    size: int = 100,
-    seed: int = 11,
-    order: list[str] | None = None,
-) -> DataFrame:
+def draw_eval_batches(training: DataFrame, batches: int = 10, size: int = 100, seed: int = 11) -> DataFrame:
     """``batches * size`` independent uniform draws, with replacement, of training rows.
 
-    The training rows are numbered 1..N across tasks (no single-task window); each
-    (batch, slot) hashes to a number in 1..N. The draws table is bounded by the
-    parameters, so it is the side that may be broadcast; the training rows are
-    never shuffled to one place.
+    ``training`` is read from stored files, so each task has the same rows in the same order each
+    time. Counting the rows of each task numbers all of them without a sort: a drawn number is a
+    place in one task's rows. Only the counts and the drawn numbers pass through the driver.
     """
-    spark = training.sparkSession
-    order = order or list(training.columns)
-    numbered = position_within(training, [], order, "_row")
-    n = numbered.count()
-    total = batches * size
-    draws = spark.range(total).select(
-        (F.col("id") / F.lit(size)).cast("long").alias("batch"),
-        (F.col("id") % F.lit(size)).cast("int").alias("slot"),
-        (F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(max(n, 1))) + 1).alias("_row"),
-    )
-    if n == 0:
-        draws = draws.where(F.lit(False))
-    picked = join_small(numbered, draws, ["_row"])
-    return picked.select("batch", "slot", *FEATURES, LABEL)
+    numbered = training.select(*FEATURES, LABEL).withColumn("_row", F.monotonically_increasing_id())
+    counts = sorted(map(tuple, numbered.groupBy(F.shiftrightunsigned("_row", 33).alias("task")).count().collect()))
+    ends = list(accumulate(n for _, n in counts))
+    draws = []
+    if ends:
+        random = Random(seed)
+        for i in range(batches * size):
+            number = random.randrange(ends[-1])
+            at = bisect_right(ends, number)
+            draws.append((i // size, i % size, (counts[at][0] << 33) + number - (ends[at - 1] if at else 0)))
+    drawn = training.sparkSession.createDataFrame(draws, "batch long, slot int, _row long")
+    return join_small(numbered, drawn, ["_row"]).select("batch", "slot", *FEATURES, LABEL)

@@ -15,6 +15,7 @@ from tarmac.operators import monitoring as O
 from tarmac.operators import requests as R
 from tarmac.operators.drift import feature_drift
 from tarmac.operators.sampling import add_hour_and_week, drop_incomplete
+from tarmac.operators.sizing import materialize
 from tarmac.plans.flights import FLIGHTS_SQL, load_flights
 from tarmac.schemas import CATEGORICAL_FEATURES, FEATURES, LABEL, NEGATIVE, NUMERIC_FEATURES, POSITIVE, TRAINING_COLUMNS
 from tarmac.session import input_tag, path_exists, shared_dir
@@ -304,11 +305,11 @@ def _labels(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _attached(spark: SparkSession, d: str) -> DataFrame:
-    return O.attach_late_labels(_log(spark, d), _labels(spark, d))
+    return O.judge_predictions(_log(spark, d), _labels(spark, d))
 
 
 def attach_late_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _attached(spark, tables_dir)
+    return O.attach_late_labels(_log(spark, tables_dir), _labels(spark, tables_dir))
 
 
 def upsert_labelled_predictions(
@@ -334,31 +335,23 @@ def upsert_labelled_predictions(
     return table.read()
 
 
-def _batches_dir(spark: SparkSession, tables_dir: str) -> str:
-    return shared_dir(spark, "tables", f"batch_accuracy_{input_tag(tables_dir)}")
-
-
 def compute_batch_accuracy(
     spark: SparkSession, tables_dir: str, metrics_dir: str | None = None, batch_size: int = 100
 ) -> DataFrame:
-    """Computes batch accuracies, stores them (replacing the earlier table), appends one
-    metric record per batch to ``metrics_dir``, and returns the stored table."""
-    out = _batches_dir(spark, tables_dir)
-    batches = O.batch_accuracy(_attached(spark, tables_dir), batch_size)
-    batches.write.mode("overwrite").parquet(out)
-    stored = spark.read.parquet(out)
+    """Computes batch accuracies, stores them in a folder of this run, and returns the stored table.
+
+    One metric record per batch is appended to ``metrics_dir``, unless an equal one is there
+    already: a second run adds records only for batches that late rows or labels have changed.
+    """
+    stored = materialize(O.batch_accuracy(_attached(spark, tables_dir), batch_size), "batch_accuracy")
     metrics_dir = metrics_dir or shared_dir(spark, "metrics", f"batch_accuracy_{input_tag(tables_dir)}")
-    O.metric_records(stored).write.mode("append").json(metrics_dir)
+    records = O.metric_records(stored)
+    if path_exists(spark, metrics_dir):
+        records = materialize(records.subtract(spark.read.schema(records.schema).json(metrics_dir)), "new_metrics")
+    records.write.mode("append").json(metrics_dir)
     return stored
 
 
-def _stored_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = _batches_dir(spark, tables_dir)
-    if path_exists(spark, out + "/_SUCCESS"):
-        return spark.read.parquet(out)
-    return O.batch_accuracy(_attached(spark, tables_dir))
-
-
 def batch_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = compute_batch_accuracy(spark, tables_dir)
     return stored.drop("model_crn")

@@ -17,11 +17,10 @@ from tarmac.operators import requests as R
 from tarmac.operators import sampling as S
 from tarmac.operators.sizing import materialize
 from tarmac.plans.flights import load_flights
-from tarmac.plans.monitoring import retrain_decision_table
 from tarmac.schemas import CATEGORICAL_FEATURES, FEATURES, LABEL, TRAINING_COLUMNS
 from tarmac.session import files_tag, input_tag, path_exists, run_id, shared_dir
-from tarmac.sources.catalog import csv_sink
 from tarmac.sources.feeds import ROW_KEY, read_table
+from tarmac.streaming.store import BatchTable
 
 NEGATIVE_FRACTION = 0.03
 SAMPLE_SEED = 3
@@ -34,34 +33,26 @@ TEST_FRACTION = 0.25
 # ---------------------------------------------------------------------------
 
 
-def _training_path(spark: SparkSession, tables_dir: str) -> str:
-    return shared_dir(spark, "tables", f"training_{input_tag(tables_dir)}_{_feeds_tag(spark, tables_dir)}")
-
-
 def _feeds_tag(spark: SparkSession, tables_dir: str) -> str:
     """Changes with the feeds' files, so that tables and models of earlier feeds are not taken for current ones."""
     return files_tag(spark, f"{tables_dir}/yearly_feed.parquet", f"{tables_dir}/legacy_feed.parquet")
 
 
-def write_training_table(spark: SparkSession, tables_dir: str, csv_dir: str | None = None) -> DataFrame:
-    """Builds the training table, stores it as Parquet and exports it as CSV with a header,
-    replacing earlier output; returns the stored table (with its row key)."""
-    path = _training_path(spark, tables_dir)
+def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored training table of the present feeds (with its row key), built first when absent."""
+    name = f"training_{input_tag(tables_dir)}_{_feeds_tag(spark, tables_dir)}"
     flights = load_flights(spark, tables_dir, with_row_key=True)
     training = S.build_training_set(flights, NEGATIVE_FRACTION, SAMPLE_SEED, key=ROW_KEY)
-    training.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    csv_dir = csv_dir or shared_dir(spark, "exports", f"training_{input_tag(tables_dir)}_csv")
-    csv_sink(stored.drop(ROW_KEY), csv_dir)
-    return stored
+    table = BatchTable(spark, shared_dir(spark, "tables", name), training.schema)
+    table.add(0, training)
+    return table.read()
 
 
-def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored training table, built first when absent."""
-    path = _training_path(spark, tables_dir)
-    if path_exists(spark, path + "/_SUCCESS"):
-        return spark.read.parquet(path)
-    return write_training_table(spark, tables_dir)
+def export_training_table(spark: SparkSession, tables_dir: str) -> str:
+    """Exports the training table as CSV with a header to a new folder and returns its path."""
+    path = shared_dir(spark, "exports", f"training_{input_tag(tables_dir)}", run_id())
+    training_table(spark, tables_dir).drop(ROW_KEY).write.csv(path, header=True)
+    return path
 
 
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +61,9 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return write_training_table(spark, tables_dir).drop(ROW_KEY)
+    """The rebalanced training table, stored and exported as CSV."""
+    export_training_table(spark, tables_dir)
+    return training_table(spark, tables_dir).drop(ROW_KEY)
 
 
 def split_train_test(spark: SparkSession, tables_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
@@ -90,8 +83,7 @@ def feature_scale_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def draw_eval_batches(
     spark: SparkSession, tables_dir: str, batches: int = 10, size: int = 100, seed: int = 11
 ) -> DataFrame:
-    rows = training_rows(spark, tables_dir)
-    return S.draw_eval_batches(rows, batches, size, seed, order=[ROW_KEY, *TRAINING_COLUMNS])
+    return S.draw_eval_batches(training_rows(spark, tables_dir), batches, size, seed)
 
 
 def encode_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,10 +106,16 @@ def _complete(spark: SparkSession, path: str) -> bool:
 def training_fingerprint(rows: DataFrame) -> DataFrame:
     """Row count and an order-independent hash sum of the training rows: equal
     fingerprints mean the same bag of rows, so a model fitted on one fits the other."""
-    h = F.pmod(F.xxhash64(*[F.col(c) for c in TRAINING_COLUMNS]), F.lit(2_147_483_647)).cast("decimal(38,0)")
+    h = F.xxhash64(*TRAINING_COLUMNS).cast("decimal(38,0)")
     return rows.agg(F.count(F.lit(1)).alias("n_rows"), F.sum(h).cast("string").alias("hash_sum"))
 
 
+def stored_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The complete training rows with their ``split``, written once for all who read them."""
+    rows = training_rows(spark, tables_dir)
+    return materialize(S.train_test_split(rows, TEST_FRACTION, SPLIT_SEED, key=ROW_KEY), "split")
+
+
 def train_model(
     spark: SparkSession, tables_dir: str, params: MD.ModelParams = MD.ModelParams(), path: str | None = None
 ) -> tuple[PipelineModel, DataFrame]:
@@ -128,8 +126,7 @@ def train_model(
     evaluation read the same rows.
     """
     path = path or model_path(spark, tables_dir, params)
-    rows = training_rows(spark, tables_dir)
-    split = materialize(S.train_test_split(rows, TEST_FRACTION, SPLIT_SEED, key=ROW_KEY), "split")
+    split = stored_split(spark, tables_dir)
     fitted = MD.fit(split.where(F.col("split") == "train"), params, levels_from=split)
     fitted.write().overwrite().save(path + "/model")
     scored = MD.predict(fitted, split, keep=["split", LABEL])
@@ -251,53 +248,7 @@ def unseen_category_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in CATEGORICAL_FEATURES])
         ).alias("c")
-    ).select("c.feature", "c.value")
-    levels = category_levels(spark, tables_dir).select("feature", F.col("level").alias("value"))
-    unseen = cells.join(levels, ["feature", "value"], "left_anti")
-    return unseen.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n_requests"))
-
-
-# ---------------------------------------------------------------------------
-# Retraining.
-# ---------------------------------------------------------------------------
-
-
-def check_and_retrain(
-    spark: SparkSession, tables_dir: str, threshold: float = 0.6, params: MD.ModelParams = MD.ModelParams()
-) -> DataFrame:
-    """Reads the stored metrics, flags deployments whose latest accuracy is below
-    ``threshold``, and when any is flagged rebuilds the training set and runs the
-    training job for them.
-
-    The training job fits a new model unless the saved one was fitted on exactly
-    the rebuilt training rows (same fingerprint): refitting identical rows with the
-    same settings and seeds gives the same model. Returns one row per deployment
-    with a metric: the decision, and for flagged deployments the model folder,
-    whether it was refitted, and its test accuracy.
-    """
-    decisions = materialize(retrain_decision_table(spark, tables_dir, threshold), "decisions")
-    flagged = decisions.where(F.col("retrain")).limit(1).count() > 0
-    model_dir, refitted, test_accuracy = None, None, None
-    if flagged:
-        write_training_table(spark, tables_dir)
-        model_dir = model_path(spark, tables_dir, params)
-        refitted = not model_is_current(spark, model_dir)
-        if refitted:
-            train_model(spark, tables_dir, params, model_dir)
-        row = spark.read.parquet(model_dir + "/report").where(F.col("split") == "test").select("accuracy").first()
-        test_accuracy = row[0] if row else None
-    return decisions.select(
-        "deployment_crn",
-        "start_ts_ms",
-        "accuracy",
-        "retrain",
-        F.when(F.col("retrain"), F.lit(model_dir)).cast("string").alias("model_dir"),
-        F.when(F.col("retrain"), F.lit(refitted)).cast("boolean").alias("refitted"),
-        F.when(F.col("retrain"), F.lit(test_accuracy)).cast("double").alias("model_test_accuracy"),
     )
-
-
-def retrain_decision(spark: SparkSession, tables_dir: str, threshold: float = 0.6) -> DataFrame:
-    """Per deployment, whether its latest accuracy is below ``threshold``; starts the
-    training job for flagged deployments (see ``check_and_retrain``)."""
-    return check_and_retrain(spark, tables_dir, threshold).select("deployment_crn", "start_ts_ms", "accuracy", "retrain")
+    asked = cells.groupBy("c.feature", "c.value").agg(F.count(F.lit(1)).alias("n_requests"))
+    levels = category_levels(spark, tables_dir).select("feature", F.col("level").alias("value"))
+    return asked.join(levels, ["feature", "value"], "left_anti").select("feature", "value", "n_requests")
