@@ -9,7 +9,8 @@ page become plain blocks, cell after cell.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Generator, Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import zip_longest
@@ -42,8 +43,8 @@ _CLOSES = {
     "option": ("option",), "optgroup": ("option", "optgroup"), "body": ("head",),
 }
 _INSIDE = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",)}
-# Deeper elements become siblings, so that no page exhausts the stack.
-DEEPEST = 150
+# Stands for the edge of a block in preformatted text; pages can't hold this character.
+_EDGE = "\0"
 # Text in a cell is wrapped at this width if the table has columns after it; longer words stay whole.
 WIDEST_CELL = 80
 
@@ -68,7 +69,14 @@ def is_hidden(attributes: str) -> bool:
 def build_tree(page: str) -> Node:
     """Tree of the shown elements and texts of a page."""
     root = Node("html")
-    stack, at, unseen = [root], 0, 0
+    stack, at = [root], 0
+    # How many elements of each kind are open, so that a search starts only if it can end.
+    open_tags: Counter[str] = Counter()
+
+    def close(depth: int) -> None:
+        open_tags.subtract(n.tag for n in stack[depth:])
+        del stack[depth:]
+
     while at < len(page):
         token = _TOKEN.search(page, at)
         text = page[at : token.start() if token else len(page)]
@@ -80,9 +88,8 @@ def build_tree(page: str) -> Node:
         if not tag:
             continue
         if token[1]:
-            if any(n.tag == tag for n in stack[1:]):
-                while stack.pop().tag != tag:
-                    pass
+            if open_tags[tag] > 0:
+                close(next(d for d in range(len(stack) - 1, 0, -1) if stack[d].tag == tag))
             continue
         raw = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.I) if tag in RAW else None
         if raw:
@@ -93,18 +100,35 @@ def build_tree(page: str) -> Node:
             continue
         closes = _CLOSES.get(tag, ("p", "head") if tag in BLOCK else ())
         inside = _INSIDE.get(tag, ("table",))
-        for depth in range(len(stack) - 1, 0, -1):
+        for depth in range(len(stack) - 1, 0, -1) if any(open_tags[t] > 0 for t in closes) else ():
             if stack[depth].tag in inside:
                 break
             if stack[depth].tag in closes:
-                del stack[depth:]
+                close(depth)
         node = Node(tag, token[3])
         stack[-1].children.append(node)
-        if tag not in VOID and not token[3].endswith("/") and len(stack) < DEEPEST:
+        if tag not in VOID and not token[3].endswith("/"):
             stack.append(node)
+            open_tags[tag] += 1
     return root
 
 
+def unnested(steps: Generator) -> object:
+    """Result of a generator that yields further generators in place of calling itself.
+
+    They wait on a list and not on the interpreter's stack, so elements may be nested to any depth.
+    """
+    waiting, result = [steps], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as end:
+            waiting.pop()
+            result = end.value
+    return result
+
+
 class Layout:
     """Lines of text under construction."""
 
@@ -143,10 +167,34 @@ def _wrapped(line: str) -> list[str]:
 
 def _holds(node: Node, tags: tuple[str, ...]) -> bool:
     """Whether an element has one of the tags in it, outside of tables within."""
-    return any(isinstance(c, Node) and (c.tag in tags or c.tag != "table" and _holds(c, tags)) for c in node.children)
+    left = [node]
+    while left:
+        for child in left.pop().children:
+            if isinstance(child, Node):
+                if child.tag in tags:
+                    return True
+                if child.tag != "table":
+                    left.append(child)
+    return False
+
+
+def _preformatted(node: Node) -> str:
+    """Text of an element as it stands, whatever elements are in it."""
+    parts, left = [], [node]
+    while left:
+        part = left.pop()
+        if isinstance(part, str):
+            parts.append(part.replace(_EDGE, "") if part is not _EDGE else part)
+        elif part.tag == "br":
+            parts.append("\n")
+        elif part is node or part.tag not in UNSEEN and not is_hidden(part.attributes):
+            # A block inside begins and ends a line.
+            edge = [_EDGE] if part is not node and part.tag in BLOCK else []
+            left += [*edge, *reversed(part.children), *edge]
+    return re.sub(f"\n?{_EDGE}+\n?", "\n", "".join(parts)).strip("\n")
 
 
-def _sort_table(node: Node, rows: list[list[Node]], outside: list[Node | str], row: list[Node] | None = None) -> None:
+def _sort_table(node: Node, rows: list[list[Node]], outside: list[Node | str], row: list[Node] | None = None) -> Generator:
     """Adds the cells of a table to its rows, and what is shown but stands in no cell to ``outside``."""
     for child in node.children:
         if isinstance(child, str):
@@ -160,29 +208,33 @@ def _sort_table(node: Node, rows: list[list[Node]], outside: list[Node | str], r
         elif child.tag == "tr":
             rows.append(cells := [])
             outside.append(" ")
-            _sort_table(child, rows, outside, cells)
+            yield _sort_table(child, rows, outside, cells)
             row = None
         elif child.tag in ("tbody", "thead", "tfoot"):
-            _sort_table(child, rows, outside)
+            yield _sort_table(child, rows, outside)
             row = None
         elif _holds(child, ("tr", "td", "th")):
-            _sort_table(child, rows, outside, row)
+            yield _sort_table(child, rows, outside, row)
         else:
             outside.append(child)
 
 
-def _table(table: Node, out: Layout) -> None:
+def _table(table: Node, out: Layout) -> Generator:
     rows: list[list[Node]] = []
     outside: list[Node | str] = []
-    _sort_table(table, rows, outside)
+    yield _sort_table(table, rows, outside)
     # Like a browser, show what stands in no cell before the table.
     for part in outside:
         if isinstance(part, str):
             out.write(part)
         else:
-            _render(part, out)
+            yield _render(part, out)
     out.end_line()
-    cells = [[render(c).split("\n") for c in row] for row in rows]
+    cells = []
+    for row in rows:
+        cells.append([])
+        for cell in row:
+            cells[-1].append((yield _rendered(cell)).split("\n"))
     columns = max(map(len, cells), default=0)
     # Tables of one column, and those with blocks of text or tables in a cell, only arrange the page.
     if columns < 2 or any("" in c[1:] for row in cells for c in row) or any(_holds(c, ("table",)) for row in rows for c in row):
@@ -197,7 +249,7 @@ def _table(table: Node, out: Layout) -> None:
         out.place("  ".join(c.ljust(w) for c, w in zip(line, widths)) for line in zip_longest(*row, fillvalue=""))
 
 
-def _render(node: Node, out: Layout) -> None:
+def _render(node: Node, out: Layout) -> Generator:
     tag = node.tag
     if tag in UNSEEN or is_hidden(node.attributes):
         return
@@ -210,10 +262,12 @@ def _render(node: Node, out: Layout) -> None:
     if tag in BLOCK:
         out.end_line(blank=tag in SPACED and not (tag in ("ul", "ol") and out.indent))
     if tag == "pre":
-        text = "".join(c if isinstance(c, str) else render(c) for c in node.children)
-        out.lines += [out.indent + line.rstrip() for line in text.strip("\n").split("\n")]
+        for line in _preformatted(node).split("\n"):
+            lead = out.indent[: len(out.indent) - len(out.mark)] + out.mark
+            out.lines.append((lead + line).rstrip())
+            out.mark = ""
     elif tag == "table":
-        _table(node, out)
+        yield _table(node, out)
     else:
         before = out.indent
         start = _ORDERED_FROM.search(node.attributes) if tag == "ol" else None
@@ -226,21 +280,25 @@ def _render(node: Node, out: Layout) -> None:
                 number += 1
                 out.end_line()
                 out.indent, out.mark = before + " " * len(mark), mark
-                _render(child, out)
+                yield _render(child, out)
                 out.indent, out.mark = before, ""
             else:
-                _render(child, out)
+                yield _render(child, out)
     if tag in BLOCK:
         out.end_line(blank=tag in SPACED and not (tag in ("ul", "ol") and out.indent))
 
 
-def render(node: Node) -> str:
+def _rendered(node: Node) -> Generator:
     out = Layout()
-    _render(node, out)
+    yield _render(node, out)
     out.end_line()
     return "\n".join(out.lines).strip("\n")
 
 
+def render(node: Node) -> str:
+    return unnested(_rendered(node))
+
+
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 200):

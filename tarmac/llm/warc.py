@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -33,7 +34,7 @@ FIELDS = {
 LEAST_SHARED_BYTES = 1000
 READ_BYTES = 1 << 13
 
-CAPTURES = "archive string, position long, url string, date string, payload_bytes long, digest string"
+CAPTURES = "archive string, position long, rank long, date string, payload_bytes long, digest string"
 RECORDS = (
     "record_id string, record_type string, url string, date string, http_head string, "
     "payload_bytes long, payload_digest string, refers_to string"
@@ -70,7 +71,7 @@ def parse_arc(data: bytes) -> Iterator[ArcRecord]:
     """
     if data[:2] == b"\x1f\x8b":
         data = gzip.decompress(data)
-    at, version = 0, 1
+    at, version, first = 0, 1, True
     while at < len(data):
         if data[at : at + 1] in (b"\n", b"\r"):
             at += 1
@@ -78,7 +79,8 @@ def parse_arc(data: bytes) -> Iterator[ArcRecord]:
         end = data.find(b"\n", at)
         end = len(data) if end < 0 else end
         line = data[at:end].decode("utf-8", "replace").rstrip("\r")
-        description = line.startswith("filedesc://")
+        # Only the first record describes the archive; a later one with such an address is a capture.
+        description, first = first and line.startswith("filedesc://"), False
         names = FIELDS[1 if description and len(line.split(" ")) == 5 else 2 if description else version]
         values = line.rsplit(" ", len(names) - 1)
         if len(values) != len(names) or not values[-1].isdigit():
@@ -94,16 +96,24 @@ def parse_arc(data: bytes) -> Iterator[ArcRecord]:
         at = end + 1 + len(body)
 
 
-def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["archive", "position", "url", "date", "payload_bytes", "digest"]
-    for batch in batches:
-        for archive, content in zip(*(batch.column(c) for c in ("archive", "content"))):
-            rows = []
-            for record in parse_arc(content.as_py() or b""):
-                payload = record.http()[1]
-                rows.append((archive.as_py(), record.position, record.url, record.date, len(payload), hashlib.sha1(payload).hexdigest()))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+def _captures(rank_header: str | None):
+    """Task function: place, rank and payload digest of every record of an archive."""
+    names = [c.split()[0] for c in CAPTURES.split(", ")]
+    kinds = [pa.string() if c.endswith("string") else pa.int64() for c in CAPTURES.split(", ")]
+    ranked = re.compile(rf"(?:^|\r\n){re.escape(rank_header)}:[ \t]*([+-]?\d+)[ \t]*(?:\r\n|$)".encode(), re.I) if rank_header else None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for archive, content in zip(*(batch.column(c) for c in ("archive", "content"))):
+                rows = []
+                for record in parse_arc(content.as_py() or b""):
+                    head, payload = record.http()
+                    rank = ranked.search(head) if ranked else None
+                    rows.append((archive.as_py(), record.position, int(rank[1]) if rank else None, record.date, len(payload), hashlib.sha1(payload).hexdigest()))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+    return read
 
 
 def _member(headers: dict[str, object], block: bytes) -> bytes:
@@ -149,7 +159,8 @@ def _write(folder: str):
     """Task function: writes one WARC file per archive and returns its name and size."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = pafs.FileSystem.from_uri(folder)
+        # Spark's name for S3 is not known here.
+        files, root = pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
         files.create_dir(root, recursive=True)
         for batch in batches:
             for row in batch.to_pylist():
@@ -165,19 +176,22 @@ def _write(folder: str):
     return write
 
 
-def convert_archives(archives: DataFrame, folder: str | None = None, least_shared: int = LEAST_SHARED_BYTES) -> str:
+def convert_archives(
+    archives: DataFrame, folder: str | None = None, least_shared: int = LEAST_SHARED_BYTES, rank_header: str | None = None
+) -> str:
     """Writes every ARC archive (``archive``, its unique name, and ``content``) as a WARC file and returns the folder.
 
     Of captures with equal payloads of at least ``least_shared`` bytes, the latest is written
     as a response (ties: the last by archive and position) and the others as revisits that
-    refer to it. An empty or null archive becomes a file with only its description. The
+    refer to it. ``rank_header`` names a header of the captured responses whose number, a 64-bit
+    integer, comes before the date in telling which is the latest. An empty or null archive becomes a file with only its description. The
     folder, by default a new one in the shared folder, must be reachable by all executors.
     """
     spark = archives.sparkSession
     folder = folder or _uri(shared_dir(spark, "warc", run_id()))
-    captures = archives.select("archive", "content").mapInArrow(_captures, CAPTURES)
+    captures = archives.select("archive", "content").mapInArrow(_captures(rank_header), CAPTURES)
     captures = materialize(captures.filter(F.col("payload_bytes") >= least_shared), "captures")
-    place = F.struct("date", "archive", "position")
+    place = F.struct("rank", "date", "archive", "position")
     originals = captures.groupBy("digest").agg(F.max(place).alias("original"), F.count("*").alias("n")).filter("n > 1")
     revisits = (
         captures.join(originals, "digest")
@@ -244,3 +258,16 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
     return files.select("content").mapInArrow(_records, RECORDS)
+
+
+def original_keys(records: DataFrame, header: str) -> DataFrame:
+    """Adds two columns to ``records``: ``key``, the number in a header of the response, and ``original_key``.
+
+    The latter is the key of the record that a revisit refers to, null for all others.
+    """
+    keyed = materialize(records.withColumn("key", F.expr(f"try_cast(regexp_extract(http_head, '(?i)(?:^|\\\\r\\\\n){header}:[ \\\\t]*([+-]?[0-9]+)', 1) AS BIGINT)")), "warc-records")
+    # Most records refer to nothing and stay out of the join.
+    refers = F.col("refers_to").isNotNull()
+    originals = keyed.select(F.col("record_id").alias("refers_to"), F.col("key").alias("original_key"))
+    found = keyed.where(refers).join(originals, "refers_to", "left")
+    return found.unionByName(keyed.where(~refers).withColumn("original_key", F.lit(None).cast("long")))

@@ -177,7 +177,7 @@ def test_license_phrases(both):
 
 
 def test_a_changed_notice_is_still_found(spark):
-    notice = next(n for n in licenses.NOTICES if n.startswith("redistribution"))
+    notice = " ".join(ALNUM.findall(lower(licenses.PARAGRAPHS["bsd"][0])))
     text = "some words before " + notice.replace("without modification", "without any modification") + " and after"
     found = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
     assert (found.n_base, found.base_labels, found.labels) == (0, "", "bsd")

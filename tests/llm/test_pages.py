@@ -10,7 +10,7 @@ import pytest
 
 from tarmac.llm.html import build_tree, extract_text, render
 from tarmac.llm.urls import judge_urls
-from tarmac.llm.warc import convert_archives, parse_arc, read_archives
+from tarmac.llm.warc import convert_archives, original_keys, parse_arc, read_archives
 
 ENTRIES = [("com/", "allow", 0), ("example.com/en/", "block", 0), ("net/es/", "block", 0), ("bad.org", "block", 1), (None, "block", 1)]
 
@@ -79,6 +79,28 @@ def test_cells_keep_their_lines(page, text):
     assert text_of(page) == text
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<pre><code>if x:\n    <b>y</b>()\n\nz  = 1\n</code></pre>", "if x:\n    y()\n\nz  = 1"),
+        ("<pre>a<br>  b<span hidden>no</span><div>c</div>d</pre>e", "a\n  b\nc\nd\n\ne"),
+        ("<ul><li><pre>a\n b</pre><li>c</ul>", "- a\n   b\n\n- c"),
+        ("<table><tr><td><pre>a\n  b</pre><td>c</table>", "a    c\n  b"),
+    ],
+)
+def test_preformatted_text_keeps_lines_and_indent(page, text):
+    assert text_of(page) == text
+
+
+@pytest.mark.parametrize("depth", [160, 500, 20_000])
+def test_any_depth_keeps_layout_and_hides_what_is_hidden(depth):
+    inner = "<p hidden>SECRET</p><table><tr><td>a<td>b</table><pre><code>x\n y</code></pre>"
+    for tag in ("div", "b"):
+        assert text_of(f"<{tag}>" * depth + inner + f"</{tag}>" * depth + "end") == "a  b\n\nx\n y\n\nend"
+    assert text_of("<table><tr><td>" * min(depth, 500) + inner) == "a  b\n\nx\n y"
+    assert text_of("<div hidden>" + "<div>" * depth + "SECRET" + "</div>" * depth + "</div>shown") == "shown"
+
+
 @pytest.mark.parametrize("page", ["", "<", "<<a", "</p>", "a<b", "<table><td>x", "<div>" * 3000 + "x", "<a href='>" * 300])
 def test_broken_pages_are_rendered(page):
     assert isinstance(text_of(page), str)
@@ -115,6 +137,19 @@ def test_archive_round_trip(spark, version, pack):
         assert (rows[url].payload_bytes, rows[url].payload_digest) == (len(payload), hashlib.sha1(payload).hexdigest())
 
 
+def test_any_address_and_number_survives(spark):
+    """The largest number decides which of equal payloads is kept, whatever the dates say."""
+    largest = 2**63 - 1
+    captures = {n: f"filedesc://x {i}" for i, n in enumerate([largest, 5, -largest, 10**12, 0])}
+    head = b"HTTP/1.0 200 OK\r\nX-Other: 9\r\nPage: %d\r\n\r\n"
+    records = [(url, str(2000 + i), head % n + b"x" * 1000) for i, (n, url) in enumerate(captures.items())]
+    archives = spark.createDataFrame([("a", arc(1, records[:2])), ("b", arc(2, records[2:] + [("http://none/", "2020", b"HTTP/1.0 200 OK\r\n\r\n" + b"x" * 1000)]))], "archive string, content binary")
+    found = original_keys(read_archives(spark, convert_archives(archives, rank_header="Page")), "page").collect()
+    assert {r.key: (r.url, r.record_type, r.original_key) for r in found} == {
+        n: (url, "response" if n == largest else "revisit", None if n == largest else largest) for n, url in captures.items()
+    } | {None: ("http://none/", "revisit", largest)}
+
+
 def test_damaged_archives_are_refused():
     data = arc(1, [("http://a/", "1999", b"12345")])
     for broken in (data[:-2], data + b"\nnot a header\n"):
