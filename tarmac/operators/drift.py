@@ -1,8 +1,8 @@
-"""Drift of request features against the rows that a model learned from."""
+"""Drift of request features, and what it does to accuracy."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import utc_date
@@ -74,3 +74,33 @@ def feature_drift(requests: DataFrame, training: DataFrame) -> DataFrame:
     found = met.groupBy(*group, "n_requests").agg(F.sum(F.expr(f"{_index('p', 'q')} - {_index(0, 'q')}")).alias("met"))
     psi = F.when(F.lit(bool(total)), F.col("met") + F.coalesce("unmet", F.lit(0.0)))
     return found.join(F.broadcast(unmet), "feature", "left").select(*group, "n_requests", psi.alias("psi"))
+
+
+def accuracy_change_causes(judged: DataFrame) -> DataFrame:
+    """Splits each deployment's change in accuracy from month to month by the values of each feature.
+
+    ``judged`` has one row per labelled request: ``deployment_crn``, ``logged_ts``, whether the
+    prediction was ``right``, and the features. A month is compared with the deployment's latest
+    earlier one that has rows. ``traffic_effect`` is what changed shares of the values did to
+    accuracy, ``model_effect`` what changed accuracy on them did; they add up to the whole change.
+    A value that one month lacks takes its accuracy from the other.
+    """
+    dated = judged.withColumn("month", F.trunc(utc_date("logged_ts"), "month"))
+    counts = _cells(dated, "deployment_crn", "month", "right").groupBy("deployment_crn", "month", "feature", "text", "number")
+    counts = materialize(counts.agg(F.count(F.lit(1)).alias("n"), F.count_if("right").alias("hits")), "monthly-values")
+    in_order = Window.partitionBy("deployment_crn").orderBy("month")
+    months = counts.where(F.col("feature") == FEATURES[0]).groupBy("deployment_crn", "month").agg(F.sum("n").alias("n_now"))
+    months = materialize(months.select("*", F.lead("month").over(in_order).alias("next"), F.lag("n_now").over(in_order).alias("n_before")), "months")
+
+    # Each month's counts serve twice: as those of the month, and as the earlier ones of the next.
+    group = ["deployment_crn", "month", "feature", "text", "number"]
+    now = counts.select(*group, F.lit(0).alias("n0"), F.lit(0).alias("h0"), F.col("n").alias("n1"), F.col("hits").alias("h1"))
+    earlier = join_small(counts, months.select("deployment_crn", "month", "next"), ["deployment_crn", "month"]).where("next IS NOT NULL")
+    earlier = earlier.withColumn("month", F.col("next")).select(*group, F.col("n").alias("n0"), F.col("hits").alias("h0"), F.lit(0).alias("n1"), F.lit(0).alias("h1"))
+    both = now.unionByName(earlier).groupBy(*group).agg(*[F.sum(c).cast("double").alias(c) for c in ("n0", "h0", "n1", "h1")])
+    both = join_small(both, months.where("n_before IS NOT NULL").select("deployment_crn", "month", "n_before", "n_now"), ["deployment_crn", "month"])
+    rates = both.selectExpr("*", "n0 / n_before AS p0", "n1 / n_now AS p1", "coalesce(try_divide(h0, n0), h1 / n1) AS a0", "coalesce(try_divide(h1, n1), h0 / n0) AS a1")
+    return rates.groupBy("deployment_crn", "month", "feature").agg(
+        F.expr("sum(h0) / sum(n0)").alias("accuracy_before"), F.expr("sum(h1) / sum(n1)").alias("accuracy_now"),
+        F.expr("sum((p1 - p0) * (a0 + a1) / 2)").alias("traffic_effect"), F.expr("sum((a1 - a0) * (p0 + p1) / 2)").alias("model_effect"),
+    )

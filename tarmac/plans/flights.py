@@ -7,14 +7,18 @@ over views named after the raw tables; the tests compare both.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import harmonize, profiling, rates
-from tarmac.session import files_tag, input_tag, run_id, shared_dir
+from tarmac.operators import harmonize, history, profiling, rates
+from tarmac.session import files_tag, input_tag, list_children, run_id, shared_dir
 from tarmac.sources.catalog import schema_report, table_create_if_absent
 from tarmac.sources.feeds import read_legacy_feed, read_table, read_yearly_feed
-from tarmac.sources.lines import parse_feed_lines
+from tarmac.sources.lines import parse_feed_lines, parse_yearly_files
+from tarmac.streaming.store import BatchTable
 
 # ---------------------------------------------------------------------------
 # Reference SQL for the flight table (DuckDB dialect).
@@ -228,6 +232,23 @@ PARTITION_FLIGHT_TABLE_BY_YEAR_SQL = (
     _WITH_FLIGHTS + "SELECT CAST(year(FL_DATE) AS INTEGER) AS year, count(*)::BIGINT AS n_rows FROM flights GROUP BY 1"
 )
 
+FLIGHT_HISTORY_FEATURES_SQL = (
+    _WITH_FLIGHTS
+    + f""", keyed AS (SELECT *, {_ROUTE_SQL} AS route FROM flights)
+"""
+    + "".join(
+        f""", {name} AS (SELECT d.FL_DATE, d.k, count_if(h.CANCELLED IS NOT DISTINCT FROM 1)::DOUBLE / count(*) AS rate
+  FROM (SELECT DISTINCT FL_DATE, {key} AS k FROM keyed) d
+  JOIN keyed h ON h.{key} = d.k AND h.FL_DATE >= d.FL_DATE - 28 AND h.FL_DATE < d.FL_DATE GROUP BY 1, 2)
+"""
+        for name, key in (("carriers", "OP_CARRIER"), ("origins", "ORIGIN"), ("routes", "route"))
+    )
+    + """SELECT f.FL_DATE, OP_CARRIER, OP_CARRIER_FL_NUM, ORIGIN, DEST, CRS_DEP_TIME, CRS_ARR_TIME, CANCELLED, CRS_ELAPSED_TIME, DISTANCE,
+       CAST(trunc(CRS_DEP_TIME / 100) AS INTEGER) AS HOUR, CAST(weekofyear(f.FL_DATE) AS INTEGER) AS WEEK,
+       c.rate AS carrier_rate, o.rate AS origin_rate, r.rate AS route_rate
+FROM keyed f LEFT JOIN carriers c ON c.FL_DATE = f.FL_DATE AND c.k = OP_CARRIER
+LEFT JOIN origins o ON o.FL_DATE = f.FL_DATE AND o.k = ORIGIN LEFT JOIN routes r ON r.FL_DATE = f.FL_DATE AND r.k = route"""
+)
 _REPORTS = {
     "carrier": (RATE_BY_CARRIER_SQL, "OP_CARRIER"), "year": (RATE_BY_YEAR_SQL, "year"),
     "week": (RATE_BY_WEEK_SQL, "week"), "route": (RATE_BY_ROUTE_SQL, "route"),
@@ -260,6 +281,11 @@ def load_flights(spark: SparkSession, tables_dir: str, with_row_key: bool = Fals
     )
 
 
+def feeds_tag(spark: SparkSession, tables_dir: str) -> str:
+    """Changes with the feeds' files, so that tables and models of earlier feeds are not taken for current ones."""
+    return files_tag(spark, f"{tables_dir}/yearly_feed.parquet", f"{tables_dir}/legacy_feed.parquet")
+
+
 def flight_table_name(tables_dir: str) -> str:
     return f"flights_{input_tag(tables_dir)}"
 
@@ -300,6 +326,36 @@ def ingest_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_create_if_absent(spark, flights, name, shared_dir(spark, "tables", name))
 
 
+def reload_flight_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replaces the years of the stored flight table that new yearly files bring, and returns the whole table.
+
+    Every delivery is stored beside what was there, and of each year the newest delivery counts.
+    So other years are neither read nor written, a result taken earlier stays readable, and
+    loading a delivery again leaves the table's content as it is.
+    """
+    name = f"flights_by_delivery_{input_tag(tables_dir)}_{feeds_tag(spark, tables_dir)}"
+    flights = load_flights(spark, tables_dir).withColumn("year", F.year("FL_DATE"))
+    table = BatchTable(spark, shared_dir(spark, "tables", name), flights.schema, ["year"])
+    table.add(0, flights)
+    delivered = harmonize.harmonize_yearly(parse_yearly_files(read_table(spark, tables_dir, "feed_lines")), carry=("year",))
+    table.add(table.next_batch(), delivered.repartition("year", F.pmod(F.hash("ORIGIN", "FL_DATE"), F.lit(8))))
+    return newest_years(table).drop("year")
+
+
+def newest_years(table: BatchTable) -> DataFrame:
+    """Of each year, the rows of the last batch that has any; rows without a year all stay."""
+    parts, replaced = [], set()
+    for span in reversed(table.spans()):
+        parts.append(table.read(only=span.last).where(F.col("year").isNull() | ~F.col("year").isin(sorted(replaced))))
+        folders = list_children(table.spark, f"{table.path}/{span.folder}")
+        replaced |= {int(f[5:]) for f in folders if re.fullmatch("year=-?[0-9]+", f)}
+    return reduce(DataFrame.unionByName, parts)
+
+
+def flight_history_features(spark: SparkSession, tables_dir: str, days: int = 28) -> DataFrame:
+    return history.flight_history_features(load_flights(spark, tables_dir), days)
+
+
 def cancellation_report_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All cancellation reports from one pass over the stored flight table, which is built first if absent.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import metrics as M
 from tarmac.operators import monitoring as O
 from tarmac.operators import requests as R
+from tarmac.operators.drift import accuracy_change_causes as monthly_causes
 from tarmac.operators.drift import feature_drift
 from tarmac.operators.sampling import add_hour_and_week, drop_incomplete
 from tarmac.operators.sizing import materialize
@@ -253,6 +254,27 @@ SELECT deployment_crn, week_start, feature, n_requests, CASE WHEN (SELECT T FROM
 FROM s GROUP BY ALL"""
 )
 
+ACCURACY_CHANGE_CAUSES_SQL = (
+    "WITH "
+    + _ATTACHED_CTE
+    + ", "
+    + _PARSED_CTE.replace("FROM scoring_requests", "FROM (SELECT *, logged_ts AS sent_ts, input_data AS body FROM attached WHERE actual_result IS NOT NULL)")
+    + f""", j AS (SELECT p.*, date_trunc('month', sent_ts)::DATE AS month, coalesce(a.correct, false)::INTEGER AS hit
+  FROM parsed p JOIN attached a USING (request_id) WHERE error IS NULL),
+c AS (SELECT deployment_crn, month, feature, coalesce(txt, num::VARCHAR) AS v, count(*) AS n, sum(hit) AS h
+      FROM ({_cells_sql('j', 'deployment_crn, month, hit')}) GROUP BY ALL),
+m AS (SELECT deployment_crn, month, count(*) AS n, avg(hit) AS accuracy FROM j GROUP BY 1, 2),
+pairs AS (SELECT *, lag(month) OVER w AS earlier, lag(n) OVER w AS n0, lag(accuracy) OVER w AS accuracy0
+          FROM m WINDOW w AS (PARTITION BY deployment_crn ORDER BY month) QUALIFY earlier IS NOT NULL),
+vals AS (SELECT DISTINCT p.deployment_crn, p.month, p.earlier, p.n0, p.n AS n1, accuracy0, accuracy, feature, v
+         FROM pairs p JOIN c ON c.deployment_crn = p.deployment_crn AND c.month IN (p.month, p.earlier)),
+r AS (SELECT x.*, coalesce(b.n, 0) / n0 AS p0, coalesce(a.n, 0) / n1 AS p1, coalesce(b.h / b.n, a.h / a.n) AS a0, coalesce(a.h / a.n, b.h / b.n) AS a1
+      FROM vals x LEFT JOIN c a ON a.deployment_crn = x.deployment_crn AND a.month = x.month AND a.feature = x.feature AND a.v = x.v
+      LEFT JOIN c b ON b.deployment_crn = x.deployment_crn AND b.month = x.earlier AND b.feature = x.feature AND b.v = x.v)
+SELECT deployment_crn, month, feature, accuracy0 AS accuracy_before, accuracy AS accuracy_now,
+       sum((p1 - p0) * (a0 + a1) / 2) AS traffic_effect, sum((a1 - a0) * (p0 + p1) / 2) AS model_effect FROM r GROUP BY ALL"""
+)
+
 _FLAT_CTE = """
 flat AS (
   SELECT model_crn, deployment_crn, start_ts_ms, end_ts_ms,
@@ -443,6 +465,18 @@ def feature_drift_by_deployment(spark: SparkSession, tables_dir: str) -> DataFra
     return feature_drift(requests, training)
 
 
+def replayable_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged requests with a label and a valid body: their features, the ``deployed`` model's prediction and the label."""
+    labelled = attach_late_labels(spark, tables_dir).where("actual_result IS NOT NULL").withColumnsRenamed({"input_data": "body", "prediction": "deployed"})
+    return materialize(R.parse_requests(labelled, keep=("logged_ts", "deployed", "actual_result")).where("error IS NULL"), "replayable")
+
+
+def accuracy_change_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a deployment's accuracy changed with its traffic or with how well the model does on it."""
+    right = F.coalesce(F.col("deployed") == F.col("actual_result"), F.lit(False))
+    return monthly_causes(replayable_requests(spark, tables_dir).withColumn("right", right))
+
+
 def _store(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "metric_store")
 

@@ -16,9 +16,9 @@ from tarmac.operators import model as MD
 from tarmac.operators import requests as R
 from tarmac.operators import sampling as S
 from tarmac.operators.sizing import materialize
-from tarmac.plans.flights import load_flights
+from tarmac.plans.flights import feeds_tag, load_flights
 from tarmac.schemas import CATEGORICAL_FEATURES, FEATURES, LABEL, TRAINING_COLUMNS
-from tarmac.session import files_tag, input_tag, path_exists, run_id, shared_dir
+from tarmac.session import input_tag, path_exists, run_id, shared_dir
 from tarmac.sources.feeds import ROW_KEY, read_table
 from tarmac.streaming.store import BatchTable
 
@@ -33,14 +33,9 @@ TEST_FRACTION = 0.25
 # ---------------------------------------------------------------------------
 
 
-def _feeds_tag(spark: SparkSession, tables_dir: str) -> str:
-    """Changes with the feeds' files, so that tables and models of earlier feeds are not taken for current ones."""
-    return files_tag(spark, f"{tables_dir}/yearly_feed.parquet", f"{tables_dir}/legacy_feed.parquet")
-
-
 def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored training table of the present feeds (with its row key), built first when absent."""
-    name = f"training_{input_tag(tables_dir)}_{_feeds_tag(spark, tables_dir)}"
+    name = f"training_{input_tag(tables_dir)}_{feeds_tag(spark, tables_dir)}"
     flights = load_flights(spark, tables_dir, with_row_key=True)
     training = S.build_training_set(flights, NEGATIVE_FRACTION, SAMPLE_SEED, key=ROW_KEY)
     table = BatchTable(spark, shared_dir(spark, "tables", name), training.schema)
@@ -96,7 +91,7 @@ def encode_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_path(spark: SparkSession, tables_dir: str, params: MD.ModelParams = MD.ModelParams()) -> str:
-    return shared_dir(spark, "models", f"cancellation_{input_tag(tables_dir)}_{_feeds_tag(spark, tables_dir)}_{params.tag()}")
+    return shared_dir(spark, "models", f"cancellation_{input_tag(tables_dir)}_{feeds_tag(spark, tables_dir)}_{params.tag()}")
 
 
 def _complete(spark: SparkSession, path: str) -> bool:

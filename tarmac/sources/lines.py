@@ -21,13 +21,13 @@ DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _FIELDS = """CASE WHEN instr(line, '"') = 0 THEN split(line, ',', -1) ELSE regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1) END"""
 
 
-def parse_lines(lines: DataFrame, schema: T.StructType, missing: Sequence[str] = ("",)) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: T.StructType, missing: Sequence[str] = ("",), keep: Sequence[str] = ()) -> DataFrame:
     """Rows of ``schema`` from lines of comma-separated text (column ``line``), by position.
 
     Commas inside double quotes belong to the field, the quotes don't. Texts listed in
     ``missing`` are null. A column of numbers takes a number, one of dates a date such as
     2013-05-31; other text there is null. Every line gives one row, repeated lines too, except
-    null and blank ones.
+    null and blank ones. Columns of ``lines`` named in ``keep`` stay.
     """
     nulls = ", ".join(f"'{text}'" for text in missing)
     columns = []
@@ -36,7 +36,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType, missing: Sequence[str] =
         # Quotes around the field go; doubled ones inside stand for one.
         text = f"IF({text} LIKE '\"%\"' AND length({text}) > 1, replace(substring({text}, 2, length({text}) - 2), '\"\"', '\"'), {text})"
         columns.append(f"IF({text} IN ({nulls}), NULL, {text}) AS {field.name}")
-    texts = lines.where(F.col("line").rlike(r"\S")).selectExpr(f"{_FIELDS} AS fields").selectExpr(*columns)
+    texts = lines.where(F.col("line").rlike(r"\S")).selectExpr(*keep, f"{_FIELDS} AS fields").selectExpr(*keep, *columns)
 
     def typed(field: T.StructField) -> str:
         if isinstance(field.dataType, T.DoubleType):
@@ -45,7 +45,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType, missing: Sequence[str] =
             return f"IF({field.name} RLIKE '{DATE}', try_cast({field.name} AS DATE), NULL) AS {field.name}"
         return field.name
 
-    return texts.selectExpr(*map(typed, schema.fields))
+    return texts.selectExpr(*map(typed, schema.fields), *keep)
 
 
 def parse_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -57,3 +57,10 @@ def parse_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     body = lines.where(F.col("line_no") > 1)
     legacy, yearly = (body.where(F.col("file_name").startswith(f"{folder}/")) for folder in ("legacy", "yearly"))
     return parse_lines(legacy, LEGACY_SCHEMA), parse_lines(yearly, YEARLY_SCHEMA, ("", "NA"))
+
+
+def parse_yearly_files(lines: DataFrame) -> DataFrame:
+    """Rows of the yearly files with the ``year`` that their file's name begins with; other files are left out."""
+    year = F.regexp_extract("file_name", "^yearly/([0-9]{4})", 1)
+    named = lines.where("line_no > 1").withColumn("year", F.when(year != "", year.cast("int"))).where("year IS NOT NULL")
+    return parse_lines(named, YEARLY_SCHEMA, ("", "NA"), keep=["year"])

@@ -7,6 +7,8 @@ import datetime as dt
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tarmac.operators.harmonize import harmonize_feeds
 from tarmac.plans import flights as FL
 from tarmac.schemas import LEGACY_SCHEMA, YEARLY_SCHEMA
@@ -74,3 +76,17 @@ def test_headers_and_other_files_are_left_out(spark):
     legacy, yearly = parse_feed_lines(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
     assert {(r.month, r.dayofmonth) for r in legacy.collect()} == {(None, 3.0), (7.0, None)}
     assert [(str(r.FL_DATE), r.OP_CARRIER) for r in yearly.collect()] == [("2013-05-31", None)]
+
+
+def test_delivered_years_replace_only_themselves(spark, sf0001):
+    first = FL.reload_flight_years(spark, sf0001)
+    lines = read_table(spark, sf0001, "feed_lines")
+    delivered, expected = Counter(), Counter()
+    for year in {r.y for r in lines.selectExpr("regexp_extract(file_name, '^yearly/([0-9]{4})', 1) AS y").distinct().collect()} - {""}:
+        new = harmonize_feeds(*parse_feed_lines(lines.where(F.col("file_name").startswith(f"yearly/{year}"))))
+        delivered[int(year)] = new.count()
+        expected += Counter(map(tuple, new.collect()))
+    assert all(delivered.values())
+    expected += Counter(map(tuple, FL.load_flights(spark, sf0001).where(F.col("FL_DATE").isNull() | ~F.year("FL_DATE").isin(list(delivered))).collect()))
+    again = FL.reload_flight_years(spark, sf0001)
+    assert Counter(map(tuple, first.collect())) == expected == Counter(map(tuple, again.collect()))

@@ -12,7 +12,7 @@ from tarmac.operators import model as MD
 from tarmac.plans import monitoring as MO
 from tarmac.plans import retraining as RE
 from tarmac.plans import training as TR
-from tarmac.schemas import FEATURES, METRIC_STORE_SCHEMA
+from tarmac.schemas import FEATURES, METRIC_STORE_SCHEMA, TRAINING_COLUMNS
 from tarmac.sources.feeds import read_table
 
 SMALL = MD.ModelParams(max_iter=4, max_depth=3)
@@ -131,3 +131,51 @@ def test_a_fit_sees_a_bounded_number_of_rows(spark, tables, monkeypatch):
     rows = TR.training_rows(spark, tables)
     MD.fit(rows, MD.ModelParams(max_rows=50))
     assert 20 < fitted[0] < 90 < rows.count()
+
+
+def test_calibration_is_the_best_rising_fit(spark):
+    # Made-up scores; few enough to try every way of cutting them into ranges.
+    rows = [(s / 20, float(hash((s * 7919) % 13) % 5 < 1 + s // 5)) for s in range(11) for _ in range(1 + s % 3)]
+    got = [tuple(r) for r in RE.calibration(spark.createDataFrame(rows, "probability double, CANCELLED double").repartition(4)).orderBy("score_from").collect()]
+    scores = sorted({s for s, _ in rows})
+
+    def fit(cuts):
+        pools, loss = [], 0.0
+        for low, high in zip([0, *cuts], [*cuts, len(scores)]):
+            inside = [(c, 3 if c else 100) for s, c in rows if s in scores[low:high]]
+            chance = sum(c * w for c, w in inside) / sum(w for _, w in inside)
+            loss += sum(w * (chance - c) ** 2 for c, w in inside)
+            pools.append((scores[low], scores[high - 1], chance, sum(c == 1 for c, _ in inside), sum(c == 0 for c, _ in inside)))
+        return (loss if all(a[2] < b[2] for a, b in zip(pools, pools[1:])) else float("inf")), pools
+
+    cuts = [[i for i in range(1, len(scores)) if bits >> i & 1] for bits in range(0, 2 ** len(scores), 2)]
+    best = min(map(fit, cuts), key=lambda f: f[0])[1]
+    assert [r[:2] + r[3:] for r in got] == [b[:2] + b[3:] for b in best] and [r[2] for r in got] == pytest.approx([b[2] for b in best])
+
+
+def test_calibration_covers_the_test_rows(spark, tables):
+    rows = RE.calibrate_cancel_probability(spark, tables, SMALL).orderBy("score_from").collect()
+    assert sum(r.n_cancelled + r.n_normal for r in rows) == TR.stored_split(spark, tables).where("split = 'test'").count()
+    assert all(a.score_to < b.score_from and a.chance < b.chance for a, b in zip(rows, rows[1:]))
+
+
+def test_backtest_sees_every_flight_of_the_latest_year(spark, tables):
+    rows = RE.backtest_latest_year(spark, tables, SMALL).collect()
+    flights = TR._flights_for_scoring(spark, tables).where("CANCELLED IN (0, 1)").na.drop(subset=[*TRAINING_COLUMNS])
+    expected = flights.where("year(FL_DATE) = 2018").groupBy(F.trunc("FL_DATE", "month").alias("m")).agg(F.count("*"), F.expr("count_if(CANCELLED = 1)"))
+    assert {tuple(r)[:3] for r in rows} == set(map(tuple, expected.collect()))
+    assert all((r.recall is None) == (r.n_cancelled == 0) and 0 <= r.false_alarm_rate <= 1 for r in rows)
+
+
+def test_live_outcomes_are_split_by_time(spark, tables):
+    rows = {r.deployment_crn: r for r in RE.retrain_on_live_outcomes(spark, tables, SMALL).collect()}
+    live = {}
+    for r in MO.replayable_requests(spark, tables).collect():
+        live.setdefault(r.deployment_crn, []).append((r.logged_ts, r.request_id, r.deployed == r.actual_result))
+    assert rows.keys() == live.keys()
+    for deployment, requests in live.items():
+        n, row = len(requests), rows[deployment]
+        last = sorted(requests)[n - n // 4 :]
+        assert (row.n_train, row.n_test) == (n - n // 4, n // 4)
+        assert row.deployed_accuracy == (pytest.approx(sum(r[2] for r in last) / len(last)) if last else None)
+        assert row.train_accuracy >= row.baseline_accuracy - 0.02
