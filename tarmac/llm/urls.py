@@ -22,11 +22,17 @@ def split_url(url: str) -> dict[str, str]:
     return {"host": f"translate({host}, '{upper}', '{lower}')", "path": f"regexp_extract({rest}, '^[^/?#]*([^?#]*)', 1)"}
 
 
-def _lookup_keys() -> str:
-    """SQL for all keys under which an address may be listed: parent domains times leading paths."""
-    names = "transform(sequence(1, size(split(host, '[.]'))), i -> array_join(slice(split(host, '[.]'), i, 1000000), '.'))"
-    folders = "transform(sequence(0, size(split(path, '/')) - 1), i -> IF(i = 0, '', array_join(slice(split(path, '/'), 1, i), '/') || '/'))"
-    return f"array_distinct(flatten(transform({names}, n -> transform(array_append({folders}, path), p -> n || p))))"
+def _lookup_keys(domains: int, folders: int, length: int) -> str:
+    """SQL for all keys under which an address may be listed: parent domains times leading paths.
+
+    Keys of more domains, folders or characters than any listed entry has are not made, so a very
+    long address costs no more than another.
+    """
+    split_host = "split(host, '[.]')"
+    names = f"transform(sequence(greatest(1, size({split_host}) - {domains - 1}), size({split_host})), i -> array_join(slice({split_host}, i, {domains}), '.'))"
+    leading = f"transform(sequence(0, least(size(split(path, '/')) - 1, {folders})), i -> IF(i = 0, '', array_join(slice(split(path, '/'), 1, i), '/') || '/'))"
+    paths = f"IF(length(path) <= {length}, array_append({leading}, path), {leading})"
+    return f"array_distinct(flatten(transform({names}, n -> transform({paths}, p -> n || p))))"
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, default: str = "allow", url: str = "url") -> DataFrame:
@@ -44,7 +50,10 @@ def judge_urls(pages: DataFrame, listed: DataFrame, default: str = "allow", url:
     parts = split_url(f"`{url}`")
     pages = given.select("*", *(F.expr(e).alias(c) for c, e in parts.items()))
     entries = listed.select(F.col("entry").alias("key"), "verdict", "rank").filter("key IS NOT NULL").distinct()
-    keys = pages.select("host", "path").distinct().selectExpr("host", "path", f"explode({_lookup_keys()}) AS key")
+    longest = entries.agg(
+        F.expr("max(size(split(split(key, '/')[0], '[.]')))"), F.expr("max(size(split(key, '/'))) - 1"), F.max(F.length("key"))
+    ).first()
+    keys = pages.select("host", "path").distinct().selectExpr("host", "path", f"explode({_lookup_keys(*(n or 1 for n in longest))}) AS key")
     possible = key_filter(entries, "key").possible(keys)
     best = "max_by(struct(key AS rule, verdict), struct(-rank, length(key), instr(key || '/', '/'), key))"
     decided = possible.join(entries, "key").groupBy("host", "path").agg(F.expr(best).alias("found"))

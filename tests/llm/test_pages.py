@@ -36,6 +36,13 @@ def test_verdicts(spark, url, expected):
     assert [tuple(r) for r in got.select("host", "path", "rule", "verdict").collect()] == [expected] * 2
 
 
+def test_very_long_addresses(spark):
+    urls = ["http://bad.org" + "/folder" * 60_000, "http://" + "a." * 60_000 + "bad.org/x", "http://x.net/es/" + "y" * 300_000]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = judge_urls(pages, spark.createDataFrame(ENTRIES, "entry string, verdict string, rank int")).orderBy("page_id")
+    assert [r.rule for r in got.select("rule").collect()] == ["bad.org", "bad.org", "net/es/"]
+
+
 def text_of(page: str) -> str:
     return render(build_tree(page))
 
