@@ -66,11 +66,6 @@ def strip_whitespace(c: ColumnOrName) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
-def is_decimal_text(c: ColumnOrName) -> Column:
-    """True when the text, once stripped, is a plain decimal number; null for null."""
-    return strip_whitespace(c).rlike(DECIMAL_PATTERN)
-
-
 def text_to_int(c: ColumnOrName) -> Column:
     """Reads text as a decimal number and truncates it toward zero to an int.
 
@@ -89,11 +84,6 @@ def double_to_int(c: ColumnOrName) -> Column:
     return _col(c).try_cast("int")
 
 
-def to_int(c: ColumnOrName, source_type: str) -> Column:
-    """Converts a clock reading or flight number of either feed to int."""
-    return text_to_int(c) if source_type == "string" else double_to_int(c)
-
-
 def date_from_parts(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:
     """Calendar date from three numbers; null when a part is null or the day does not exist."""
     y, m, d = (double_to_int(x) for x in (year, month, day))

@@ -38,7 +38,7 @@ class ModelParams:
     max_rows: int = 5_000_000
 
     def tag(self) -> str:
-        return f"gbt{self.max_iter}-d{self.max_depth}-s{self.step_size}-r{self.seed}"
+        return f"gbt{self.max_iter}-d{self.max_depth}-s{self.step_size}-r{self.seed}-n{self.max_rows}"
 
 
 def _idx(c: str) -> str:

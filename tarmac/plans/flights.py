@@ -455,25 +455,25 @@ def flight_volume_by_feed_year(spark: SparkSession, tables_dir: str) -> DataFram
 def feed_parse_failures(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Writes every raw value that fails conversion, with its reason and raw row, to a
     quarantine folder (replacing earlier output), and returns counts per value."""
-    quarantine_dir = quarantine_dir or shared_dir(spark, "quarantine", f"feeds_{input_tag(tables_dir)}")
+    quarantine_dir = quarantine_dir or shared_dir(spark, "quarantine", f"feeds_{input_tag(tables_dir)}", run_id())
     failures = harmonize.parse_failures(read_yearly_feed(spark, tables_dir), read_legacy_feed(spark, tables_dir))
-    failures.write.mode("overwrite").partitionBy("feed").parquet(quarantine_dir)
+    failures.write.partitionBy("feed").parquet(quarantine_dir)
     stored = spark.read.schema(failures.schema).parquet(quarantine_dir)
     return harmonize.summarize_parse_failures(stored).select("feed", "column", "raw_value", "n_rows")
 
 
 def partition_flight_table_by_year(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the flight table partitioned by calendar year (null dates in their own
-    partition), replacing earlier output, and returns the rows per partition.
+    partition), by default to a new folder, and returns the rows per partition.
 
     Rows are range-partitioned on (year, date, origin) before the write, so each
     task holds a contiguous slice and writes into one or two year folders, and a
     year holding a large share of the rows is still split over many tasks. The
     counts come from the written folder, whose year partitions Spark can prune.
     """
-    out_dir = out_dir or shared_dir(spark, "tables", f"flights_by_year_{input_tag(tables_dir)}")
+    out_dir = out_dir or shared_dir(spark, "tables", f"flights_by_year_{input_tag(tables_dir)}", run_id())
     flights = load_flights(spark, tables_dir).withColumn("year", F.year("FL_DATE"))
-    flights.repartitionByRange("year", "FL_DATE", "ORIGIN").write.mode("overwrite").partitionBy("year").parquet(out_dir)
+    flights.repartitionByRange("year", "FL_DATE", "ORIGIN").write.partitionBy("year").parquet(out_dir)
     stored = spark.read.schema(flights.schema).parquet(out_dir)
     return stored.groupBy(F.col("year").cast("int").alias("year")).agg(F.count(F.lit(1)).alias("n_rows"))
 

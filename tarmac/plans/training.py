@@ -18,7 +18,8 @@ from tarmac.operators import sampling as S
 from tarmac.operators.sizing import materialize
 from tarmac.plans.flights import feeds_tag, load_flights
 from tarmac.schemas import CATEGORICAL_FEATURES, FEATURES, LABEL, TRAINING_COLUMNS
-from tarmac.session import input_tag, path_exists, run_id, shared_dir
+from tarmac.session import input_tag, run_id, shared_dir
+from tarmac.sources.catalog import csv_sink
 from tarmac.sources.feeds import ROW_KEY, read_table
 from tarmac.streaming.store import BatchTable
 
@@ -46,7 +47,7 @@ def training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_training_table(spark: SparkSession, tables_dir: str) -> str:
     """Exports the training table as CSV with a header to a new folder and returns its path."""
     path = shared_dir(spark, "exports", f"training_{input_tag(tables_dir)}", run_id())
-    training_table(spark, tables_dir).drop(ROW_KEY).write.csv(path, header=True)
+    csv_sink(training_table(spark, tables_dir).drop(ROW_KEY), path)
     return path
 
 
@@ -94,8 +95,9 @@ def model_path(spark: SparkSession, tables_dir: str, params: MD.ModelParams = MD
     return shared_dir(spark, "models", f"cancellation_{input_tag(tables_dir)}_{feeds_tag(spark, tables_dir)}_{params.tag()}")
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path + "/report/_SUCCESS") and path_exists(spark, path + "/fingerprint/_SUCCESS")
+def _saved_models(spark: SparkSession, path: str) -> BatchTable:
+    """Folders of the models fitted for ``path``; the last one counts."""
+    return BatchTable(spark, path, "model_dir string")
 
 
 def training_fingerprint(rows: DataFrame) -> DataFrame:
@@ -111,45 +113,41 @@ def stored_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(S.train_test_split(rows, TEST_FRACTION, SPLIT_SEED, key=ROW_KEY), "split")
 
 
-def train_model(
-    spark: SparkSession, tables_dir: str, params: MD.ModelParams = MD.ModelParams(), path: str | None = None
-) -> tuple[PipelineModel, DataFrame]:
-    """Fits every stage on the training split, saves the model, its accuracy report and
-    the fingerprint of the rows it was fitted on.
+def train_model(spark: SparkSession, tables_dir: str, params: MD.ModelParams = MD.ModelParams()) -> tuple[PipelineModel, DataFrame]:
+    """Fits every stage on the training split and saves the model with its accuracy report, both to a new folder.
 
     The split rows are written once first, so the fit (many passes) and the
     evaluation read the same rows.
     """
-    path = path or model_path(spark, tables_dir, params)
+    table = _saved_models(spark, model_path(spark, tables_dir, params))
     split = stored_split(spark, tables_dir)
     fitted = MD.fit(split.where(F.col("split") == "train"), params, levels_from=split)
-    fitted.write().overwrite().save(path + "/model")
-    scored = MD.predict(fitted, split, keep=["split", LABEL])
-    MD.accuracy_report(scored).write.mode("overwrite").parquet(path + "/report")
-    training_fingerprint(split).write.mode("overwrite").parquet(path + "/fingerprint")
-    return fitted, spark.read.parquet(path + "/report")
+    folder = shared_dir(spark, "models", f"fits_{input_tag(tables_dir)}", run_id())
+    fitted.save(folder + "/model")
+    MD.accuracy_report(MD.predict(fitted, split, keep=["split", LABEL])).write.parquet(folder + "/report")
+    table.add(table.next_batch(), spark.createDataFrame([(folder,)], table.schema))
+    return fitted, spark.read.parquet(folder + "/report")
 
 
 def model_is_current(spark: SparkSession, path: str) -> bool:
-    """Whether the model at ``path``, which names the feeds' files, has been fitted and saved."""
-    return _complete(spark, path)
+    """Whether a model for ``path``, which names the feeds' files, has been fitted and saved."""
+    return bool(_saved_models(spark, path).spans())
 
 
 def load_or_train(spark: SparkSession, tables_dir: str, params: MD.ModelParams = MD.ModelParams()) -> PipelineModel:
     """The saved model for this input and these settings, fitted first if there is none
     or if the feeds changed since it was fitted. No training row is read otherwise."""
-    path = model_path(spark, tables_dir, params)
-    if model_is_current(spark, path):
-        stamp = tuple(spark.read.parquet(path + "/fingerprint").first())
-        key = (path, stamp)
-        if key not in _LOADED:
-            _LOADED[key] = PipelineModel.load(path + "/model")
-        return _LOADED[key]
-    return train_model(spark, tables_dir, params, path)[0]
-
-
-# Models already loaded in this process, by folder and training-row fingerprint.
-_LOADED: dict[tuple, PipelineModel] = {}
+    table = _saved_models(spark, model_path(spark, tables_dir, params))
+    if not table.spans():
+        return train_model(spark, tables_dir, params)[0]
+    folder = table.read(only=table.next_batch() - 1).first().model_dir
+    if folder not in _LOADED:
+        _LOADED[folder] = PipelineModel.load(folder + "/model")
+    return _LOADED[folder]
+
+
+# Models already loaded in this process, by folder.
+_LOADED: dict[str, PipelineModel] = {}
 
 
 def train_cancellation_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.session import path_exists
 
@@ -55,25 +54,14 @@ def schema_report(df: DataFrame) -> DataFrame:
 
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Writes CSV with a header, replacing earlier output.
+    """Writes CSV with a header to a new folder.
 
     ``single_file`` merges the output into one file; use it only for small results.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.csv(path, header=True, mode="overwrite")
-
-
-def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    out.write.csv(path, header=True)
 
 
 def cached_scan(df: DataFrame, columns: list[str]) -> DataFrame:
     """Keeps only the columns later queries need and caches them; call ``unpersist`` after."""
     return df.select(*columns).persist()
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n_rows"))

@@ -131,11 +131,6 @@ def score_parsed_stream(model: PipelineModel, parsed: DataFrame) -> DataFrame:
     )
 
 
-def score_request_stream(model: PipelineModel, requests: DataFrame) -> DataFrame:
-    """Parsing and scoring in one stream (see ``parsed_request_stream`` for a two-stage form)."""
-    return score_parsed_stream(model, parsed_request_stream(requests))
-
-
 def arrivals(log: DataFrame, labels: DataFrame) -> DataFrame:
     """Rows of the prediction log and late labels as one stream; ``day`` is the UTC day of a row's own time."""
     logs = log.withColumns({"source": F.lit("log"), "day": utc_date("logged_ts")})

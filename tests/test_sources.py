@@ -7,9 +7,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tarmac.operators.sampling import sample_fraction
 from tarmac.plans import flights as FL
 from tarmac.sources import catalog
-from tarmac.sources.feeds import csv_scan_yearly, read_legacy_feed, read_yearly_feed
+from tarmac.sources.feeds import csv_scan_inferred, csv_scan_yearly, read_legacy_feed, read_yearly_feed
 
 
 def test_csv_feeds_ingest_to_the_same_flight_table(spark, sf0001, scratch_dir):
@@ -72,3 +73,18 @@ def test_partitioned_flight_table_reads_back_whole(spark, sf0001, scratch_dir):
     plan = one_year._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "2015" in plan
     assert one_year.count() == flights.where("year(FL_DATE) = 2015").count()
+
+
+def test_exports_and_scans_read_back(spark, sf0001, scratch_dir):
+    flights = FL.load_flights(spark, sf0001).select("OP_CARRIER", "DISTANCE").where("OP_CARRIER IS NOT NULL AND DISTANCE IS NOT NULL")
+    expected = Counter(map(tuple, flights.collect()))
+    catalog.csv_sink(flights, f"{scratch_dir}/csv", single_file=True)
+    inferred = csv_scan_inferred(spark, f"{scratch_dir}/csv")
+    assert dict(inferred.dtypes)["DISTANCE"] in ("double", "int") and Counter(map(tuple, inferred.collect())) == expected
+    catalog.table_create_if_absent(spark, flights, "flights_scanned", f"{scratch_dir}/table")
+    cached = catalog.cached_scan(catalog.table_scan(spark, "flights_scanned"), ["OP_CARRIER"])
+    assert cached.is_cached and cached.columns == ["OP_CARRIER"] and cached.count() == expected.total()
+    cached.unpersist()
+    assert catalog.table_scan(spark, "flights_scanned", ["DISTANCE"]).columns == ["DISTANCE"]
+    some = sample_fraction(spark.range(20_000), 0.1, 7, key="id")
+    assert abs(some.count() - 2000) < 200 and Counter(some.collect()) == Counter(sample_fraction(spark.range(20_000).repartition(3), 0.1, 7, key="id").collect())
