@@ -4,7 +4,9 @@ Counts of word pairs are quantised on a logarithmic scale. An entry of level q i
 inserted q times, once per level, so a reader finds the level by probing one level after
 another until a probe fails. The counts are gathered from the whole corpus by a shuffle on
 ranges of the hash. Each range becomes a segment of the filter, as large as its entries need
-for a fixed rate of false positives; the segments together are broadcast.
+for a fixed rate of false positives. The filter grows with the corpus: up to a stated size its
+segments are broadcast together; a larger one stays where it is, and the texts' word pairs
+travel to the segments. Both ways probe the same bits and give the same scores.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ PROBED_KEYS = 1 << 16
 # Share of a token's probability that comes from the pair, the rest from the word alone.
 PAIR_WEIGHT = 0.15
 RANGE_TERMS = 1_000_000
+# Largest filter that is broadcast. Every Python worker holds a copy.
+MAX_BROADCAST_BYTES = 128 << 20
 
 END = np.uint64(0x5851F42D4C957F2D)
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
@@ -61,7 +64,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     task = TaskContext.get().partitionId()
     for number, batch in enumerate(bounded(batches)):
         words = split_words(batch.column("text"), LOWER)
-        vocab = np.append(_vocab_hashes(words), END)
+        vocab = np.append(words.vocab_hashes(), END)
         codes = np.insert(words.codes, words.starts[1:], len(vocab) - 1)
         starts = words.starts + np.arange(len(words.starts))
         held = batch.column("held_out").to_numpy(zero_copy_only=False)
@@ -82,14 +85,15 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _vocab_hashes(words) -> np.ndarray:
-    return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words.vocab_bytes()), np.uint64, len(words.vocab))
+def _ranges(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the 2**bits ranges hold some of the sorted keys, and where the keys of each begin, with their end."""
+    part = keys >> np.uint64(64 - bits)
+    first = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
+    return part[first].astype(np.int64), np.append(first, len(keys))
 
 
-def _ranges(keys: np.ndarray, bits: int) -> np.ndarray:
-    """Where each of the 2**bits ranges of the sorted keys begins, and their end."""
-    borders = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits) if bits else np.zeros(1, np.uint64)
-    return np.append(np.searchsorted(keys, borders), len(keys))
+def _slices(values: np.ndarray, at: np.ndarray) -> pa.Array:
+    return pa.array([values[i:j].tobytes() for i, j in zip(at[:-1], at[1:])], pa.binary())
 
 
 def _word_requests(bits: int):
@@ -99,11 +103,9 @@ def _word_requests(bits: int):
         for batch in batches:
             for row in _rows(batch):
                 terms, counts = np.frombuffer(row["terms"], "<u8"), np.frombuffer(row["counts"], "<i8")
-                at = _ranges(terms, bits)
-                full = np.flatnonzero(np.diff(at))
-                cut = [[values[at[i] : at[i + 1]].tobytes() for i in full] for values in (terms, counts)]
+                parts, at = _ranges(terms, bits)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(full, pa.int64()), pa.array([row["block"]] * len(full), pa.int64()), *(pa.array(c, pa.binary()) for c in cut)],
+                    [pa.array(parts), pa.array([row["block"]] * len(parts), pa.int64()), _slices(terms, at), _slices(counts, at)],
                     ["part", "block", "terms", "counts"],
                 )
 
@@ -135,30 +137,33 @@ def _pairs(starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return mix(before * _PAIR + hashes)
 
 
-def _gram_requests(bits: int):
-    """Task function: distinct word pairs of a block's training documents, 5 bytes each, by range."""
+def _gram_requests(bits: int, training: bool):
+    """Task function: distinct word pairs of a block, 5 bytes each, by range; of its training documents or of all."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in _rows(batch):
                 starts, codes, terms, held = _tokens(row)
-                trained = np.repeat(~held, np.diff(starts))
-                keys, n = np.unique(_pairs(starts, terms[codes])[trained], return_counts=True)
-                n = n.astype("<u4")
-                at = _ranges(keys, bits)
-                full = np.flatnonzero(np.diff(at))
+                keys = _pairs(starts, terms[codes])
+                keys, n = np.unique(keys[np.repeat(~held, np.diff(starts))] if training else keys, return_counts=True)
+                parts, at = _ranges(keys, bits)
                 short = np.ascontiguousarray(_short(keys, bits).view(np.uint8).reshape(-1, 8)[:, :5])
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(full, pa.int64()), pa.array([short[at[i] : at[i + 1]].tobytes() for i in full], pa.binary()),
-                        pa.array([n[at[i] : at[i + 1]].tobytes() for i in full], pa.binary()),
-                    ],
-                    ["part", "grams", "counts"],
+                    [pa.array(parts), pa.array([row["block"]] * len(parts), pa.int64()), _slices(short, at), _slices(n.astype("<u4"), at)],
+                    ["part", "block", "grams", "counts"],
                 )
 
     return ask
 
 
+def _long(grams: list[bytes]) -> np.ndarray:
+    """Keys from their 5 stored bytes."""
+    raw = np.frombuffer(b"".join(grams), np.uint8).reshape(-1, 5)
+    keys = np.zeros((len(raw), 8), np.uint8)
+    keys[:, :5] = raw
+    return keys.view(np.uint64).ravel()
+
+
 def _short(keys: np.ndarray, bits: int) -> np.ndarray:
     """The 40 bits of a key after those that name its range."""
     return (keys << np.uint64(bits)) >> np.uint64(24)
@@ -171,10 +176,7 @@ def _cell(keys: np.ndarray, level: int, probe: int, cells: np.ndarray | np.uint6
 
 def _segment(asked: pa.Table) -> pa.Table:
     """Filter segment of one range of keys, and the highest level in it."""
-    raw = np.frombuffer(b"".join(asked.column("grams").to_pylist()), np.uint8).reshape(-1, 5)
-    keys = np.zeros((len(raw), 8), np.uint8)
-    keys[:, :5] = raw
-    keys = keys.view(np.uint64).ravel()
+    keys = _long(asked.column("grams").to_pylist())
     counts = np.frombuffer(b"".join(asked.column("counts").to_pylist()), "<u4")
     order = np.argsort(keys)
     keys = keys[order]
@@ -207,37 +209,67 @@ class LogFrequencyFilter:
             self.data[self.begins[part] : self.begins[part] + len(data)] = np.frombuffer(data, np.uint8)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Approximate count of each key, found in steps that need little memory."""
+        """Approximate count of each key."""
+        return _level_counts(self.levels(keys))
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Level of each key, 0 for those without an entry, found in steps that need little memory."""
         steps = range(0, len(keys), PROBED_KEYS)
-        return np.concatenate([self._probe(keys[i : i + PROBED_KEYS]) for i in steps] or [np.empty(0)])
+        return np.concatenate([self._probe(keys[i : i + PROBED_KEYS]) for i in steps] or [np.empty(0, np.uint8)])
 
     def _probe(self, keys: np.ndarray) -> np.ndarray:
         part = (keys >> np.uint64(64 - self.bits)).astype(np.int64) if self.bits else np.zeros(len(keys), np.int64)
         short, begins, cells, highest = _short(keys, self.bits), self.begins[part], self.cells[part], self.highest[part]
-        levels, left, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
+        levels, left, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 1
         while len(left := left[highest[left] >= level]):
             for probe in range(PROBES):
                 cell = _cell(short[left], level, probe, cells[left])
                 left = left[(self.data[begins[left] + (cell >> 3)] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1]
             levels[left] = level
             level += 1
-        return np.where(levels > 0, LEAST_COUNT * LEVEL_RATIO ** (levels - 1.0), 0.0)
+        return levels
+
+
+def _level_counts(levels: np.ndarray) -> np.ndarray:
+    return np.where(levels > 0, LEAST_COUNT * LEVEL_RATIO ** (levels - 1.0), 0.0)
+
+
+def _look_up(asked: pa.Table, segment: pa.Table) -> pa.Table:
+    """Levels of the pairs that each block asked one segment for; all 0 if the segment has no entries."""
+    grams = asked.column("grams").to_pylist()
+    found = {0: (s["highest"], s["bits"]) for s in segment.select(["highest", "bits"]).to_pylist()}
+    # A filter of a single range takes the 40 bits from the top of a key.
+    levels = LogFrequencyFilter(found, 0).levels(_long(grams) << np.uint64(24))
+    at = np.cumsum([0, *(len(g) // 5 for g in grams)])
+    return pa.table({"block": asked.column("block"), "part": asked.column("part"), "counts": _slices(levels, at)})
+
+
+def _joined(answers: list[dict], kind) -> np.ndarray:
+    """A block's answers in the order of its sorted keys."""
+    return np.frombuffer(b"".join(a["counts"] for a in sorted(answers, key=lambda a: a["part"])), kind)
 
 
 def _score(model, n_tokens: int, n_types: int):
-    """Task function: blocks with the corpus counts of their words to one row per document."""
+    """Task function: blocks with the corpus counts of their words to one row per document.
+
+    Levels of pairs come from ``model``, or where it is None from the answers in ``pair_answers``.
+    """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = model.value
         for batch in batches:
             for row, ids in zip(_rows(batch.drop_columns(["doc_ids"])), batch.column("doc_ids")):
                 starts, codes, terms, held = _tokens(row)
-                exact = np.concatenate([np.frombuffer(a["counts"], "<i8") for a in sorted(row["answers"], key=lambda a: a["part"])])
+                exact = _joined(row["answers"], "<i8")
                 share = (exact + 1) / (n_tokens + n_types + 1)
                 before = np.empty(len(codes), np.int64)
                 before[1:] = exact[codes[:-1]]
                 before[starts[:-1]] = exact[np.searchsorted(terms, END)]
-                together = np.minimum(known.counts(_pairs(starts, terms[codes])), np.minimum(before, exact[codes]))
+                pairs = _pairs(starts, terms[codes])
+                if model is None:
+                    together = _level_counts(_joined(row["pair_answers"], np.uint8))[np.unique(pairs, return_inverse=True)[1]]
+                else:
+                    together = model.value.counts(pairs)
+                together = np.minimum(together, np.minimum(before, exact[codes]))
                 # A word never seen before another one leaves its whole weight to the word alone.
                 weight = np.where(before > 0, PAIR_WEIGHT, 0.0)
                 smoothed = weight * together / np.maximum(before, 1) + (1 - weight) * share[codes]
@@ -253,7 +285,11 @@ def _score(model, n_tokens: int, n_types: int):
     return score
 
 
-def score_documents(docs: DataFrame, held_out: str = "pmod(crc32(CAST(doc_id AS STRING)), 7) = 2") -> DataFrame:
+def score_documents(
+    docs: DataFrame,
+    held_out: str = "pmod(crc32(CAST(doc_id AS STRING)), 7) = 2",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
     """Log10 probabilities of every row of ``docs`` (``doc_id``, ``text``) under models of those not held out.
 
     Tokens are the words, A-Z lower-cased, and an end per document. ``base_score`` comes from
@@ -277,21 +313,25 @@ def score_documents(docs: DataFrame, held_out: str = "pmod(crc32(CAST(doc_id AS
     )
     n_types = answers.agg(F.coalesce(F.sum("n_types"), F.lit(0))).first()[0]
     # Word pairs outnumber the words that blocks ask for about eight times.
-    bits = min(bits + 3, 12)
-    segments = (
-        blocks.select("starts", "codes", "terms", "held_out")
-        .mapInArrow(_gram_requests(bits), "part long, grams binary, counts binary")
-        .groupBy("part")
-        .applyInArrow(_segment, "part long, highest long, bits binary")
-    )
-    found = {row.part: (row.highest, bytes(row.bits)) for row in segments.toLocalIterator()}
-    model = docs.sparkSession.sparkContext.broadcast(LogFrequencyFilter(found, bits))
-    replies = answers.groupBy("block").agg(F.collect_list(F.struct("part", "counts")).alias("answers"))
-    return (
-        blocks.drop("counts", "n_train")
-        .join(replies, "block")
-        .mapInArrow(
-            _score(model, int(n_tokens), int(n_types)),
-            f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
-        )
+    bits += 3
+    asks = "part long, block long, grams binary, counts binary"
+    texts = blocks.select("block", "starts", "codes", "terms", "held_out")
+    asked = texts.mapInArrow(_gram_requests(bits, training=True), asks).select("part", "grams", "counts")
+    segments = materialize(asked.groupBy("part").applyInArrow(_segment, "part long, highest long, bits binary"), "pair_filter")
+    scored = blocks.drop("counts", "n_train").join(_by_block(answers, "answers"), "block")
+    if (segments.agg(F.sum(F.length("bits"))).first()[0] or 0) <= max_broadcast_bytes:
+        found = {row.part: (row.highest, bytes(row.bits)) for row in segments.toLocalIterator()}
+        model = docs.sparkSession.sparkContext.broadcast(LogFrequencyFilter(found, bits))
+    else:
+        model = None
+        asked = texts.mapInArrow(_gram_requests(bits, training=False), asks).select("part", "block", "grams")
+        replies = asked.groupBy("part").cogroup(segments.groupBy("part")).applyInArrow(_look_up, "block long, part long, counts binary")
+        scored = scored.join(_by_block(replies, "pair_answers"), "block")
+    return scored.mapInArrow(
+        _score(model, int(n_tokens), int(n_types)),
+        f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
+
+
+def _by_block(answers: DataFrame, name: str) -> DataFrame:
+    return answers.groupBy("block").agg(F.collect_list(F.struct("part", "counts")).alias(name))

@@ -38,11 +38,13 @@ class Words:
     def vocab_bytes(self) -> list[bytes]:
         return self.vocab.cast(pa.large_binary()).to_pylist()
 
+    def vocab_hashes(self) -> np.ndarray:
+        """One 64-bit hash per distinct word, equal for equal words in every task."""
+        return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in self.vocab_bytes()), np.uint64, len(self.vocab))
+
     def hashes(self) -> np.ndarray:
-        """One 64-bit hash per word, equal for equal words in every task."""
-        digest = xxhash.xxh3_64_intdigest
-        own = np.fromiter((digest(w) for w in self.vocab_bytes()), np.uint64, len(self.vocab))
-        return own[self.codes]
+        """The hash of every word."""
+        return self.vocab_hashes()[self.codes]
 
 
 def bounded(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
