@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,26 +32,26 @@ def _array(scalar: pa.Scalar, kind) -> np.ndarray:
     return np.frombuffer(scalar.as_buffer(), kind) if scalar.is_valid else np.empty(0, kind)
 
 
-def build_index(docs: DataFrame, vocabulary: np.ndarray | None = None) -> DataFrame:
+def build_index(docs: DataFrame) -> DataFrame:
     """Positional index of ``docs`` (``doc_id``, ``text``), one row per segment of documents.
 
     ``positions`` holds the posting lists one after another, in the order of the sorted
     word hashes ``terms``; list i ends at ``ends[i]``. Word positions run through the
-    segment, document k of it beginning at ``starts[k]``. With ``vocabulary`` (sorted word
-    hashes) only these words get posting lists. The index is written to the shared folder.
+    segment, document k of it beginning at ``starts[k]``. Every word is indexed, so one index
+    serves any benchmark. It is written to the shared folder.
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         for number, batch in enumerate(bounded(batches)):
             words = split_words(batch.column("text"), ALNUM)
-            hashes = words.hashes()
-            at = np.arange(len(hashes))
-            if vocabulary is not None:
-                at = at[np.isin(hashes, vocabulary)]
-            at = at[np.argsort(hashes[at], kind="stable")]
-            terms, counts = np.unique(hashes[at], return_counts=True)
-            columns = [words.starts.astype("<u4"), terms, np.cumsum(counts).astype("<u4"), at.astype("<u4")]
+            vocab = words.vocab_hashes()
+            order = np.argsort(vocab)
+            place = np.empty(len(order), np.uint32)
+            place[order] = np.arange(len(order))
+            at = np.argsort(place[words.codes], kind="stable")
+            ends = np.cumsum(np.bincount(words.codes, minlength=len(vocab))[order])
+            columns = [words.starts.astype("<u4"), vocab[order], ends.astype("<u4"), at.astype("<u4")]
             ids = batch.column("doc_id")
             yield pa.RecordBatch.from_arrays(
                 [
@@ -66,44 +67,45 @@ def build_index(docs: DataFrame, vocabulary: np.ndarray | None = None) -> DataFr
 
 
 class Phrases:
-    """Windows of the benchmark items, as rows of word hashes."""
+    """Windows of the benchmark items: the items' word hashes one after another, and where the windows of each length begin."""
 
     def __init__(self, items: pa.Table, words_in_window: int):
-        texts = items.column("text").combine_chunks()
-        words = split_words(texts, ALNUM)
-        hashes, counts = words.hashes(), words.counts
+        words = split_words(items.column("text").combine_chunks(), ALNUM)
+        self.hashes, counts = words.hashes(), words.counts
         self.ids = items.column("item_id").combine_chunks()
         self.groups = []
         for n in sorted({*np.minimum(counts, words_in_window).tolist()} - {0}):
             fits = counts >= n if n == words_in_window else counts == n
             at = windows_within(words.starts, n)
             of = np.searchsorted(words.starts, at, "right") - 1
-            at, of = at[fits[of]], of[fits[of]]
-            self.groups.append((hashes[at[:, None] + np.arange(n)], of))
-        self.vocabulary = np.unique(hashes)
-
-
-def _find(rows: np.ndarray, slop: int, terms: np.ndarray, ends: np.ndarray, positions: np.ndarray):
-    """Yields (row number, starts, exact) for each phrase with places in the segment."""
-    term = np.searchsorted(terms, rows)
-    term[term == len(terms)] = 0
-    begins = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-    sizes = np.where(terms[term] == rows, (ends - begins)[term], 0) if len(terms) else np.zeros(rows.shape, np.int64)
-    for row in np.flatnonzero(sizes.min(axis=1) > 0):
-        order = np.argsort(sizes[row], kind="stable")
-        lists = [positions[begins[t] : ends[t]] for t in term[row][order]]
-        start = lists[0] - order[0]
-        exact = np.ones(len(start), bool)
-        for place, own in zip(order[1:], lists[1:]):
-            want = start + place
-            at = np.searchsorted(own, want)
-            off = np.minimum(np.abs(own[np.minimum(at, len(own) - 1)] - want), np.abs(own[np.maximum(at - 1, 0)] - want))
-            near = off <= slop
-            start, exact = start[near], (exact & (off == 0))[near]
-            if not len(start):
-                break
-        if len(start):
-            yield row, start, exact
+            self.groups.append((n, at[fits[of]], of[fits[of]]))
+
+
+def _find(phrases: Phrases, slop: int, terms: np.ndarray, ends: np.ndarray, positions: np.ndarray):
+    """Yields (window length, item, starts, exact) for each window with places in the segment."""
+    if not len(terms):
+        return
+    term = np.minimum(np.searchsorted(terms, phrases.hashes), len(terms) - 1)
+    begins = np.concatenate([[0], ends[:-1]])
+    sizes = (ends - begins)[term]
+    absent = np.concatenate([[0], np.cumsum(terms[term] != phrases.hashes)])
+    for n, windows, of in phrases.groups:
+        for i in np.flatnonzero(absent[windows + n] == absent[windows]):
+            words = slice(windows[i], windows[i] + n)
+            order = np.argsort(sizes[words], kind="stable")
+            lists = [positions[begins[t] : ends[t]] for t in term[words][order]]
+            start = lists[0] - order[0]
+            exact = np.ones(len(start), bool)
+            for place, own in zip(order[1:], lists[1:]):
+                want = start + place
+                at = np.searchsorted(own, want)
+                off = np.minimum(np.abs(own[np.minimum(at, len(own) - 1)] - want), np.abs(own[np.maximum(at - 1, 0)] - want))
+                near = off <= slop
+                start, exact = start[near], (exact & (off == 0))[near]
+                if not len(start):
+                    break
+            if len(start):
+                yield n, of[i], start, exact
 
 
 def search_index(index: DataFrame, items: pa.Table, words_in_window: int = WINDOW_WORDS, slop: int = 2) -> DataFrame:
@@ -123,14 +125,13 @@ def search_index(index: DataFrame, items: pa.Table, words_in_window: int = WINDO
                 docs = _array(row["starts"], "<u4").astype(np.int64)
                 lists = _array(row["terms"], "<u8"), _array(row["ends"], "<u4").astype(np.int64), _array(row["positions"], "<u4").astype(np.int64)
                 found = []
-                for rows, of in known.groups:
-                    for at, start, exact in _find(rows, slop, *lists):
-                        stop = start + rows.shape[1]
-                        doc = np.searchsorted(docs, start, "right") - 1
-                        inside = (start >= 0) & (stop <= docs[np.minimum(doc + 1, len(docs) - 1)])
-                        for near, these in ((False, inside & exact), (True, inside & ~exact)):
-                            n = int(these.sum())
-                            found.append((np.full(n, of[at]), doc[these], start[these], stop[these], np.full(n, near)))
+                for length, of, start, exact in _find(known, slop, *lists):
+                    stop = start + length
+                    doc = np.searchsorted(docs, start, "right") - 1
+                    inside = (start >= 0) & (stop <= docs[np.minimum(doc + 1, len(docs) - 1)])
+                    for near, these in ((False, inside & exact), (True, inside & ~exact)):
+                        n = int(these.sum())
+                        found.append((np.full(n, of), doc[these], start[these], stop[these], np.full(n, near)))
                 if not found:
                     continue
                 item, doc, start, stop, near = map(np.concatenate, zip(*found))
@@ -206,12 +207,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, words_in_window: int =
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     parts = max(1, -(-size // PART_BYTES))
     tables = (items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == p).toArrow() for p in range(parts))
-    first = next(tables)
-    vocabulary = Phrases(first, words_in_window).vocabulary if parts == 1 else None
-    index = build_index(docs, vocabulary)
-    matches = search_index(index, first, words_in_window, slop)
-    for more in tables:
-        matches = matches.unionByName(search_index(index, more, words_in_window, slop))
+    index = build_index(docs)
+    matches = reduce(DataFrame.unionByName, (search_index(index, part, words_in_window, slop) for part in tables))
     places = matches.groupBy("segment", "nth").agg(F.collect_list(F.struct("item_id", "start", "stop", "near")).alias("places"))
     joined = _documents(index).join(places, ["segment", "nth"], "left").select("doc_id", "n_words", "places")
     kind = joined.schema["doc_id"].dataType.simpleString()
