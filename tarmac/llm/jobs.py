@@ -15,10 +15,11 @@ from tarmac.llm.language_model import score_documents
 from tarmac.llm.licenses import scan_licenses
 from tarmac.llm.neighbours import similar_vectors
 from tarmac.llm.packing import pack_documents
-from tarmac.llm.quality import passes, quality_ledger
+from tarmac.llm.quality import passes, quality_ledger, rule_ablation, sole_rule
 from tarmac.llm.similarity import similar_documents
 from tarmac.llm.substrings import remove_repeated_passages
 from tarmac.llm.urls import judge_urls
+from tarmac.operators.sizing import materialize
 
 # Sites and paths that are decided by hand; they come before all others.
 URL_RULES = (
@@ -53,12 +54,21 @@ def document_groups(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Measurements, failed rules and verdict of every document."""
-    ledger = quality_ledger(_table(spark, tables, "documents"))
-    return ledger.select(
+    """Measurements, failed rules and verdict of every document, from a stored ledger.
+
+    ``sole_rule`` is the rule without which the policy would keep the document, and
+    ``sole_rule_rejects`` the number of documents that this rule alone rejects.
+    """
+    ledger = materialize(quality_ledger(_table(spark, tables, "documents")), "quality-ledger")
+    ablation = rule_ablation(ledger, QUALITY_POLICY).select(F.col("rule").alias("sole_rule"), F.col("only_rejected").alias("sole_rule_rejects"))
+    judged = ledger.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~passes("base")).alias("base_failed"), passes(QUALITY_POLICY).alias("kept"), "failed_rules",
+        sole_rule(QUALITY_POLICY).alias("sole_rule"),
     )
+    # One row per rule.
+    joined = judged.join(F.broadcast(ablation), "sole_rule", "left")
+    return joined.select(*judged.columns, "sole_rule_rejects")
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:

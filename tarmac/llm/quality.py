@@ -124,6 +124,12 @@ def passes(policy: str):
     return F.col("failed_rules").bitwiseAND(F.lit(policy_mask(policy))) == 0
 
 
+def sole_rule(policy: str):
+    """The rule of the policy that alone rejects a ledger row; null where none or several do."""
+    failed = F.col("failed_rules").bitwiseAND(F.lit(policy_mask(policy)))
+    return F.coalesce(*(F.when(failed == 1 << i, F.lit(name)) for i, (name, _) in enumerate(RULES)))
+
+
 def rule_ablation(ledger: DataFrame, policy: str) -> DataFrame:
     """Per rule of the policy: documents that fail it, and those that only it rejects.
 

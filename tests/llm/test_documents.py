@@ -12,7 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tarmac.llm import decontamination, language_model, licenses, packing, quality, similarity, substrings
+from tarmac.llm import decontamination, jobs, language_model, licenses, packing, quality, similarity, substrings
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ALNUM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -52,6 +52,17 @@ def test_rule_ablation_counts_what_one_rule_rejects(spark):
     assert ledger.filter(quality.passes("base")).count() == 2
 
 
+def test_document_quality_names_the_rule_that_alone_rejects(spark, sf0001):
+    got = jobs.document_quality(spark, sf0001).collect()
+    names, mask = [name for name, _ in quality.RULES], quality.policy_mask(jobs.QUALITY_POLICY)
+    failed = {r.doc_id: [n for i, n in enumerate(names) if r.failed_rules & mask & 1 << i] for r in got}
+    alone = Counter(f[0] for f in failed.values() if len(f) == 1)
+    assert alone and all(r.kept == (not failed[r.doc_id]) for r in got)
+    for r in got:
+        sole = failed[r.doc_id][0] if len(failed[r.doc_id]) == 1 else None
+        assert (r.sole_rule, r.sole_rule_rejects) == (sole, alone[sole] if sole else None)
+
+
 def similar_groups(rows, n, percent):
     sets = []
     for _, text in rows:
@@ -137,6 +148,11 @@ def test_model_beats_word_counts_on_held_out_documents(spark, sf001):
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
+def test_a_filter_too_large_to_broadcast_gives_the_same_scores(both):
+    for docs, _ in both:
+        same(language_model.score_documents(docs, max_broadcast_bytes=0).collect(), language_model.score_documents(docs).collect())
+
+
 def filter_of(keys, counts):
     import pyarrow as pa
 
