@@ -201,14 +201,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, words_in_window: int =
     with fewer words is one window. ``contaminated`` means that at least a twentieth of the
     words are hit. ``n_near_items`` counts items that match by proximity only. A null text
     has no words; null or empty items match nothing; repeated rows are judged one by one.
-    The benchmark is searched in parts of bounded size, so that it may be large too.
+    The benchmark is searched in parts of bounded size, one after another, so that neither the
+    driver nor a worker ever holds more than one of them; the matches of each are written.
     """
     items = benchmark.select("item_id", "text").filter("text IS NOT NULL")
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     parts = max(1, -(-size // PART_BYTES))
     tables = (items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == p).toArrow() for p in range(parts))
     index = build_index(docs)
-    matches = reduce(DataFrame.unionByName, (search_index(index, part, words_in_window, slop) for part in tables))
+    found = [materialize(search_index(index, part, words_in_window, slop), "matches") for part in tables]
+    matches = reduce(DataFrame.unionByName, found)
     places = matches.groupBy("segment", "nth").agg(F.collect_list(F.struct("item_id", "start", "stop", "near")).alias("places"))
     joined = _documents(index).join(places, ["segment", "nth"], "left").select("doc_id", "n_words", "places")
     kind = joined.schema["doc_id"].dataType.simpleString()
