@@ -18,7 +18,7 @@ from tarmac.llm.packing import pack_documents
 from tarmac.llm.quality import passes, quality_ledger, rule_ablation, sole_rule
 from tarmac.llm.similarity import similar_documents
 from tarmac.llm.substrings import remove_repeated_passages
-from tarmac.llm.urls import judge_urls
+from tarmac.llm.urls import judge_urls, thin_addresses
 from tarmac.operators.sizing import materialize
 
 # Sites and paths that are decided by hand; they come before all others.
@@ -30,6 +30,8 @@ URL_RULES = (
     ("net/fr/", "block"),
 )
 BLOCKED_SITES = ("casino-win.example.org", "cheap-pills.example.com", "spam-farm.example.org")
+# An address whose pages all held fewer words isn't worth another visit.
+THIN_PAGE_WORDS = 100
 
 QUALITY_POLICY = "v2"
 
@@ -39,10 +41,15 @@ def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def page_url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Host, path, deciding rule and verdict of every page's address."""
+    """Host, path, deciding rule and verdict of every page's address.
+
+    Blocked are, besides fixed sites and paths, all addresses that only ever gave thin pages.
+    """
+    pages = _table(spark, tables, "pages")
     entries = [(e, v, 0) for e, v in URL_RULES] + [(site, "block", 1) for site in BLOCKED_SITES]
-    listed = spark.createDataFrame(entries, "entry string, verdict string, rank int")
-    judged = judge_urls(_table(spark, tables, "pages").select("page_id", "url"), listed)
+    fixed = spark.createDataFrame(entries, "entry string, verdict string, rank int")
+    thin = thin_addresses(pages, THIN_PAGE_WORDS).selectExpr("entry", "'block' AS verdict", "2 AS rank")
+    judged = judge_urls(pages.select("page_id", "url"), materialize(fixed.unionByName(thin), "listed-addresses"))
     by_hand = F.col("rule").isin([e for e, _ in URL_RULES])
     return judged.select("page_id", "host", "path", F.when(by_hand, F.col("rule")).alias("rule"), "verdict", F.col("rule").alias("entry"))
 

@@ -25,14 +25,30 @@ def split_url(url: str) -> dict[str, str]:
 def _lookup_keys(domains: int, folders: int, length: int) -> str:
     """SQL for all keys under which an address may be listed: parent domains times leading paths.
 
-    Keys of more domains, folders or characters than any listed entry has are not made, so a very
-    long address costs no more than another.
+    Another key, ending in ``?``, stands for the address as a whole. Keys of more domains, folders or
+    characters than any listed entry has are not made, so a very long address costs no more than another.
     """
     split_host = "split(host, '[.]')"
     names = f"transform(sequence(greatest(1, size({split_host}) - {domains - 1}), size({split_host})), i -> array_join(slice({split_host}, i, {domains}), '.'))"
     leading = f"transform(sequence(0, least(size(split(path, '/')) - 1, {folders})), i -> IF(i = 0, '', array_join(slice(split(path, '/'), 1, i), '/') || '/'))"
     paths = f"IF(length(path) <= {length}, array_append({leading}, path), {leading})"
-    return f"array_distinct(flatten(transform({names}, n -> transform({paths}, p -> n || p))))"
+    whole = f"filter(array(host || path || '?'), k -> length(k) <= {length})"
+    return f"array_distinct(concat(flatten(transform({names}, n -> transform({paths}, p -> n || p))), {whole}))"
+
+
+def thin_addresses(pages: DataFrame, min_words: int, url: str = "url", html: str = "html") -> DataFrame:
+    """Addresses, as entries for `judge_urls`, whose pages never held ``min_words`` words or more.
+
+    One row ``entry`` per address, whatever its query; each stands for that address alone. Words are
+    what white space separates once scripts, styles and tags are gone. A null page has no words.
+    An unclosed script or tag runs to the page's end. Rows whose address is null or has no host are
+    left out.
+    """
+    parts = split_url(f"`{url}`")
+    shown = f"regexp_replace(coalesce(`{html}`, ''), '(?is)<(script|style)\\\\b.*?(</\\\\1>|\\\\z)|<[a-z/!?][^>]*(>|\\\\z)', ' ')"
+    counted = pages.selectExpr(*(f"{e} AS {c}" for c, e in parts.items()), f"regexp_count({shown}, '\\\\S+') AS n_words")
+    most = counted.filter("host <> ''").groupBy("host", "path").agg(F.max("n_words").alias("n_words"))
+    return most.filter(F.col("n_words") < min_words).selectExpr("host || path || '?' AS entry")
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, default: str = "allow", url: str = "url") -> DataFrame:
@@ -40,9 +56,9 @@ def judge_urls(pages: DataFrame, listed: DataFrame, default: str = "allow", url:
 
     ``listed`` holds one entry per row: ``entry`` (a host and the start of a path, as in
     ``example.com/en/``), ``verdict`` and ``rank``. An entry fits its host and all
-    subdomains, and every path that begins with its own up to a slash or as a whole. Among
-    fitting entries the one of the least rank wins, then the longest, then the one with
-    the longer host. ``rule`` and ``verdict`` are null and ``default`` where none fits.
+    subdomains, and every path that begins with its own up to a slash or as a whole; one that
+    ends in ``?`` fits only that very host and path. Among fitting entries the one of the
+    least rank wins, then the longest, then the one with the longer host. ``rule`` and ``verdict`` are null and ``default`` where none fits.
     Each distinct address is judged once. A null address, or one without ``://``, has an
     empty host and path. Columns of ``pages`` with these four names are replaced.
     """
@@ -50,8 +66,9 @@ def judge_urls(pages: DataFrame, listed: DataFrame, default: str = "allow", url:
     parts = split_url(f"`{url}`")
     pages = given.select("*", *(F.expr(e).alias(c) for c, e in parts.items()))
     entries = listed.select(F.col("entry").alias("key"), "verdict", "rank").filter("key IS NOT NULL").distinct()
+    wide = "FILTER (WHERE NOT endswith(key, '?'))"
     longest = entries.agg(
-        F.expr("max(size(split(split(key, '/')[0], '[.]')))"), F.expr("max(size(split(key, '/'))) - 1"), F.max(F.length("key"))
+        F.expr(f"max(size(split(split(key, '/')[0], '[.]'))) {wide}"), F.expr(f"max(size(split(key, '/'))) {wide} - 1"), F.max(F.length("key"))
     ).first()
     keys = pages.select("host", "path").distinct().selectExpr("host", "path", f"explode({_lookup_keys(*(n or 1 for n in longest))}) AS key")
     possible = key_filter(entries, "key").possible(keys)

@@ -9,7 +9,7 @@ import re
 import pytest
 
 from tarmac.llm.html import build_tree, extract_text, render
-from tarmac.llm.urls import judge_urls
+from tarmac.llm.urls import judge_urls, thin_addresses
 from tarmac.llm.warc import convert_archives, original_keys, parse_arc, read_archives
 
 ENTRIES = [("com/", "allow", 0), ("example.com/en/", "block", 0), ("net/es/", "block", 0), ("bad.org", "block", 1), (None, "block", 1)]
@@ -43,6 +43,26 @@ def test_very_long_addresses(spark):
     assert [r.rule for r in got.select("rule").collect()] == ["bad.org", "bad.org", "net/es/"]
 
 
+def test_addresses_of_thin_pages_are_listed_alone(spark):
+    rows = [
+        (1, "http://A.com/x/?q=1", "<p>two words<script>not these words</script>"),
+        (2, "http://a.com/x/", None),
+        (3, "http://a.com/x/more", "<b>three</b> more words"),
+        (4, "http://sub.a.com/x/", "one two three four"),
+        (5, "http://a.com", "thin"),
+        (6, "http://a.com/seen", "thin"),
+        (7, "http://a.com/seen#later", "now it has text"),
+        (8, "http://a.com/open", "one <style>all of this is style"),
+        (9, None, "thin"),
+        (10, "http://a.com/less", "1 < 2 <" + "<" * 100_000),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    thin = thin_addresses(pages, 3)
+    assert {r.entry for r in thin.collect()} == {"a.com/x/?", "a.com?", "a.com/open?"}
+    got = judge_urls(pages, thin.selectExpr("entry", "'block' AS verdict", "0 AS rank"))
+    assert {r.page_id for r in got.filter("verdict = 'block'").collect()} == {1, 2, 5, 8}
+
+
 def text_of(page: str) -> str:
     return render(build_tree(page))
 
