@@ -7,7 +7,7 @@ null instead of failing a job under ANSI mode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -39,6 +39,14 @@ def whole_json_sql(text: str) -> str:
     return f"CASE WHEN {listed} IS NOT NULL AND {member} IS NOT NULL THEN try_parse_json({text}) END"
 
 
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Makes the session's JSON parser accept objects that repeat a member; the last one counts.
+
+    JSON permits them, but the parser refuses them by default, even where nobody reads the member.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def strip_whitespace_sql(c: str) -> str:
     return rf"regexp_replace(CAST({c} AS STRING), '^\\s+|\\s+$', '')"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import millis_to_utc_date, whole_json_sql
+from tarmac.functions.columns import allow_repeated_members, millis_to_utc_date, whole_json_sql
 
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 RECORD_COLUMNS = ("model_crn", "deployment_crn", "start_ts_ms", "end_ts_ms")
@@ -40,7 +40,8 @@ def record_problem(metrics: Column, start: Column, end: Column, member: str = "a
 
 
 def _parsed(store: DataFrame) -> DataFrame:
-    """Records with ``metrics`` parsed once."""
+    """Records with ``metrics`` parsed once; of a repeated member the last one counts."""
+    allow_repeated_members(store.sparkSession)
     return store.withColumn("metrics", F.expr(whole_json_sql("metrics")))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import INTEGER_PATTERN, strip_whitespace_sql, utc_date, whole_json_sql
+from tarmac.functions.columns import INTEGER_PATTERN, allow_repeated_members, strip_whitespace_sql, utc_date, whole_json_sql
 from tarmac.operators.sizing import materialize
 from tarmac.schemas import FEATURES
 
@@ -39,10 +39,11 @@ def parse_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     Errors, first failing check wins: ``bad_json`` (not a JSON object with a string
     member ``feature``), ``field_count`` (not exactly nine comma-separated fields;
     an empty feature is one field), ``not_integer`` (a numeric field is not an
-    optional sign and digits fitting a 32-bit int; ``190.0`` fails). Each stage is
-    its own projection, so the body is parsed once per row and the generated code
-    stays small.
+    optional sign and digits fitting a 32-bit int; ``190.0`` fails). Other members
+    are ignored; of a repeated member the last one counts. Each stage is its own
+    projection, so that the generated code stays small.
     """
+    allow_repeated_members(requests.sparkSession)
     base = ["request_id", "deployment_crn", *keep]
     ints_ok = " AND ".join(
         f"coalesce(_f{i} RLIKE '{INTEGER_PATTERN}' AND try_cast(_f{i} AS INT) IS NOT NULL, false)"

@@ -47,6 +47,13 @@ def test_bad_json(spark, body):
     assert parse_one(spark, body).error == "bad_json"
 
 
+def test_repeated_members(spark):
+    fields = "DL,17,ATL,DEN,905,190,1200,51,9"
+    assert parse_one(spark, f'{{"note": 1, "feature": "{fields}", "note": 2}}').error is None
+    assert parse_one(spark, f'{{"feature": "AA", "feature": "{fields}"}}').OP_CARRIER == "DL"
+    assert parse_one(spark, f'{{"feature": "{fields}", "feature": 5}}').error == "bad_json"
+
+
 def test_valid_fields_are_typed_and_trimmed(spark):
     row = parse_one(spark, '{"feature": " dl , 17 ,atl,DEN,905,190,1200,51,9", "note": "ünïcödé"}')
     assert (row.OP_CARRIER, row.OP_CARRIER_FL_NUM, row.ORIGIN, row.DEST) == ("dl", 17, "atl", "DEN")
