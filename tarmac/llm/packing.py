@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.text import bounded, split_words
+from tarmac.llm.text import SMALL_SLICE_BYTES, bounded, split_words
 from tarmac.operators.sizing import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -75,7 +75,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, made = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
-        for batch in bounded(batches):
+        for batch in bounded(batches, most=SMALL_SLICE_BYTES):
             ids, starts = _encode(batch.column("text"), tokenizer)
             n = -(-np.diff(starts) // size)
             of = np.repeat(np.arange(len(n)), n)

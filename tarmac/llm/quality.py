@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.text import Words, bounded, covered, per_text, plain, split_words, window_hashes, windows_within
+from tarmac.llm.text import SMALL_SLICE_BYTES, Words, bounded, covered, per_text, plain, split_words, window_hashes, windows_within
 
 MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_upper_words", "n_letter_words",
@@ -75,7 +75,7 @@ def _repeated_words(words: Words, n: int = 3) -> np.ndarray:
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches):
+    for batch in bounded(batches, most=SMALL_SLICE_BYTES):
         texts = plain(batch.column("text"))
         words = split_words(texts)
         _, offsets, data = texts.buffers()

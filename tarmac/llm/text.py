@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 import xxhash
 
 SLICE_BYTES = 8 << 20
+# For work that needs some fifty times the memory of its text.
+SMALL_SLICE_BYTES = 2 << 20
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 # Letters (lower-cased A-Z), digits and everything outside ASCII; the rest separates words.
@@ -47,15 +49,15 @@ class Words:
         return self.vocab_hashes()[self.codes]
 
 
-def bounded(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cuts batches so that one holds few bytes of text, or a single longer text."""
+def bounded(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts batches so that one holds at most ``most`` bytes of text, or a single longer text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes.astype(np.int64))
         at = 0
         while at < batch.num_rows:
             done = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+            to = max(at + 1, int(np.searchsorted(ends, done + most, "right")))
             yield batch.slice(at, to - at)
             at = to
     # Spark keeps the worker for later tasks; what this one has freed goes back to the system.
