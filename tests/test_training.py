@@ -7,8 +7,10 @@ from collections import Counter
 import math
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
+from tarmac.operators import boosting
 from tarmac.operators import model as MD
 from tarmac.operators import sampling as S
 from tarmac.plans import flights as FL
@@ -101,3 +103,22 @@ def test_held_out_accuracy_beats_the_majority_class(spark, sf001):
     report = {r.split: r for r in TR.train_cancellation_model(spark, sf001).collect()}
     assert report["test"].accuracy >= report["test"].baseline_accuracy - 0.02
     assert report["train"].n_rows + report["test"].n_rows == TR.training_rows(spark, sf001).count()
+
+
+def test_trees_read_only_values_other_than_zero_and_equal_sparks(spark, sf0001):
+    rows, params = TR.training_rows(spark, sf0001), MD.ModelParams(max_iter=3, max_depth=4)
+    model = MD.fit(rows, params)
+    assert type(model.stages[-1]).__name__ == "SparseGBTModel"
+    reference = GBTClassifier(labelCol="CANCELLED", featuresCol="features", maxIter=3, maxDepth=4, stepSize=params.step_size, seed=params.seed)
+    reference = MD.fit_classifier(PipelineModel(stages=model.stages[:-1]), rows, reference, params.max_rows)
+    a, b = ([r.probability for r in MD.predict(m, rows).select("probability").collect()] for m in (model, reference))
+    assert len(a) > 50 and all(abs(x - y) < 1e-6 for x, y in zip(a, b))
+
+
+def test_trees_do_not_depend_on_partitioning(spark, sf0001, monkeypatch):
+    rows, params = TR.training_rows(spark, sf0001), MD.ModelParams(max_iter=3, max_depth=3)
+    whole = MD.fit(rows, params).stages[-1]
+    monkeypatch.setattr(boosting, "ROWS_PER_PARTITION", 30)
+    monkeypatch.setattr(boosting, "TREES_PER_START", 2)
+    parts = MD.fit(rows, params).stages[-1]
+    assert [whole.getOrDefault(p) for p in ("splits", "leaves")] == [parts.getOrDefault(p) for p in ("splits", "leaves")]
