@@ -6,6 +6,8 @@ from collections import Counter
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
@@ -122,3 +124,22 @@ def test_trees_do_not_depend_on_partitioning(spark, sf0001, monkeypatch):
     monkeypatch.setattr(boosting, "TREES_PER_START", 2)
     parts = MD.fit(rows, params).stages[-1]
     assert [whole.getOrDefault(p) for p in ("splits", "leaves")] == [parts.getOrDefault(p) for p in ("splits", "leaves")]
+
+
+def test_rows_descend_trees_of_any_depth():
+    """A row goes right at a threshold below its value, however many words the tree's splits take."""
+    rng = np.random.default_rng(5)
+    features, thresholds = np.repeat([0, 1, 2], 3), np.tile([-1.0, 0.5, 2.0], 3)
+    values = rng.choice([-2.0, 0.0, 1.0, 3.0], (200, 3))
+    vectors = [{"type": 0, "size": 3, "indices": np.flatnonzero(v).tolist(), "values": v[v != 0].tolist()} for v in values]
+    kind = pa.struct({"type": pa.int8(), "size": pa.int32(), "indices": pa.list_(pa.int32()), "values": pa.list_(pa.float64())})
+    slots = boosting.Slots(features, thresholds)
+    for depth in (1, 6, 8):
+        splits = rng.integers(-1, len(features), 2**depth - 1)
+        expected = []
+        for value in values:
+            node = 0
+            for _ in range(depth):
+                node = 2 * node + 1 + int(splits[node] >= 0 and value[features[splits[node]]] > thresholds[splits[node]])
+            expected.append(node - len(splits))
+        assert slots.descend(slots.turns(splits), slots.rows(pa.array(vectors, kind))).tolist() == expected
