@@ -25,6 +25,19 @@ def test_text_to_int(spark):
     assert got == cases
 
 
+def test_text_to_int_in_sql_agrees_with_the_column_form(spark):
+    texts = ["930", "930.0", "0930", "0930.0", "930.", "930.00", "930.5", "-5", "-5.0", "-0", "-0.0", "+7.0", ".0", ".5", "-.5", ".", "", " 930", "930 ",
+             "930.0 ", "9.3.0", "930.0.0", "\x00930", "2147483647.0", "2147483648", "-2147483648.0", "1e3", "1O30", "NaN", "٣", None]
+    df = one_column(spark, texts, "string").select("v", C.text_to_int("v").alias("by_column"), F.expr(C.text_to_int_sql("v")).alias("by_sql"))
+    assert [r for r in df.collect() if r.by_column != r.by_sql] == []
+
+
+def test_plain_numbers_need_no_pattern(spark, monkeypatch):
+    monkeypatch.setattr(C, "DECIMAL_PATTERN", "matches nothing")
+    df = one_column(spark, ["930", "1455.0", "-5", " 7"], "string").select(F.expr(C.text_to_int_sql("v")).alias("i"))
+    assert [r.i for r in df.collect()] == [930, 1455, -5, None]
+
+
 def test_double_to_int(spark):
     cases = [(1124.0, 1124), (2400.0, 2400), (-5.7, -5), (float("nan"), None), (1e12, None), (None, None)]
     df = one_column(spark, [c[0] for c in cases], "double").select(C.double_to_int("v").alias("i"))
