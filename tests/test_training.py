@@ -126,6 +126,20 @@ def test_trees_do_not_depend_on_partitioning(spark, sf0001, monkeypatch):
     assert [whole.getOrDefault(p) for p in ("splits", "leaves")] == [parts.getOrDefault(p) for p in ("splits", "leaves")]
 
 
+def test_a_level_of_a_tree_takes_one_pass_of_tasks(spark, sf0001, monkeypatch):
+    """Starting tasks takes longer than summing up their rows, so a level must not need a shuffle."""
+    monkeypatch.setattr(boosting, "ROWS_PER_PARTITION", 30)
+    rows, tracker = TR.training_rows(spark, sf0001), spark.sparkContext.statusTracker()
+
+    def stages(trees: int) -> int:
+        spark.sparkContext.setJobGroup(group := f"fit-{trees}", "")
+        MD.fit(rows, MD.ModelParams(max_iter=trees, max_depth=3))
+        found = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(bool((info := tracker.getStageInfo(stage)) and info.numCompletedTasks) for stage in found)
+
+    assert stages(6) - stages(2) == 4 * 3
+
+
 def test_rows_descend_trees_of_any_depth():
     """A row goes right at a threshold below its value, however many words the tree's splits take."""
     rng = np.random.default_rng(5)
