@@ -39,3 +39,9 @@ def test_filters_reach_the_scan(spark, sf0001):
     assert "Scan parquet" in plan
     plan = plan_text(flights.cancelled_by_directed_route(spark, sf0001))
     assert "PushedFilters: [IsNotNull(cancelled), EqualTo(cancelled,1.0)]" in plan
+
+
+def test_a_filter_on_the_error_parses_no_request_again(spark, sf0001):
+    """Filters copy the columns they use, so a request's text could be parsed once for each check of each field."""
+    plan = monitoring.parse_requests(spark, sf0001).where("error IS NULL")._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count("split(") <= 2
