@@ -148,7 +148,7 @@ def test_rows_descend_trees_of_any_depth():
     vectors = [{"type": 0, "size": 3, "indices": np.flatnonzero(v).tolist(), "values": v[v != 0].tolist()} for v in values]
     kind = pa.struct({"type": pa.int8(), "size": pa.int32(), "indices": pa.list_(pa.int32()), "values": pa.list_(pa.float64())})
     slots = boosting.Slots(features, thresholds)
-    for depth in (1, 6, 8):
+    for depth in (1, 2, 3, 4, 5, 6, 8, 10):
         splits = rng.integers(-1, len(features), 2**depth - 1)
         expected = []
         for value in values:
